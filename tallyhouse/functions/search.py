@@ -1,0 +1,19 @@
+"""Binary search in a sorted array column."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_leading(values: Column, longest: int, holds: Callable[[Column], Column]) -> Column:
+    """How many leading elements satisfy ``holds``, which must be false from some element on.
+
+    ``longest`` bounds the array's length; the search takes its logarithm in steps.
+    """
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(holds(F.try_element_at(values, found + step)), found + step).otherwise(found)
+
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(longest, 1).bit_length())))
+    return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)

@@ -1,0 +1,42 @@
+"""Rank shares estimated from quantile sketches, with no sort or shuffle of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.search import count_leading
+from tallyhouse.operators.checkpoints import Checkpoint, lookup_table
+from tallyhouse.operators.frames import join_null_safe
+
+# An estimate is off by at most 1 / (2 * GRID_POINTS) + 1 / SKETCH_ACCURACY, which is below 0.009.
+GRID_POINTS = 63
+SKETCH_ACCURACY = 2000
+
+
+def estimated_rank_shares(
+    saved: Checkpoint, group: Sequence[str], columns: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """As ``rank_shares`` within 0.01, plus the exact ``group_size``. Values must not be null.
+
+    Each group's distribution is summed up by evenly spaced quantiles. The shares of those that
+    lie below a value, and not above it, estimate where its run of ties begins and ends.
+    """
+    fractions = ", ".join(f"{(point + 0.5) / GRID_POINTS}D" for point in range(GRID_POINTS))
+    grids = saved.rows.groupBy(*group).agg(
+        F.count("*").alias("group_size"),
+        *(
+            F.expr(f"approx_percentile({name}, array({fractions}), {SKETCH_ACCURACY}) {name}_grid")
+            for name in columns
+        ),
+    )
+
+    def share(name: str) -> Column:
+        grid, value = F.col(f"{name}_grid"), F.col(name)
+        below = count_leading(grid, GRID_POINTS, lambda point: point < value)
+        through = count_leading(grid, GRID_POINTS, lambda point: point <= value)
+        middle = ((below + through) / GRID_POINTS + 1 / F.col("group_size")) / 2
+        return F.least(middle, F.lit(1.0)).alias(f"{name}_share")
+
+    rows = join_null_safe(saved.rows, lookup_table(grids).rows, group)
+    return rows.select(*keep, "group_size", *map(share, columns))
