@@ -1,3 +1 @@
 """A warehouse, health scores and analytics for company financial statements, on Spark."""
-
-__version__ = "0.1.0"

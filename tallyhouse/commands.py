@@ -1,0 +1,56 @@
+"""The library's entry points by command name."""
+
+import inspect
+from collections.abc import Callable, Iterator
+from types import ModuleType
+
+from pyspark.sql import SparkSession
+
+from tallyhouse.plans import maintenance
+from tallyhouse.plans.analysis import explore, peers
+from tallyhouse.plans.clean import cells, remarks, sheets
+from tallyhouse.plans.clean import companies as clean_companies
+from tallyhouse.plans.clean import statements as clean_statements
+from tallyhouse.plans.extract import csv_datasets, dump_tables, workbooks
+from tallyhouse.plans.load import (
+    backcast,
+    database_sync,
+    dimensions,
+    facts,
+    from_dumps,
+    keys,
+    nightly,
+    partial,
+    reload,
+    setup,
+)
+from tallyhouse.plans.measures import dashboards
+from tallyhouse.plans.models import anomalies, clusters, forecasts
+from tallyhouse.plans.quality import delivery, warehouse
+from tallyhouse.plans.reports import companies, listings, scores, sectors
+from tallyhouse.plans.scoring import features, health, insights, market_wide, pillars
+from tallyhouse.streaming import margins, quote_board, quotes, sector_report, statements
+
+MODULES = [
+    *[maintenance, setup, nightly, dimensions, facts, keys, partial, reload, from_dumps],
+    *[backcast, database_sync, dump_tables, workbooks, csv_datasets],
+    *[cells, clean_companies, clean_statements, sheets, remarks, delivery, warehouse],
+    *[health, features, pillars, insights, market_wide, anomalies, clusters, forecasts],
+    *[explore, peers, sectors, scores, companies, listings, dashboards],
+    *[statements, sector_report, margins, quotes, quote_board],
+]
+
+
+def _entry_points(module: ModuleType) -> Iterator[Callable]:
+    """The public functions that a module defines and that take the session first."""
+    for name, member in vars(module).items():
+        if inspect.isfunction(member) and member.__module__ == module.__name__:
+            if not name.startswith("_") and member.__annotations__.get("spark") is SparkSession:
+                yield member
+
+
+COMMANDS = {
+    function.__name__.replace("_", "-"): function
+    for module in MODULES
+    for function in _entry_points(module)
+}
