@@ -13,9 +13,12 @@ PADDING = " \t\r\n"
 NULL_WORDS = ["", "null", "none", "nan"]
 RUPEE_SIGN = "₹"
 
-# Exponents stop at four digits because rescaling 1e-999999999 would stall a task.
-_NUMBER = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
-_AMOUNT = rf"^[ \t\r\n]*+([+-]?{_NUMBER}|\({_NUMBER}\))[ \t\r\n]*+\z"
+_DIGITS = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"{_DIGITS}(?:[eE][+-]?[0-9]++)?"
+# The part of a number that decides its value in cents. A zero's exponent would make the cast
+# overflow, and an exponent beyond four digits would stall it.
+_SIGNIFICANT = rf"(?:[0.]++(?![0-9])|{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?)"
+_AMOUNT = rf"^[{PADDING}]*+(?=(?:[+-]?{_NUMBER}|\({_NUMBER}\))[{PADDING}]*+\z)([+(-]?{_SIGNIFICANT})"
 _GROWTH = r"(?i)(?<![0-9])([0-9]++)\s*years?:\s*(-?[0-9]+\.?[0-9]*)%"
 
 
@@ -51,7 +54,7 @@ def amount(cell: Column | str) -> Column:
     Parentheses mean a negative number. Other text and numbers too large for the type give null.
     """
     number = _captured(F.replace(cell, F.lit(",")), _AMOUNT, 1)
-    return F.translate(number, "()", "-").try_cast(AMOUNT)
+    return F.replace(number, F.lit("("), F.lit("-")).try_cast(AMOUNT)
 
 
 def or_zero(value: Column | str) -> Column:

@@ -14,37 +14,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.search import count_leading
-from tallyhouse.operators.checkpoints import Checkpoint, checkpoint
-from tallyhouse.operators.frames import join_null_safe
+from tallyhouse.operators.checkpoints import Checkpoint, checkpoint, lookup_table
+from tallyhouse.operators.frames import join_null_safe, named
 from tallyhouse.operators.sizing import rows_per_task
 
 SAMPLES_PER_RANGE = 16
 
 
-def with_ranks(saved: Checkpoint, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+def with_ranks(
+    saved: Checkpoint, order: Sequence[str], group: Sequence[str] = (), dense: bool = False
+) -> DataFrame:
     """Add each row's standing in its group, by the ``order`` columns ascending, nulls first.
 
     * ``rows_before``: the rows that sort strictly earlier;
     * ``rows_through``: those and the rows tied with it, itself included;
-    * ``values_before``: the distinct earlier values, which is a dense rank from 0;
-    * ``group_rows``: the size of the group.
+    * ``group_rows``: the size of the group;
+    * ``values_before``, if ``dense``: the distinct earlier values, which cost one more shuffle.
     """
     rows = saved.rows
     range_count = math.ceil(saved.count / rows_per_task(rows.sparkSession, saved.count))
     if range_count <= 1:
         size = F.count("*").over(Window.partitionBy(*group))
-        return rows.withColumns({**_window_ranks(group, order), "group_rows": size})
+        return rows.withColumns({**_window_ranks(group, order, dense), "group_rows": size})
 
     ranged = _with_ranges(rows, [*group, *order], range_count / saved.count)
     # Rows on a bound are all tied and need no sorting, so they stay spread over their tasks.
     spread = ranged.withColumn("_salt", F.expr("IF(_range % 2 = 1, spark_partition_id(), 0)"))
-    local = spread.withColumns(_window_ranks([*group, "_range", "_salt"], order))
-    offsets = _range_offsets(ranged, order, group)
-    return join_null_safe(local, offsets, [*group, "_range"]).selectExpr(
+    local = spread.withColumns(_window_ranks([*group, "_range", "_salt"], order, dense))
+    offsets = lookup_table(_range_offsets(ranged, order, group, dense))
+    return join_null_safe(local, offsets.rows, [*group, "_range"]).selectExpr(
         *rows.columns,
         "_rows_before + rows_before AS rows_before",
         "_rows_before + IF(_range % 2 = 1, _rows, rows_through) AS rows_through",
-        "_values_before + values_before AS values_before",
+        *(["_values_before + values_before AS values_before"] if dense else []),
         "group_rows",
     )
 
@@ -125,13 +127,15 @@ def _shares_by_range(
     )
 
 
-def _window_ranks(group: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+def _window_ranks(group: Sequence[str], order: Sequence[str], dense: bool) -> dict[str, Column]:
     window = Window.partitionBy(*group).orderBy(*order)
-    return {
+    ranks = {
         "rows_before": F.rank().over(window).cast("bigint") - 1,
         "rows_through": F.count("*").over(window),
-        "values_before": F.dense_rank().over(window).cast("bigint") - 1,
     }
+    if dense:
+        ranks["values_before"] = F.dense_rank().over(window).cast("bigint") - 1
+    return ranks
 
 
 def _with_ranges(rows: DataFrame, columns: Sequence[str], bounds_per_row: float) -> DataFrame:
@@ -156,17 +160,15 @@ def _with_ranges(rows: DataFrame, columns: Sequence[str], bounds_per_row: float)
     )
 
 
-def _range_offsets(ranged: DataFrame, order: Sequence[str], group: Sequence[str]) -> DataFrame:
+def _range_offsets(
+    ranged: DataFrame, order: Sequence[str], group: Sequence[str], dense: bool
+) -> DataFrame:
     """One row per group and range, with its size and what precedes it in the group."""
-    sizes = ranged.groupBy(*group, "_range").agg(
-        F.count("*").alias("_rows"), F.count_distinct(F.struct(*order)).alias("_values")
-    )
+    counts = {"_rows": F.count("*")}
+    if dense:
+        counts["_values"] = F.count_distinct(F.struct(*order))
     whole_group = Window.partitionBy(*group)
     so_far = whole_group.orderBy("_range")
-    return sizes.withColumns(
-        {
-            "_rows_before": F.sum("_rows").over(so_far) - F.col("_rows"),
-            "_values_before": F.sum("_values").over(so_far) - F.col("_values"),
-            "group_rows": F.sum("_rows").over(whole_group),
-        }
-    )
+    offsets = {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in counts}
+    sizes = ranged.groupBy(*group, "_range").agg(*named(counts))
+    return sizes.withColumns({**offsets, "group_rows": F.sum("_rows").over(whole_group)})

@@ -84,7 +84,7 @@ def _add_cap_rank(cells: DataFrame, grouping: Sequence[str], name: str) -> DataF
     """A dense rank from the most valuable down, among the companies of all sectors."""
     rivals = [a for a in grouping if a not in (*COMPANY_ATTRIBUTES, "group_name")]
     order = {"_unvalued": F.isnull("market_cap"), "_descending": -F.col("market_cap")}
-    ranked = with_ranks(checkpoint(cells.withColumns(order)), list(order), rivals)
+    ranked = with_ranks(checkpoint(cells.withColumns(order)), list(order), rivals, dense=True)
     return ranked.selectExpr(*cells.columns, f"IF(_unvalued, NULL, values_before + 1) AS {name}")
 
 

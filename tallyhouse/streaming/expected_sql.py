@@ -1,5 +1,6 @@
 """What the streaming jobs end with, as DuckDB SQL for the tests."""
 
+from tallyhouse.functions.expected_sql import MARGIN
 from tallyhouse.plans.load.expected_sql import MAPPED_KEYS, typed_statement
 from tallyhouse.plans.reports.expected_sql import sector_figures
 from tallyhouse.schemas import RAW_PROFIT_LOSS
@@ -26,6 +27,10 @@ SELECT * EXCLUDE (id) FROM fact_profit_loss ANTI JOIN winners USING (company_id,
 
 STREAMED_SECTOR_REPORT = sector_figures(f"({STREAMED_PROFIT_LOSS})")
 
+ARRIVING_MARGINS = f"""
+SELECT row_no, coalesce({MARGIN}, 0) AS margin_pct FROM ({typed_statement(RAW_PROFIT_LOSS)})
+"""
+
 LATEST_QUOTES = f"""
 SELECT symbol, quote_id, quoted_at, price, coalesce(day_change, 0) AS day_change,
        coalesce(day_change_pct, 0) AS day_change_pct, market_cap, 'INR' AS currency

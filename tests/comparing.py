@@ -1,12 +1,16 @@
 """Compare results as unordered rows, with a tolerance for doubles only."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallyhouse.schemas import WAREHOUSE_TABLES, Table
+from tallyhouse.sources.warehouse import Warehouse
+
 
 def sql_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder's Parquet tables."""
@@ -17,6 +21,12 @@ def sql_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def stored_rows(warehouse: Warehouse, tables=WAREHOUSE_TABLES) -> dict[Table, Counter]:
+    """Everything that is committed to a warehouse by now."""
+    current = warehouse.reopened()
+    return {table: Counter(current.table_or_empty(table).collect()) for table in tables}
+
+
 def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     actual, expected = (sorted(map(_plain, rows), key=_order) for rows in (actual, expected))
     for got, wanted in zip(actual, expected, strict=False):
