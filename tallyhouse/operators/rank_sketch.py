@@ -1,17 +1,18 @@
-"""Rank shares estimated from quantile sketches, with no sort or shuffle of the rows."""
+"""Rank shares estimated from quantile sketches, which never brings a group's rows together."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.search import count_leading
 from tallyhouse.operators.checkpoints import Checkpoint, lookup_table
 from tallyhouse.operators.frames import join_null_safe
+from tallyhouse.operators.ranking import stacked, unstacked_shares
+from tallyhouse.operators.search import with_leading_counts
 
-# An estimate is off by at most 1 / (2 * GRID_POINTS) + 1 / SKETCH_ACCURACY, which is below 0.009.
-GRID_POINTS = 63
-SKETCH_ACCURACY = 2000
+# An estimate is off by at most 1 / (2 * GRID_POINTS) + 1 / SKETCH_ACCURACY, which is 0.009.
+GRID_POINTS = 100
+SKETCH_ACCURACY = 250
 
 
 def estimated_rank_shares(
@@ -23,20 +24,21 @@ def estimated_rank_shares(
     lie below a value, and not above it, estimate where its run of ties begins and ends.
     """
     fractions = ", ".join(f"{(point + 0.5) / GRID_POINTS}D" for point in range(GRID_POINTS))
-    grids = saved.rows.groupBy(*group).agg(
-        F.count("*").alias("group_size"),
-        *(
-            F.expr(f"approx_percentile({name}, array({fractions}), {SKETCH_ACCURACY}) {name}_grid")
-            for name in columns
-        ),
+    sketches = (
+        F.expr(f"approx_percentile({name}, array({fractions}), {SKETCH_ACCURACY})")
+        for name in columns
+    )
+    grids = (
+        saved.rows.groupBy(*group)
+        .agg(F.count("*").alias("group_size"), F.array(*sketches).alias("grids"))
+        .select(*group, "group_size", F.posexplode("grids").alias("_column", "_grid"))
     )
 
-    def share(name: str) -> Column:
-        grid, value = F.col(f"{name}_grid"), F.col(name)
-        below = count_leading(grid, GRID_POINTS, lambda point: point < value)
-        through = count_leading(grid, GRID_POINTS, lambda point: point <= value)
-        middle = ((below + through) / GRID_POINTS + 1 / F.col("group_size")) / 2
-        return F.least(middle, F.lit(1.0)).alias(f"{name}_share")
-
-    rows = join_null_safe(saved.rows, lookup_table(grids).rows, group)
-    return rows.select(*keep, "group_size", *map(share, columns))
+    values = stacked(saved.rows, list(dict.fromkeys([*keep, *group])), columns)
+    searched = with_leading_counts(
+        join_null_safe(values, lookup_table(grids).rows, [*group, "_column"]),
+        GRID_POINTS,
+        {"_below": "get(_grid, {index}) < _value", "_through": "get(_grid, {index}) <= _value"},
+    )
+    share = f"least(1, ((_below + _through) / {GRID_POINTS} + 1 / group_size) / 2)"
+    return unstacked_shares(searched, [*keep, "group_size"], columns, share)

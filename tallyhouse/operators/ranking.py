@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.functions.search import count_leading
 from tallyhouse.operators.checkpoints import Checkpoint, checkpoint, lookup_table
 from tallyhouse.operators.frames import join_null_safe, named
+from tallyhouse.operators.search import with_leading_counts
 from tallyhouse.operators.sizing import rows_per_task
 
 SAMPLES_PER_RANGE = 16
@@ -100,6 +100,22 @@ def rank_shares(
     return ordinary.unionByName(split)
 
 
+def stacked(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per value of the columns: ``_column`` is the column's number, ``_value`` the value."""
+    return rows.select(*keep, F.posexplode(F.array(*columns)).alias("_column", "_value"))
+
+
+def unstacked_shares(
+    values: DataFrame, keep: Sequence[str], columns: Sequence[str], share_sql: str
+) -> DataFrame:
+    """Undo ``stacked``, with each value's share as ``<column>_share``."""
+    shares = (
+        F.expr(f"max(IF(_column = {number}, _share, NULL)) AS {name}_share")
+        for number, name in enumerate(columns)
+    )
+    return values.withColumn("_share", F.expr(share_sql)).groupBy(*keep).agg(*shares)
+
+
 def _shares_by_window(
     rows: DataFrame, group: Sequence[str], columns: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
@@ -115,16 +131,9 @@ def _shares_by_window(
 def _shares_by_range(
     rows: DataFrame, row_count: int, columns: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
-    values = rows.select(*keep, "_hot", F.posexplode(F.array(*columns)).alias("_column", "_value"))
-    stacked = Checkpoint(values, row_count * len(columns))
-    ranked = with_ranks(stacked, ["_value"], ["_hot", "_column"])
-    share = F.expr("(rows_before + 1 + rows_through) / 2 / group_rows")
-    return ranked.groupBy(*keep).agg(
-        *(
-            F.max(F.when(F.col("_column") == number, share)).alias(f"{name}_share")
-            for number, name in enumerate(columns)
-        )
-    )
+    values = Checkpoint(stacked(rows, [*keep, "_hot"], columns), row_count * len(columns))
+    ranked = with_ranks(values, ["_value"], ["_hot", "_column"])
+    return unstacked_shares(ranked, keep, columns, "(rows_before + 1 + rows_through) / 2 / group_rows")
 
 
 def _window_ranks(group: Sequence[str], order: Sequence[str], dense: bool) -> dict[str, Column]:
@@ -143,21 +152,17 @@ def _with_ranges(rows: DataFrame, columns: Sequence[str], bounds_per_row: float)
 
     A value frequent enough to overload a task is sampled as a bound and so gets its own range.
     """
-    key = F.struct(*columns)
-    keys = rows.select(key.alias("key"))
-    sample = keys.sample(min(1.0, SAMPLES_PER_RANGE * bounds_per_row), seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: i % SAMPLES_PER_RANGE == 0)
-    distinct = F.array_distinct(spaced)
-    as_json, bound_count = sample.agg(F.to_json(distinct), F.size(distinct)).first()
-
-    bounds = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType))
-    passed = F.col("_bounds_passed")
-    on_bound = F.get(bounds, passed).eqNullSafe(key).cast("int")
-    return (
-        rows.withColumn("_bounds_passed", count_leading(bounds, bound_count, lambda b: b < key))
-        .withColumn("_range", 2 * passed + on_bound)
-        .drop("_bounds_passed")
+    keyed = rows.withColumn("_key", F.struct(*columns))
+    sample = keyed.select("_key").sample(min(1.0, SAMPLES_PER_RANGE * bounds_per_row), seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list("_key")), lambda _, i: i % SAMPLES_PER_RANGE == 0)
+    as_json, bound_count = sample.agg(F.to_json(spaced), F.size(spaced)).first()
+
+    bounds = F.from_json(F.lit(as_json), ArrayType(keyed.schema["_key"].dataType))
+    searched = with_leading_counts(
+        keyed.withColumn("_bounds", bounds), bound_count, {"_passed": "get(_bounds, {index}) < _key"}
     )
+    number = "2 * _passed + int(get(_bounds, _passed) <=> _key) AS _range"
+    return searched.selectExpr(*rows.columns, number)
 
 
 def _range_offsets(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import cells, display, periods, ratios
 from tallyhouse.functions.csv_text import join_csv, split_csv
-from tallyhouse.functions.search import count_leading
 from tallyhouse.operators.frames import literal_table
 from tests import brute_force
 
@@ -91,10 +90,3 @@ def test_clipping_keeps_nulls(spark):
 def test_percentages_round_ties_away_from_zero(spark):
     expected = {0.1005: "10.1%", -0.0345: "-3.5%", -0.0001: "0.0%", 12345.0: "1234500.0%"}
     assert evaluated(spark, display.percentage(F.col("x")), expected, "double") == expected
-
-
-def test_binary_search_counts_the_leading_elements(spark):
-    values = [1, 3, 3, 3, 5, 8, 8, 9]
-    smaller = count_leading(F.lit(values), len(values), lambda value: value < F.col("x"))
-    expected = {x: sum(value < x for value in values) for x in range(11)}
-    assert evaluated(spark, smaller, expected, "int") == expected

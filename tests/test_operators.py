@@ -15,6 +15,7 @@ from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.rank_sketch import estimated_rank_shares
 from tallyhouse.operators.ranking import rank_shares, with_positions, with_ranks
 from tallyhouse.operators.scans import with_preceding_max, with_preceding_sum
+from tallyhouse.operators.search import with_leading_counts
 from tests.comparing import assert_same_rows
 
 
@@ -39,6 +40,14 @@ def skewed_frame(spark, count: int):
     return rows.repartition(8, "id")
 
 
+def test_binary_search_counts_the_leading_elements(spark):
+    values = [1, 3, 3, 3, 5, 8, 8, 9]
+    rows = spark.range(11).withColumn("values", F.lit(values))
+    searched = with_leading_counts(rows, len(values), {"smaller": "get(values, {index}) < id"})
+    expected = {x: sum(value < x for value in values) for x in range(11)}
+    assert dict(searched.select("id", "smaller").collect()) == expected
+
+
 def test_ranks_count_earlier_and_tied_rows(spark, either_path):
     rows = skewed_rows(600)
     ranked = with_ranks(checkpoint(skewed_frame(spark, 600)), ["x"], ["team"], dense=True).collect()
