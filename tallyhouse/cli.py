@@ -1,9 +1,11 @@
 """The command line. Each job, report and preview is a command whose options are its parameters."""
 
 import argparse
+import importlib
 import inspect
 import json
 import logging
+import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
@@ -12,7 +14,7 @@ from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.commands import COMMANDS
+from tallyhouse import plans, streaming
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.files import SharedPath
@@ -22,7 +24,7 @@ from tallyhouse.streaming.feeds import Feed
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A job prints its summary as JSON; a report is shown or saved."""
     arguments = vars(build_parser().parse_args(argv))
-    command = COMMANDS[arguments.pop("command")]
+    command = commands()[arguments.pop("command")]
     save_to, show = arguments.pop("save_to", None), arguments.pop("show", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -42,13 +44,30 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=False)
 
 
+def commands() -> dict[str, Callable]:
+    """The public functions of all job modules that take the session first, by command name."""
+    modules = (
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+    return {
+        name.replace("_", "-"): function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and function.__annotations__.get("spark") is SparkSession
+    }
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
-    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, function in COMMANDS.items():
+    choices = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for name, function in commands().items():
         about = inspect.getdoc(function)
         summary = about.splitlines()[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=about), function)
+        _add_options(choices.add_parser(name, help=summary, description=about), function)
     return parser
 
 

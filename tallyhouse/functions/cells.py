@@ -18,7 +18,8 @@ _NUMBER = rf"{_DIGITS}(?:[eE][+-]?[0-9]++)?"
 # The part of a number that decides its value in cents. A zero's exponent would make the cast
 # overflow, and an exponent beyond four digits would stall it.
 _SIGNIFICANT = rf"(?:[0.]++(?![0-9])|{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?)"
-_AMOUNT = rf"^[{PADDING}]*+(?=(?:[+-]?{_NUMBER}|\({_NUMBER}\))[{PADDING}]*+\z)([+(-]?{_SIGNIFICANT})"
+_NUMBER_TO_THE_END = rf"(?:[+-]?{_NUMBER}|\({_NUMBER}\))[{PADDING}]*+\z"
+_AMOUNT = rf"^[{PADDING}]*+(?={_NUMBER_TO_THE_END})([+(-]?{_SIGNIFICANT})"
 _GROWTH = r"(?i)(?<![0-9])([0-9]++)\s*years?:\s*(-?[0-9]+\.?[0-9]*)%"
 
 

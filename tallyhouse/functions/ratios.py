@@ -6,7 +6,7 @@ Sums and products stay exact decimals; only the final division is done in double
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.schemas import AMOUNT
+from tallyhouse.schemas import AMOUNT, BALANCE_SHEET, CASH_FLOW, PROFIT_LOSS, Table
 
 
 def _double(value: Column | str) -> Column:
@@ -61,3 +61,15 @@ def stored_interest_coverage() -> Column:
     """Operating profit over interest, exact to the cent; without interest, the profit itself."""
     quotient = F.try_divide("operating_profit", "interest").try_cast(AMOUNT)
     return F.when(F.col("interest") == 0, F.col("operating_profit")).otherwise(quotient)
+
+
+def derived_figures(fact: Table, on_zero: float | None = None) -> dict[str, Column]:
+    """The figures that a fact stores beside its amounts; ratios are ``on_zero`` for divisor 0."""
+    if fact is PROFIT_LOSS:
+        return {
+            "net_profit_margin_pct": margin_pct(on_zero),
+            "expense_ratio_pct": expense_ratio_pct(on_zero),
+        }
+    if fact is BALANCE_SHEET:
+        return {"debt_to_equity": debt_to_equity(on_zero)}
+    return {"free_cash_flow": free_cash_flow()} if fact is CASH_FLOW else {}

@@ -16,12 +16,13 @@ from tallyhouse.session import run_together
 
 type Point = Sequence[float]
 
-# A few far outliers can use up the seeding steps and leave MLlib short of centres. Such a fit is
-# repeated with the next larger number of steps.
-SEEDING_STEPS = (2, 8, 32)
-MAX_ITERATIONS = 100
-# Fitting stops when no centre moves further than this, in the features' units.
-TOLERANCE = 0.01
+# Seeding steps and stopping distance of each attempt. A few far outliers can use up the seeding
+# and leave MLlib short of centres, or dwarf the other rows so that it stops too early. Such a fit
+# is repeated with the next, costlier pair.
+ATTEMPTS = ((2, 5e-3), (8, 1e-4), (32, 0.0))
+MAX_ITERATIONS = 300
+# A fit has settled if moving its centres to their means would save at most this share of its cost.
+SETTLED_SHARE = 5e-5
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class Clustering:
     centres: list[Point]
     means: list[Point]
     wcss: float
+    settled: bool = True
 
 
 def squared_distances(features: Sequence[str], points: Sequence[Point]) -> Column:
@@ -77,24 +79,24 @@ def fit_clusterings(
 
 def _fit_with_mllib(points: DataFrame, features: Sequence[str], k: int, seed: int) -> Clustering:
     vectors = points.select(array_to_vector(F.array(*features)).alias("features"))
-    for steps in SEEDING_STEPS:
-        kmeans = KMeans(k=k, seed=seed, initSteps=steps, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    for steps, tolerance in ATTEMPTS:
+        kmeans = KMeans(k=k, seed=seed, initSteps=steps, maxIter=MAX_ITERATIONS, tol=tolerance)
         centres = sorted(centre.tolist() for centre in kmeans.fit(vectors).clusterCenters())
         clustering = _measured(points, features, centres)
-        if len(clustering.centres) == k:
+        if len(clustering.centres) == k and clustering.settled:
             break
     return clustering
 
 
 def _measured(points: DataFrame, features: Sequence[str], centres: list[Point]) -> Clustering:
     """Assign all rows to the centres, leaving out any centre that is nearest to none."""
-    cost = F.sum(F.array_min(squared_distances(features, centres)))
     clusters = points.groupBy(nearest(features, centres).alias("number")).agg(
-        F.array(*map(F.avg, features)).alias("mean"), cost.alias("cost")
+        F.count("*").alias("size"),
+        F.array(*map(F.avg, features)).alias("mean"),
+        F.sum(F.array_min(squared_distances(features, centres))).alias("cost"),
     )
     used = sorted(clusters.collect())
-    return Clustering(
-        [centres[row.number] for row in used],
-        [row.mean for row in used],
-        math.fsum(row.cost for row in used),
-    )
+    wcss = math.fsum(row.cost for row in used)
+    saving = sum(row.size * math.dist(row.mean, centres[row.number]) ** 2 for row in used)
+    kept = [centres[row.number] for row in used]
+    return Clustering(kept, [row.mean for row in used], wcss, saving <= SETTLED_SHARE * wcss)

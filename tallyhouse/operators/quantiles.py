@@ -28,7 +28,7 @@ def estimated_quantiles(column: Column | str, fractions: Sequence[float]) -> Col
 
 @dataclass(frozen=True)
 class _Interval:
-    """The values of a column strictly between two bounds, at positions ``start`` to ``stop - 1``."""
+    """A column's values strictly between two bounds, at positions ``start`` to ``stop - 1``."""
 
     column: str
     low: float | None

@@ -101,7 +101,7 @@ def rank_shares(
 
 
 def stacked(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per value of the columns: ``_column`` is the column's number, ``_value`` the value."""
+    """One row per value of the columns, in ``_value``, with its column's number in ``_column``."""
     return rows.select(*keep, F.posexplode(F.array(*columns)).alias("_column", "_value"))
 
 
@@ -133,7 +133,8 @@ def _shares_by_range(
 ) -> DataFrame:
     values = Checkpoint(stacked(rows, [*keep, "_hot"], columns), row_count * len(columns))
     ranked = with_ranks(values, ["_value"], ["_hot", "_column"])
-    return unstacked_shares(ranked, keep, columns, "(rows_before + 1 + rows_through) / 2 / group_rows")
+    share = "(rows_before + 1 + rows_through) / 2 / group_rows"
+    return unstacked_shares(ranked, keep, columns, share)
 
 
 def _window_ranks(group: Sequence[str], order: Sequence[str], dense: bool) -> dict[str, Column]:
@@ -158,9 +159,8 @@ def _with_ranges(rows: DataFrame, columns: Sequence[str], bounds_per_row: float)
     as_json, bound_count = sample.agg(F.to_json(spaced), F.size(spaced)).first()
 
     bounds = F.from_json(F.lit(as_json), ArrayType(keyed.schema["_key"].dataType))
-    searched = with_leading_counts(
-        keyed.withColumn("_bounds", bounds), bound_count, {"_passed": "get(_bounds, {index}) < _key"}
-    )
+    search = {"_passed": "get(_bounds, {index}) < _key"}
+    searched = with_leading_counts(keyed.withColumn("_bounds", bounds), bound_count, search)
     number = "2 * _passed + int(get(_bounds, _passed) <=> _key) AS _range"
     return searched.selectExpr(*rows.columns, number)
 

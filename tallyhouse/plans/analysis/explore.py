@@ -31,7 +31,7 @@ SECTOR_EXPORT = "sector_summary"
 
 
 def master_view(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """One row per period with earnings, balance sheet and market data, for companies in a sector."""
+    """Earnings, balance sheet and market data per company and period, for companies in a sector."""
     warehouse = Warehouse(spark, warehouse_dir)
     dated = company_periods(warehouse).join(warehouse.periods(), "year_id")
     return dated.select(*FACT_KEY, "symbol", "company_name", "sector_name", *NUMERIC_COLUMNS)

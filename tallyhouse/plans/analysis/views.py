@@ -37,7 +37,10 @@ def latest_profiles(warehouse: Warehouse) -> DataFrame:
 
 
 def of_latest_year(rows: DataFrame) -> DataFrame:
-    """The rows of their own greatest fiscal year, not counting trailing twelve months."""
-    year = F.col("fiscal_year")
-    (latest,) = rows.where(year != TTM_YEAR).agg(F.max(year)).first()
-    return rows.where(year == latest)
+    """The rows of their own greatest fiscal year, not counting trailing twelve months.
+
+    The year's few period ids are looked up first, so that they reach the scans as a plain filter.
+    """
+    years = rows.where(F.col("fiscal_year") != TTM_YEAR).groupBy("fiscal_year")
+    latest = years.agg(F.collect_set("year_id").alias("ids")).orderBy(F.desc("fiscal_year")).first()
+    return rows.where(F.col("year_id").isin(sorted(latest.ids) if latest else []))

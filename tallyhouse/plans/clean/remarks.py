@@ -20,8 +20,9 @@ def growth_rates(spark: SparkSession, landing_path: str) -> DataFrame:
     Cells without a horizon in years, such as ``TTM: 4%``, keep their row with nulls.
     """
     _, _, *metrics = DATASETS["analysis"]
-    records = read_dataset(spark, landing_path, "analysis").withColumn("symbol", symbol("company_id"))
-    return records.unpivot([*ORIGIN, "symbol"], metrics, "metric", "cell").select(
+    records = read_dataset(spark, landing_path, "analysis")
+    identity = [*ORIGIN, symbol("company_id").alias("symbol")]
+    return records.unpivot(identity, metrics, "metric", "cell").select(
         *ORIGIN,
         "metric",
         "symbol",

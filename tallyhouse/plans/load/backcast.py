@@ -52,10 +52,8 @@ def completed_series(
 
     year, is_backcast = F.col("fiscal_year"), F.col("stored").isNull()
     discount = F.pow(1 + growth_rate, base_year - year)
-    columns = {
-        name: F.when(is_backcast, ratio(f"base.{name}", discount)).otherwise(F.col(f"stored.{name}"))
-        for name in FIGURES
-    }
+    estimated = {name: F.when(is_backcast, ratio(f"base.{name}", discount)) for name in FIGURES}
+    columns = {name: estimated[name].otherwise(F.col(f"stored.{name}")) for name in FIGURES}
     margin = ratio("base.net_profit", "base.revenue")
     columns |= {
         "is_backcast": is_backcast,

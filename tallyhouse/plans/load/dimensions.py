@@ -14,13 +14,7 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.merge import last_per_key, upsert, with_new_ids
 from tallyhouse.operators.ranking import with_positions
 from tallyhouse.plans.clean.companies import company_rows
-from tallyhouse.plans.load.staging import (
-    LoadReport,
-    StagedLoad,
-    highest_id,
-    load_together,
-    stage_merged,
-)
+from tallyhouse.plans.load.staging import LoadReport, StagedLoad, load_together, stage_merged
 from tallyhouse.schemas import (
     DIM_COMPANY,
     DIM_SECTOR,
@@ -28,7 +22,6 @@ from tallyhouse.schemas import (
     PERIOD_KEY,
     RAW_STATEMENTS,
     UNKNOWN,
-    WAREHOUSE_TABLES,
     RawTable,
 )
 from tallyhouse.sources.delivery import Delivery
@@ -43,7 +36,7 @@ def stage_sectors(warehouse: Warehouse, companies: DataFrame) -> StagedLoad:
     stored = warehouse.table_or_empty(DIM_COMPANY)
     mentions = companies.select("sector_name").unionByName(stored.select("sector_name"))
     names = mentions.dropna().groupBy("sector_name").agg(F.count("*").alias("copies"))
-    above = highest_id(warehouse, "sector_id", [DIM_SECTOR])
+    above = warehouse.highest_id("sector_id", [DIM_SECTOR])
     incoming = with_positions(names, ["sector_name"], "sector_id", above)
     merged = upsert(warehouse.table_or_empty(DIM_SECTOR), incoming, DIM_SECTOR.key, update=[])
     return stage_merged(warehouse, DIM_SECTOR, merged, mentions)
@@ -75,7 +68,7 @@ def stage_company_refresh(warehouse: Warehouse, companies: DataFrame) -> StagedL
 def stage_periods(warehouse: Warehouse, periods: DataFrame, read: DataFrame) -> StagedLoad:
     """Merge rows of ``fiscal_year``, ``period_name`` and ``copies``; new ids rise with the name."""
     distinct = periods.dropna().groupBy(*PERIOD_KEY).agg(F.sum("copies").alias("copies"))
-    above = highest_id(warehouse, "year_id", WAREHOUSE_TABLES)
+    above = warehouse.highest_id("year_id")
     numbered = with_positions(distinct, ["period_name", "fiscal_year"], "year_id", above)
     incoming = numbered.withColumn("sort_order", F.col("fiscal_year"))
     merged = upsert(warehouse.table_or_empty(DIM_YEAR), incoming, DIM_YEAR.key, ["sort_order"])
@@ -111,7 +104,9 @@ def defaulted_company_rows(delivery: Delivery) -> DataFrame:
     return company_rows(delivery).fillna(UNKNOWN, ["sector_name", "industry"])
 
 
-def run_company_load(spark: SparkSession, delivery_dir: str, warehouse_dir: str) -> list[LoadReport]:
+def run_company_load(
+    spark: SparkSession, delivery_dir: str, warehouse_dir: str
+) -> list[LoadReport]:
     """Replace or add delivered companies as whole rows, and add their sectors.
 
     The delivery is taken as the whole truth about a company, so a stored listing date is lost.
@@ -169,7 +164,7 @@ def preview_period_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stage_company_merge(
     warehouse: Warehouse, companies: DataFrame, update: Collection[str], read: DataFrame
 ) -> StagedLoad:
-    above = highest_id(warehouse, "company_id", WAREHOUSE_TABLES)
+    above = warehouse.highest_id("company_id")
     incoming = with_new_ids(companies, DIM_COMPANY.key, "company_id", above)
     merged = upsert(warehouse.table_or_empty(DIM_COMPANY), incoming, DIM_COMPANY.key, update)
     return stage_merged(warehouse, DIM_COMPANY, merged, read)

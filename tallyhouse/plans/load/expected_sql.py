@@ -14,7 +14,13 @@ from tallyhouse.functions.expected_sql import (
     union,
 )
 from tallyhouse.plans.clean.expected_sql import STATEMENT_CELLS, STATIC_FIGURES
-from tallyhouse.schemas import RAW_BALANCE_SHEET, RAW_CASH_FLOW, RAW_PROFIT_LOSS, RawTable
+from tallyhouse.schemas import (
+    RAW_BALANCE_SHEET,
+    RAW_CASH_FLOW,
+    RAW_PROFIT_LOSS,
+    STAR_TABLES,
+    RawTable,
+)
 
 _NAMED_COMPANIES = f"""
 SELECT * FROM (
@@ -253,10 +259,12 @@ SELECT b.company_id, wanted_year AS fiscal_year,
 FROM wanted b LEFT JOIN march s ON s.company_id = b.company_id AND s.fiscal_year = wanted_year
 """
 
-SET_UP_TABLES = """
-SELECT 'dim_company' AS table_name, false AS was_created, count(*) AS row_count FROM dim_company
-UNION ALL SELECT 'dim_year', false, count(*) FROM dim_year
-UNION ALL SELECT 'fact_profit_loss', false, count(*) FROM fact_profit_loss
-UNION ALL SELECT unnest(['dim_sector', 'dim_health_label', 'fact_balance_sheet', 'fact_cash_flow',
-                         'fact_analysis', 'fact_pros_cons', 'fact_ml_scores']), true, 0
+_EXISTING_TABLES = union(
+    f"SELECT '{t.name}' AS table_name, false AS was_created, count(*) AS row_count FROM {t.name}"
+    for t in STAR_TABLES
+)
+SET_UP_TABLES = f"""
+SELECT * FROM ({_EXISTING_TABLES})
+UNION ALL
+SELECT unnest(['dim_sector', 'dim_health_label', 'fact_pros_cons', 'fact_ml_scores']), true, 0
 """

@@ -5,21 +5,15 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyhouse.functions import ratios
 from tallyhouse.functions.cells import or_zero
+from tallyhouse.functions.ratios import derived_figures, stored_interest_coverage
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.merge import upsert, with_new_ids
 from tallyhouse.plans.clean.companies import static_figures
 from tallyhouse.plans.clean.statements import latest_statements
 from tallyhouse.plans.load.dimensions import load_dimensions
 from tallyhouse.plans.load.keys import with_keys, with_names
-from tallyhouse.plans.load.staging import (
-    LoadReport,
-    StagedLoad,
-    highest_id,
-    load_together,
-    stage_merged,
-)
+from tallyhouse.plans.load.staging import LoadReport, StagedLoad, load_together, stage_merged
 from tallyhouse.schemas import (
     ANALYSIS,
     BALANCE_SHEET,
@@ -46,18 +40,6 @@ ANALYSIS_FIGURES = [
 ]
 
 
-def derived_figures(fact: Table, on_zero: float | None = None) -> dict[str, Column]:
-    """The figures that a fact stores beside its amounts; ratios are ``on_zero`` for divisor 0."""
-    if fact is PROFIT_LOSS:
-        return {
-            "net_profit_margin_pct": ratios.margin_pct(on_zero),
-            "expense_ratio_pct": ratios.expense_ratio_pct(on_zero),
-        }
-    if fact is BALANCE_SHEET:
-        return {"debt_to_equity": ratios.debt_to_equity(on_zero)}
-    return {"free_cash_flow": ratios.free_cash_flow()} if fact is CASH_FLOW else {}
-
-
 def zero_filled_amounts(raw: RawTable) -> list[Column]:
     """The typed amounts that a statement's fact stores, with 0 for those that were unreadable."""
     return named({name: or_zero(name) for name in raw.stored_amounts})
@@ -72,8 +54,9 @@ def stage_fact(
     on_zero: float | None = None,
 ) -> StagedLoad:
     """Merge keyed rows into a fact and bring the derived figures of all its rows up to date."""
-    numbered = with_new_ids(incoming, fact.key, "id", highest_id(warehouse, "id", [fact]))
-    merged = upsert(warehouse.table_or_empty(fact), numbered, fact.key, update)
+    numbered = with_new_ids(incoming, fact.key, "id", warehouse.highest_id("id", [fact]))
+    # Joining by period first leaves each file in period order, so reads of one period skip pages.
+    merged = upsert(warehouse.table_or_empty(fact), numbered, ["year_id", "company_id"], update)
     return stage_merged(warehouse, fact, merged.withColumns(derived_figures(fact, on_zero)), read)
 
 
@@ -131,7 +114,7 @@ def _stage_whole_rows(warehouse: Warehouse, delivery: Delivery, fact: Table) ->
     mapped = with_keys(latest_statements(read, raw), warehouse).where("is_mapped")
     if fact is ANALYSIS:
         mapped = mapped.join(static_figures(delivery), "symbol", "left")
-        coverage = ratios.stored_interest_coverage().alias("interest_coverage")
+        coverage = stored_interest_coverage().alias("interest_coverage")
         figures = [coverage, *RAW_COMPANIES.stored_amounts]
     else:
         figures = zero_filled_amounts(raw)

@@ -46,7 +46,8 @@ class DumpRoute:
 
 def run_dump_transform(spark: SparkSession, raw_dir: str, clean_dir: str) -> DumpTransform:
     """Type the extracted profit-and-loss tuples. Those of the wrong width are only counted."""
-    tuples = read_dump_tables(spark, raw_dir).where(F.col("table_name") == RAW_PROFIT_LOSS.file_stem)
+    extracted = read_dump_tables(spark, raw_dir)
+    tuples = extracted.where(F.col("table_name") == RAW_PROFIT_LOSS.file_stem)
     fits = F.size("cells") == len(TUPLE_CELLS)
     cells = (f"get(cells, {position}) AS {name}" for position, name in enumerate(TUPLE_CELLS))
     rows = identified(tuples.where(fits).selectExpr(*ORIGIN, *cells))

@@ -4,11 +4,10 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import or_zero
-from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.merge import INSERTED, UPDATED
 from tallyhouse.schemas import Table
 from tallyhouse.session import run_together
@@ -37,16 +36,9 @@ class StagedLoad:
     report: LoadReport
 
 
-def highest_id(warehouse: Warehouse, column: str, tables: Iterable[Table]) -> Column:
-    """A subquery for the greatest value of an id column in any of the tables, at least 0."""
-    holders = [table for table in tables if column in table.columns and warehouse.has(table.name)]
-    if not holders:
-        return F.lit(0)
-    ids = union_all(warehouse.table(table).select(column) for table in holders)
-    return ids.agg(F.greatest(F.max(column), F.lit(0))).scalar()
-
-
-def stage_merged(warehouse: Warehouse, table: Table, merged: DataFrame, read: DataFrame) -> StagedLoad:
+def stage_merged(
+    warehouse: Warehouse, table: Table, merged: DataFrame, read: DataFrame
+) -> StagedLoad:
     """Write the result of an upsert and account for all rows that were ``read``.
 
     ``merged`` says in ``copies`` how many read rows each delivered key stands for. The figures

@@ -9,8 +9,8 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.ratios import derived_figures
 from tallyhouse.operators.frames import union_all
-from tallyhouse.plans.load.facts import derived_figures
 from tallyhouse.plans.measures.library import MEASURES
 from tallyhouse.plans.measures.model import (
     LEVEL_ATTRIBUTES,

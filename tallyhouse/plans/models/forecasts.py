@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import or_zero
@@ -36,14 +36,48 @@ def company_revenue_forecasts(
     spark: SparkSession, warehouse_dir: str, horizon: int = HORIZON
 ) -> DataFrame:
     """A fit and forecasts of its own for every company with revenue in at least four years."""
-    reported = _dated_earnings(Warehouse(spark, warehouse_dir)).where("revenue IS NOT NULL")
-    by_year = reported.groupBy("company_id", "fiscal_year")
-    return _forecasts(by_year.agg(F.sum("revenue").alias("total_revenue")), ["company_id"], horizon)
+    yearly = _yearly_revenue(Warehouse(spark, warehouse_dir), ["company_id"])
+    return _forecasts(yearly, ["company_id"], horizon)
+
+
+def sector_revenue_forecasts(
+    spark: SparkSession, warehouse_dir: str, horizon: int = HORIZON
+) -> DataFrame:
+    """A fit and forecasts for every sector's revenue. Companies without a sector form one more."""
+    yearly = _yearly_revenue(Warehouse(spark, warehouse_dir), ["sector_name"])
+    return _forecasts(yearly, ["sector_name"], horizon)
+
+
+def forecast_backtest(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Each company's latest revenue beside the forecast that its earlier years would have given.
+
+    ``beats_no_change`` says whether the forecast came closer than repeating the year before, and
+    so how far the company's forecasts deserve trust.
+    """
+    yearly = _yearly_revenue(Warehouse(spark, warehouse_dir), ["company_id"])
+    newest_first = Window.partitionBy("company_id").orderBy(F.desc("fiscal_year"))
+    held_out = {
+        "held_out_year": F.first("fiscal_year").over(newest_first),
+        "actual_revenue": F.first("total_revenue").over(newest_first),
+    }
+    earlier = yearly.withColumns(held_out).where("fiscal_year < held_out_year")
+    return _forecasts(earlier, ["company_id", *held_out], horizon=1).selectExpr(
+        "company_id",
+        *held_out,
+        "last_revenue AS previous_revenue",
+        "forecast_1 AS forecast",
+        "abs(forecast_1 - actual_revenue) < abs(last_revenue - actual_revenue) AS beats_no_change",
+    )
 
 
 def _dated_earnings(warehouse: Warehouse) -> DataFrame:
     dated = warehouse.table(PROFIT_LOSS).join(warehouse.dated_periods(), "year_id")
-    return dated.join(warehouse.companies(), "company_id")
+    return dated.join(warehouse.companies("sector_name"), "company_id")
+
+
+def _yearly_revenue(warehouse: Warehouse, key: Sequence[str]) -> DataFrame:
+    reported = _dated_earnings(warehouse).where("revenue IS NOT NULL")
+    return reported.groupBy(*key, "fiscal_year").agg(F.sum("revenue").alias("total_revenue"))
 
 
 def _forecasts(yearly: DataFrame, key: Sequence[str], horizon: int) -> DataFrame:

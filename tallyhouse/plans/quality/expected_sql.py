@@ -2,6 +2,11 @@
 
 from tallyhouse.functions.expected_sql import amount, fiscal_year, period, symbol, text, union
 from tallyhouse.plans.clean.expected_sql import STATEMENT_CELLS
+from tallyhouse.plans.load.expected_sql import (
+    MERGED_BALANCE_SHEET,
+    MERGED_CASH_FLOW,
+    MERGED_PROFIT_LOSS,
+)
 from tallyhouse.schemas import FACTS, RAW_TABLES, STAR_TABLES, RawTable
 
 
@@ -11,6 +16,26 @@ def _unreadable(raw: RawTable, name: str) -> str:
     return f"{amount(name)} IS NULL" if name in raw.amounts else "false"
 
 
+def _identity_breaks(key: str, earnings: str, balances: str, cash_flows: str) -> str:
+    return f"""
+    SELECT * REPLACE (implied::DECIMAL(28, 2) AS implied) FROM (
+        SELECT 'fact_profit_loss' AS table_name, {key}, 'operating_profit' AS identity,
+               operating_profit AS reported, revenue - expenses AS implied
+        FROM {earnings}
+        UNION ALL
+        SELECT 'fact_balance_sheet', {key}, unnest(['balance', 'assets', 'liabilities']),
+               unnest([total_assets, total_assets, total_liabilities]),
+               unnest([total_liabilities, fixed_assets + cwip + investments + other_assets,
+                       equity_capital + reserves + borrowings + other_liabilities])
+        FROM {balances}
+        UNION ALL
+        SELECT 'fact_cash_flow', {key}, 'net_cash', net_cash_flow,
+               operating_cash_flow + investing_cash_flow + financing_cash_flow
+        FROM {cash_flows}
+    ) WHERE abs(reported - implied) > 2.5
+    """
+
+
 ROW_COUNTS = union(
     f"SELECT '{table.name}' AS table_name, count(*) AS row_count FROM {table.name}"
     for table in STAR_TABLES
@@ -28,6 +53,14 @@ ORPHAN_FACTS = union(
     for fact in FACTS
 )
 
+IDENTITY_BREAKS = _identity_breaks(
+    "company_id, year_id", "fact_profit_loss", "fact_balance_sheet", "fact_cash_flow"
+)
+IDENTITY_BREAKS_AFTER_LOAD = _identity_breaks(
+    "symbol, fiscal_year, period_name",
+    *(f"({merged})" for merged in [MERGED_PROFIT_LOSS, MERGED_BALANCE_SHEET, MERGED_CASH_FLOW]),
+)
+
 CELL_QUALITY = union(
     f"""
     SELECT '{raw.name}' AS source_table, '{name}' AS column_name, count(*) AS row_count,

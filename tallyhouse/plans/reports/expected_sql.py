@@ -119,10 +119,21 @@ LEFT JOIN (
 ) p USING (company_id)
 """
 
-SAVED_COMPANY_SEARCH = """
+SCORE_LISTING = f"""{_WITH_SCORES}
+SELECT company_id, symbol, fiscal_year, year_id, probability_score, health_label,
+       row_number() OVER (ORDER BY symbol, fiscal_year, year_id) AS list_position,
+       (list_position + 19) // 20 AS page_no, count(*) OVER () AS match_count
+FROM scores
+"""
+
+COMPANY_DIRECTORY = """
 SELECT *, row_number() OVER (ORDER BY symbol) AS list_position,
        (list_position + 19) // 20 AS page_no, count(*) OVER () AS match_count
-FROM dim_company WHERE contains(lower(symbol), 'to') OR contains(lower(company_name), 'to')
+FROM dim_company
+"""
+
+SAVED_COMPANY_SEARCH = f"""{COMPANY_DIRECTORY}
+WHERE contains(lower(symbol), 'to') OR contains(lower(company_name), 'to')
 """
 
 SAVED_FINANCIALS_LISTING = """

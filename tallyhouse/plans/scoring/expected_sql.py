@@ -108,7 +108,8 @@ WINSORISED_FEATURES = f"""
 WITH ratios AS (
     SELECT company_id, year_id, {_quotient("net_profit", "revenue")} AS margin,
            {_quotient("net_profit", "total_assets")} AS asset_return,
-           coalesce(revenue::DOUBLE / nullif(lag(revenue) OVER history, 0)::DOUBLE - 1, 0) AS growth,
+           coalesce(revenue::DOUBLE / nullif(lag(revenue) OVER history, 0)::DOUBLE - 1, 0)
+               AS growth,
            {_quotient("borrowings", EQUITY)} AS debt,
            {_quotient(EQUITY, "total_assets")} AS own_funds,
            {_quotient("operating_cash_flow", "net_profit")} AS cash

@@ -44,7 +44,7 @@ def winsorised_features(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def quartile_scores(warehouse: Warehouse) -> DataFrame:
-    """The ``overall_score`` and its quartile's label. A row lacking a ratio has none and is weak."""
+    """The ``overall_score`` and its quartile's label; null and WEAK if a ratio is unknown."""
     scores = Distribution(_overall_scores(warehouse), ["overall_score"])
     quartiles = scores.quantiles(QUARTILES_FROM_THE_TOP)["overall_score"]
     return scores.rows.withColumn("health_label", health_label(F.col("overall_score"), quartiles))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.display import first_label
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.operators.merge import INSERTED, upsert
-from tallyhouse.plans.load.staging import highest_id
 from tallyhouse.schemas import DIM_HEALTH_LABEL, FACT_KEY, SCORES
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Version
@@ -29,7 +28,7 @@ def health_label(score: Column, cut_offs: Sequence[float | None]) -> Column:
 def label_dimension(warehouse: Warehouse) -> DataFrame:
     """The stored labels with their ids, plus any health label that is not stored yet."""
     numbered = literal_table(warehouse.spark, enumerate(HEALTH_LABELS, 1), DIM_HEALTH_LABEL.ddl)
-    above = highest_id(warehouse, "health_id", [DIM_HEALTH_LABEL])
+    above = warehouse.highest_id("health_id", [DIM_HEALTH_LABEL])
     stored = warehouse.table_or_empty(DIM_HEALTH_LABEL)
     absent = numbered.join(stored, "health_label", "left_anti")
     return stored.unionByName(absent.withColumn("health_id", F.col("health_id") + above))

@@ -86,7 +86,7 @@ def read_raw_csv(spark: SparkSession, path: str, raw: RawTable) -> DataFrame:
     files. They are parsed once and checkpointed.
     """
     rows = spark.read.csv(path, enforceSchema=False, **CSV_OPTIONS)
-    headings = [heading.strip().lower().replace(" ", "_").replace(".", "") for heading in rows.columns]
+    headings = ["_".join(name.lower().replace(".", "").split()) for name in rows.columns]
     rows = rows.toDF(*(f"_{position}" for position in range(len(headings))))
     cells = [_declared_cell(raw, name, headings).alias(name) for name in raw.cells]
     if "row_no" in headings:

@@ -60,10 +60,10 @@ def insert_tuples(lines: DataFrame) -> DataFrame:
 
 def _cell(value: Column) -> Column:
     """A trimmed SQL value as text: strings lose their quotes; NULL and empty values are null."""
-    inside = value.substr(F.lit(2), F.length(value) - 2)
+    inside = F.replace(value.substr(F.lit(2), F.length(value) - 2), F.lit("''"), F.lit("'"))
     return (
         F.when(value.rlike(r"(?i)^(?:NULL|'')?\z"), None)
-        .when(value.startswith("'") & value.endswith("'"), F.replace(inside, F.lit("''"), F.lit("'")))
+        .when(value.startswith("'") & value.endswith("'"), inside)
         .otherwise(value)
     )
 

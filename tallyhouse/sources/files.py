@@ -3,22 +3,28 @@
 import copy
 import uuid
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def path_of(uri: str) -> str:
+    """A file's URI as Spark reports it, spelled the way ``SharedPath`` spells paths."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class SharedPath:
     """A path on HDFS, an object store or a mounted disk, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        unqualified = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        unqualified = self._new_path(str(path))
         self._file_system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(unqualified)
 
     def __truediv__(self, name: str) -> Self:
         child = copy.copy(self)
-        child._path = self._path.suffix(f"/{name}")
+        child._path = self._new_path(self._path, name)
         return child
 
     def __str__(self) -> str:
@@ -30,6 +36,11 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def children(self) -> list[str]:
+        """The paths directly below a folder; none if it does not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().toString() for entry in entries)
+
     def make_temporary_folder(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():

@@ -66,7 +66,7 @@ def _read_text_files(
         F.count("*").alias("line_count"), F.max("place").alias("last_place")
     )
     last_line_no = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = splits.select("file_path", "split", (last_line_no - F.col("last_place")).alias("shift"))
+    shifts = splits.withColumn("shift", last_line_no - F.col("last_place"))
     return lines.join(lookup_table(shifts).rows, ["file_path", "split"]).selectExpr(
         "file_path", "place + shift AS line_no", "line_text"
     )

@@ -26,11 +26,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {**CSV_OPTIONS, "lineSep": "\n"},
-    "text": {"lineSep": "\n"},
-}
+WRITE_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "lineSep": "\n"}, "text": {"lineSep": "\n"}}
+# With another null marker than empty text, Spark tells a quoted empty cell from an absent one.
+READ_OPTIONS = WRITE_OPTIONS | {"csv": {**WRITE_OPTIONS["csv"], "nullValue": "\0"}}
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -97,7 +95,7 @@ class TableStore:
         return self.read_version(self.version(name), ddl)
 
     def read_version(self, version: Version, ddl: str | None = None) -> DataFrame:
-        options = FORMAT_OPTIONS[version.file_format]
+        options = READ_OPTIONS[version.file_format]
         schema = ddl or version.ddl
         return self.spark.read.load(list(version.paths), version.file_format, schema, **options)
 
@@ -113,7 +111,7 @@ class TableStore:
         """Write the next state of a table. No reader sees it until it is committed."""
         path = f"{self.folder}/{name}/{uuid.uuid4().hex}"
         watched, observation = observe(rows, metrics)
-        options = FORMAT_OPTIONS[file_format]
+        options = WRITE_OPTIONS[file_format]
         watched.write.save(path, file_format, partitionBy=list(partition_by) or None, **options)
         ddl = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         return Version(name, [path], ddl, file_format, observation.get)

@@ -4,13 +4,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 from typing import Self
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import literal_table
+from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.schemas import DIM_COMPANY, DIM_YEAR, FACT_KEY, TTM_YEAR, WAREHOUSE_TABLES, Table
+from tallyhouse.sources.files import path_of
 from tallyhouse.sources.store import TableStore, Version
 
 
@@ -53,6 +53,14 @@ class Warehouse(TableStore):
         parts = (self.table(fact).select(*FACT_KEY, *names) for fact, names in columns.items())
         return reduce(lambda left, right: left.join(right, FACT_KEY), parts)
 
+    def highest_id(self, column: str, tables: Iterable[Table] = WAREHOUSE_TABLES) -> Column:
+        """A subquery for the greatest value of an id column in any of the tables, at least 0."""
+        holders = [table for table in tables if column in table.columns and self.has(table.name)]
+        if not holders:
+            return F.lit(0)
+        ids = union_all(self.table(table).select(column) for table in holders)
+        return ids.agg(F.greatest(F.max(column), F.lit(0))).scalar()
+
     def scratch_copy(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> Self:
         """A disposable warehouse for dry runs. It refers to this one's files and copies no rows."""
         copy = self.scratch(self.spark)
@@ -76,14 +84,12 @@ class Warehouse(TableStore):
         stored = self.table(table)
         located = stored.select(*table.key, "_metadata.file_path")
         hits = located.join(changes, table.key, "left_semi").select("file_path").distinct()
-        touched = {urlsplit(hit.file_path).path for hit in hits.collect()}
-        files = {unquote(uri): urlsplit(uri).path in touched for uri in stored.inputFiles()}
+        touched = {path_of(hit.file_path) for hit in hits.collect()}
+        untouched = set(map(path_of, stored.inputFiles())) - touched
 
         rows = changes.select(*table.columns)
         if touched:
-            rewritten = Version(table.name, [path for path, hit in files.items() if hit], table.ddl)
-            survivors = self.read_version(rewritten).join(changes, table.key, "left_anti")
-            rows = rows.unionByName(survivors)
+            rewritten = self.read_version(Version(table.name, sorted(touched), table.ddl))
+            rows = rows.unionByName(rewritten.join(changes, table.key, "left_anti"))
         written = self.stage(table.name, rows)
-        untouched = sorted(path for path, hit in files.items() if not hit)
-        return replace(written, paths=[*untouched, *written.paths])
+        return replace(written, paths=[*sorted(untouched), *written.paths])

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.ratios import derived_figures
 from tallyhouse.operators.checkpoints import checkpoint
 from tallyhouse.operators.merge import with_new_ids
 from tallyhouse.plans.clean.statements import latest_statements
-from tallyhouse.plans.load.facts import derived_figures, zero_filled_amounts
+from tallyhouse.plans.load.facts import zero_filled_amounts
 from tallyhouse.plans.load.keys import with_keys
-from tallyhouse.plans.load.staging import highest_id
 from tallyhouse.schemas import FACT_KEY, PROFIT_LOSS, RAW_PROFIT_LOSS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.feeds import Feed, replay
@@ -63,7 +63,7 @@ def batch_changes(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
         *FACT_KEY, F.struct("id", "source_row_no", "revenue", "net_profit").alias("replaces")
     )
     changes = checkpoint(
-        with_new_ids(arrived, FACT_KEY, "id", highest_id(warehouse, "id", [PROFIT_LOSS]))
+        with_new_ids(arrived, FACT_KEY, "id", warehouse.highest_id("id", [PROFIT_LOSS]))
         .join(stored, FACT_KEY, "left")
         .where("replaces.source_row_no IS NULL OR replaces.source_row_no < source_row_no")
         .withColumns({"id": F.coalesce("replaces.id", "id"), **derived_figures(PROFIT_LOSS, 0.0)})

@@ -195,10 +195,11 @@ def awkward_tables() -> dict[str, list[dict]]:
     cells += ["8.49E+02", "38.005", "-.005", "+7.", "1e17", "\t3\r\n", "()", "١٢", "3", "-3"]
     years = ["Mar 2024", "Mar-24", " Mar-25\n", "MAR 2025", "Dec-2012", "Oct-98", "FY23", "FY25"]
     years += ["ttm", "Jun 2019 15", "2021", "123456", "Q1", "None", None, "Mar 2024" + " x" * 9]
+    names = ["A\tB\nC", " É ", "n" * 256, ""]
     tables["raw_companies"] = [
         {
             "id": symbol,
-            "company_name": None if symbol == "NAMELESS" else pick(["A\tB\nC", " É ", "n" * 256, ""]),
+            "company_name": None if symbol == "NAMELESS" else pick(names),
             "sector": pick([" Tech", "Fresh", "fresh", "Unknown", "nu\tll", "NONE", None]),
             "industry": pick(["Tools ", "Toys", "nan", None]),
         }
@@ -207,7 +208,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     ]
     for raw in RAW_STATEMENTS:
         tables[raw.name] = [
-            {"company_id": pick(symbols), "year": pick(years)} | {n: pick(cells) for n in raw.amounts}
+            {"company_id": pick(symbols), "year": pick(years)}
+            | {name: pick(cells) for name in raw.amounts}
             for _ in range(250)
         ]
 

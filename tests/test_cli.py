@@ -3,15 +3,14 @@ from datetime import datetime
 
 import pytest
 
-from tallyhouse.cli import build_parser, main
-from tallyhouse.commands import COMMANDS
+from tallyhouse.cli import build_parser, commands, main
 from tallyhouse.streaming.feeds import Feed
 from tests.tables import write_files
 
 
 def test_every_command_has_help(capsys):
     parser = build_parser()
-    for arguments in [[], *([name] for name in COMMANDS)]:
+    for arguments in [[], *([name] for name in commands())]:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*arguments, "--help"])
     assert "run-nightly-maintenance" in capsys.readouterr().out
@@ -22,7 +21,8 @@ def test_options_take_the_types_of_their_parameters():
     scoring = parse("run-quartile-scoring --warehouse-dir w --save --run-time 2025-06-06".split())
     assert (scoring.save, scoring.run_time) == (True, datetime(2025, 6, 6))
     feed = json.dumps({"path": "in", "progress_dir": "seen"})
-    assert parse(["run-statement-stream", "--warehouse-dir=w", f"--feed={feed}"]).feed == Feed("in", "seen")
+    stream = parse(["run-statement-stream", "--warehouse-dir=w", f"--feed={feed}"])
+    assert stream.feed == Feed("in", "seen")
 
 
 def test_a_job_prints_its_summary(spark, tmp_path, capsys):
@@ -34,8 +34,9 @@ def test_a_job_prints_its_summary(spark, tmp_path, capsys):
 
 def test_a_report_is_saved(spark, awkward_dir, tmp_path):
     request = ["--measures", "roe", "--by", "symbol", "--filters", '{"symbol": ["S1", "S2"]}']
-    main(["measures-in-context", f"--warehouse-dir={awkward_dir}", f"--save-to={tmp_path}/a", *request])
-    assert sorted(row.symbol for row in spark.read.parquet(f"{tmp_path}/a").collect()) == ["S1", "S2"]
+    saved = f"{tmp_path}/report"
+    main(["measures-in-context", f"--warehouse-dir={awkward_dir}", f"--save-to={saved}", *request])
+    assert sorted(row.symbol for row in spark.read.parquet(saved).collect()) == ["S1", "S2"]
 
 
 def test_failed_tables_give_a_failing_exit_code(spark, tmp_path):

@@ -25,7 +25,8 @@ def test_amounts_read_accounting_notation_and_nothing_else(spark):
     readable = {"1,23,456.50": "123456.5", "(840)": "-840", "8.49E+02": "849", "\t-.005": "-0.01"}
     readable |= {"1e-999999999": "0", "(0.0e99)": "0"}
     unreadable = [None, "-", "12%", "inf", "(-5)", "₹5", "1e16", "1e999999999", "1\n2", "١"]
-    expected = {cell: Decimal(value) for cell, value in readable.items()} | dict.fromkeys(unreadable)
+    expected = {cell: Decimal(value) for cell, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert evaluated(spark, cells.amount("x"), expected) == expected
 
 

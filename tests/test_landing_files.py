@@ -81,7 +81,7 @@ def test_a_dump_file_becomes_one_csv_table_per_name(spark, tmp_path, caplog):
     assert ["dump.sql", "6", "1", "A", "it's (x), y", "", ""] in rows
 
 
-@pytest.mark.parametrize("files", [{"notes.txt": "INSERT INTO t VALUES (1);"}, {"dump.sql": "-- x"}])
+@pytest.mark.parametrize("files", [{"a.txt": "INSERT INTO t VALUES (1);"}, {"dump.sql": "-- x"}])
 def test_a_missing_or_empty_dump_fails_the_job(spark, tmp_path, files):
     with pytest.raises(dump_tables.EmptyDumpError):
         dump_tables.run_dump_extract(spark, write_files(tmp_path / "in", files), tmp_path / "out")
@@ -124,14 +124,15 @@ def test_sheet_rows(spark, folder):
 
 
 def test_sheets_are_written_in_parts_and_reported(spark, awkward_dir, tmp_path, tiny_tasks, caplog):
-    run = workbooks.run_workbook_extract(spark, write_files(tmp_path / "in", AWKWARD_FILES), tmp_path)
+    landed = write_files(tmp_path / "in", AWKWARD_FILES)
+    run = workbooks.run_workbook_extract(spark, landed, tmp_path)
     written = []
     for file in sorted(tmp_path.glob("sheets/*/*/*/part-*")):
         header, *rows = csv.reader(file.read_text().splitlines())
         path = unquote(file.parts[-3].removeprefix("file_path="))
         written += [(path, header, [cell or None for cell in row]) for row in rows]
-    expected = [(path, names, cells) for path, *_, names, cells in brute_force.sheet_rows(awkward_dir)]
-    assert written == expected
+    expected = brute_force.sheet_rows(awkward_dir)
+    assert written == [(path, names, cells) for path, *_, names, cells in expected]
 
     report = {path: tuple(figures) for path, *figures in run.report.collect()}
     assert report["a/profitandloss.sheet.csv"] == (3, 3)
@@ -176,7 +177,8 @@ def test_conformed_sheets(spark, folder):
 def test_conforming_writes_each_kind_and_lists_incomplete_sheets(spark, awkward_dir, tmp_path):
     run = sheets.run_sheet_conforming(spark, landing_archive(awkward_dir), tmp_path)
     store = TableStore(spark, tmp_path)
-    assert run.rows_per_table == {"fact_profit_loss": 5, "fact_balance_sheet": 4, "fact_cash_flow": 3}
+    sizes = {"fact_profit_loss": 5, "fact_balance_sheet": 4, "fact_cash_flow": 3}
+    assert run.rows_per_table == sizes == {name: store.read(name).count() for name in sizes}
     assert "operating_cash_flow" in store.read("fact_cash_flow").columns
     assert dict(store.read(sheets.INCOMPLETE_SHEETS).collect()) == {
         "a/balancesheet.sheet.csv": "reserves",

@@ -89,7 +89,7 @@ def test_a_csv_delivery_loads_into_a_new_warehouse(spark, tmp_path, caplog):
 
 def test_rows_of_a_folder_of_csv_files_are_numbered_in_name_order(spark, tmp_path, tiny_tasks):
     files = {
-        f"cashflow.csv/part-{part}.csv": "\n".join(["symbol", *(f"{part}{n:02}" for n in range(size))])
+        f"cashflow.csv/{part}.csv": "symbol" + "".join(f"\n{part}{n:02}" for n in range(size))
         for part, size in {"a": 5, "b": 30, "c": 10}.items()
     }
     rows = sorted(Delivery(spark, write_files(tmp_path, files)).read(RAW_CASH_FLOW).collect())
@@ -176,9 +176,8 @@ def test_a_backcast_inserts_only_what_is_absent(spark, tmp_path):
         {"company_id": 1, "year_id": 2024, "revenue": 121, "net_profit": 60.5},
         {"company_id": 1, "year_id": 2023, "revenue": None, "net_profit": 7},
     ]
-    folder = write_tables(
-        tmp_path, dim_company=[company(1, "A")], dim_year=march(2023, 2024), fact_profit_loss=earnings
-    )
+    members = {"dim_company": [company(1, "A")], "dim_year": march(2023, 2024)}
+    folder = write_tables(tmp_path, **members, fact_profit_loss=earnings)
     first = backcast.run_backcast(spark, folder, datetime(2025, 1, 1))
     warehouse = Warehouse(spark, folder)
     rows = with_names(warehouse.table(PROFIT_LOSS), warehouse).select("period_name", "revenue")

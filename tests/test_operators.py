@@ -32,7 +32,7 @@ def skewed_rows(count: int) -> list[tuple]:
         return chance.choice([0.0, -0.0, float(chance.randrange(9)), chance.lognormvariate(0, 9)])
 
     groups = ["hot"] * 20 + [None] * 5 + list("abcde")
-    return [(n, "alone" if n == 0 else chance.choice(groups), value(), -value()) for n in range(count)]
+    return [(n, chance.choice(groups) if n else "alone", value(), -value()) for n in range(count)]
 
 
 def skewed_frame(spark, count: int):
@@ -109,8 +109,9 @@ def test_quantiles_equal_those_of_numpy(spark, either_path, count):
 
 def test_running_aggregates_cross_blocks_and_gaps(spark):
     rows = [(team, n, None if n % 5 else n % 11) for team in "ab" for n in range(0, 200, 3)]
-    frame = literal_table(spark, rows, "team string, n int, v int").withColumn("b", F.expr("n DIV 7"))
-    summed = with_preceding_sum(frame, ["team"], "b", ["n"], total=F.col("v"))
+    frame = literal_table(spark, rows, "team string, n int, v int")
+    blocked = frame.withColumn("b", F.expr("n DIV 7"))
+    summed = with_preceding_sum(blocked, ["team"], "b", ["n"], total=F.col("v"))
     scanned = with_preceding_max(summed, ["team"], "b", ["n"], top=F.col("v")).collect()
     assert len(scanned) == len(rows)
     for row in scanned:
@@ -119,7 +120,8 @@ def test_running_aggregates_cross_blocks_and_gaps(spark):
 
 
 def test_one_whole_row_wins_per_key(spark):
-    rows = literal_table(spark, [("a", 1, "x"), ("a", 2, None), (None, 3, "y")], "k string, n int, v string")
+    sent = [("a", 1, "x"), ("a", 2, None), (None, 3, "y")]
+    rows = literal_table(spark, sent, "k string, n int, v string")
     assert set(last_per_key(rows, ["k"], "n").collect()) == {("a", 2, None, 2), (None, 3, "y", 1)}
     assert set(first_per_key(rows, ["k"], "n").collect()) == {("a", 1, "x", 2), (None, 3, "y", 1)}
 

@@ -4,9 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_table
+from tallyhouse.plans.housekeeping import run_compaction, superseded_folders
 from tallyhouse.schemas import Table
 from tallyhouse.session import new_scratch_folder, run_together, shared_folder
 from tallyhouse.sources.store import ConcurrentCommitError, TableStore
@@ -34,7 +34,7 @@ def test_the_latest_of_many_commits_is_found(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.write("a", spark.range(2))
-    failing = spark.range(100, numPartitions=4).select(F.expr("IF(id < 99, id, raise_error('x')) id"))
+    failing = spark.range(100, numPartitions=4).selectExpr("IF(id < 99, id, raise_error('x')) id")
     with pytest.raises(PySparkException):
         store.write("a", failing)
     assert store.reopened().read("a").count() == 2
@@ -69,7 +69,7 @@ def test_an_absent_table_is_an_error(spark, tmp_path):
 
 
 def test_csv_tables_keep_every_character(spark, tmp_path):
-    texts = ["a\r\nb", "a\rb", " x\t", '"q"', 'a\\"b', "\\", "#c", "a,b", "é₹", None]
+    texts = ["a\r\nb", "a\rb", " x\t", '"q"', 'a\\"b', "\\", "#c", "a,b", "é₹", "", " ", None]
     rows = [(text, number) for number, text in enumerate(texts)]
     store = TableStore(spark, tmp_path)
     store.write("texts", literal_table(spark, rows, "v string, k int"), "csv")
@@ -88,6 +88,18 @@ def test_a_patch_rewrites_only_the_files_it_touches(spark, tmp_path):
     patched = warehouse.reopened().table(PAIRS)
     assert sorted(patched.collect()) == [(1, "a"), (2, "b"), (3, None), (4, "d"), (5, "e")]
     assert len(before & set(patched.inputFiles())) == 1
+    assert len(superseded_folders(spark, warehouse.folder)) == 1
+
+
+def test_compaction_keeps_the_rows_and_supersedes_the_small_files(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for key in (3, 1, 2):
+        one_row = literal_table(spark, [(key, "v")], PAIRS.ddl)
+        warehouse.commit(warehouse.stage_patch(PAIRS, one_row))
+    assert superseded_folders(spark, tmp_path) == []
+    assert run_compaction(spark, tmp_path, PAIRS.name, ["k"]) == 3
+    assert [row.k for row in warehouse.reopened().table(PAIRS).collect()] == [1, 2, 3]
+    assert len(superseded_folders(spark, tmp_path)) == 3
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -57,17 +58,19 @@ def rough_delivery(awkward_dir, feed, monkeypatch) -> Callable:
 
 
 def test_statements(spark, awkward_dir, trial, feed, rough_delivery):
-    rough_delivery("raw_profit_loss", lambda: statements.run_statement_stream(spark, feed, trial.folder))
+    run = partial(statements.run_statement_stream, spark, feed, trial.folder)
+    rough_delivery("raw_profit_loss", run)
     fact = trial.reopened().table(PROFIT_LOSS)
     shown = fact.select(*FACT_KEY, *RAW_PROFIT_LOSS.stored_amounts, "source_row_no")
     assert_matches_sql(shown, awkward_dir, expected_sql.STREAMED_PROFIT_LOSS)
     assert fact.select("id").distinct().count() == fact.count()
-    assert statements.run_statement_stream(spark, feed, trial.folder).batches == 0
+    assert run().batches == 0
 
 
 def test_statements_may_arrive_as_csv_and_unmapped_ones_are_counted(spark, trial, tmp_path):
     header = ",".join(["row_no", *RAW_PROFIT_LOSS.cells])
-    files = {"feed/a.csv": f'{header}\n9,s1,Mar-24,"1,000",,,,,,\n8,S1,Mar 2024,5,,,,,,\n7,X,TTM,,,,,,,'}
+    lines = [header, '9,s1,Mar-24,"1,000",,,,,,', "8,S1,Mar 2024,5,,,,,,", "7,X,TTM,,,,,,,"]
+    files = {"feed/a.csv": "\n".join(lines)}
     feed = Feed(f"{write_files(tmp_path, files)}/feed", f"{tmp_path}/progress", "csv")
     tally = statements.run_statement_stream(spark, feed, trial.folder)
     assert tally == statements.StreamTally(batches=1, rows_changed=1, rows_unmapped=1)
@@ -79,7 +82,8 @@ def test_the_sector_report(spark, awkward_dir, trial, feed, rough_delivery):
     def run() -> None:
         sector_report.run_sector_report_stream(spark, feed, trial.folder)
         from_scratch = sector_summary(spark, trial.folder).drop("list_position").collect()
-        assert_same_rows(sector_report.stored_sector_report(spark, trial.folder).collect(), from_scratch)
+        maintained = sector_report.stored_sector_report(spark, trial.folder).collect()
+        assert_same_rows(maintained, from_scratch)
 
     rough_delivery("raw_profit_loss", run)
     report = sector_report.stored_sector_report(spark, trial.folder)
