@@ -41,12 +41,11 @@ def checkpoint(rows: DataFrame, /, **metrics: Column) -> Checkpoint:
     return Checkpoint(saved, observed.pop("row_count"), observed)
 
 
-def lookup_table(rows: DataFrame, /, **metrics: Column) -> Checkpoint:
+def lookup_table(rows: DataFrame) -> DataFrame:
     """Checkpoint the smaller side of a join, and broadcast it if it is measured to be small.
 
     A larger one is joined by shuffle, where adaptive execution splits hot keys.
     """
-    saved = checkpoint(rows, size=F.sum(F.octet_length(F.to_json(F.struct("*")))), **metrics)
-    if (saved.observed["size"] or 0) > BROADCAST_BYTES:
-        return saved
-    return Checkpoint(F.broadcast(saved.rows), saved.count, saved.observed)
+    saved = checkpoint(rows, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    is_small = (saved.observed["size"] or 0) <= BROADCAST_BYTES
+    return F.broadcast(saved.rows) if is_small else saved.rows

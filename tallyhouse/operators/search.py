@@ -10,7 +10,7 @@ def with_leading_counts(rows: DataFrame, longest: int, searches: Mapping[str, st
 
     A condition is SQL such as ``get(bounds, {index}) < value`` and must be false from some index
     on. ``longest`` bounds the arrays' length. Each halving is a projection of its own, which
-    keeps the search in generated code; a higher-order function is ten times slower.
+    keeps the search in generated code; a higher-order function would be interpreted.
     """
     kept = rows.columns
     rows = rows.selectExpr(*kept, *(f"0 AS {name}" for name in searches))

@@ -82,16 +82,14 @@ def _metrics(names: list[str]) -> str:
 
 
 PEER_COMPARISON = f"""
-WITH metrics AS ({_metrics(COMPARED)})
-SELECT own.company_id, metric, sector_name, own.x AS metric_value, count(*) AS peer_count,
-       avg(peer.x) AS sector_avg,
-       CASE WHEN own.x IS NOT NULL THEN
-           count(*) FILTER (if(metric IN ('debt_to_equity', 'stock_pe'),
-                               peer.x < own.x, peer.x > own.x))
-           + (count(*) FILTER (peer.x = own.x) + 1) // 2 END AS peer_rank,
-       100 * count(*) FILTER (peer.x < own.x) / count(*) AS pct_below
-FROM metrics own JOIN metrics peer USING (sector_name, metric)
-GROUP BY own.company_id, metric, sector_name, own.x
+SELECT company_id, metric, sector_name, x AS metric_value, count(*) OVER peers AS peer_count,
+       avg(x) OVER peers AS sector_avg,
+       if(x IS NULL, NULL, rank() OVER best_first + (count(*) OVER ties - 1) // 2) AS peer_rank,
+       if(x IS NULL, 0, 100 * (rank() OVER ascending - 1) / count(*) OVER peers) AS pct_below
+FROM ({_metrics(COMPARED)})
+WINDOW peers AS (PARTITION BY sector_name, metric), ties AS (PARTITION BY sector_name, metric, x),
+       ascending AS (peers ORDER BY x NULLS LAST),
+       best_first AS (peers ORDER BY if(metric IN ('debt_to_equity', 'stock_pe'), x, -x) NULLS LAST)
 """
 
 PEER_RADAR = f"""

@@ -52,7 +52,7 @@ def peer_radar(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     def scaled(figure: Column) -> Column:
         return clipped(ratio(figure - low, high - low, on_zero=0.5), 0.0, 1.0)
 
-    return values.rows.join(lookup_table(sectors).rows, PEER_GROUP).select(
+    return values.rows.join(lookup_table(sectors), PEER_GROUP).select(
         "company_id",
         "metric",
         "sector_name",
@@ -86,7 +86,7 @@ def _compared(profiles: DataFrame) -> DataFrame:
     from_lowest = F.expr("(rows_before + 1 + rows_through) / 2")
     from_highest = F.col("group_rows") + 1 - from_lowest
     position = F.when(F.col("metric").isin(LOWER_IS_BETTER), from_lowest).otherwise(from_highest)
-    return ranked.join(lookup_table(sectors).rows, PEER_GROUP).select(
+    return ranked.join(lookup_table(sectors), PEER_GROUP).select(
         "company_id",
         "metric",
         "sector_name",

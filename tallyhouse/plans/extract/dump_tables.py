@@ -24,23 +24,29 @@ class EmptyDumpError(ValueError):
     """There is no dump, or no dump holds an INSERT statement."""
 
 
-def run_dump_extract(spark: SparkSession, dump_path: str, raw_dir: str) -> dict[str, int]:
+def run_dump_extract(
+    spark: SparkSession, dump_path: str, raw_dir: str, dump_name: str = DUMP_NAME
+) -> dict[str, int]:
     """Write the rows of all INSERT statements as one CSV table each; return the rows per table.
 
     A dump without rows most likely means a broken export, so it fails the job and leaves the
     earlier extract in place.
     """
     store = TableStore(spark, raw_dir)
-    tuples = insert_tuples(read_named_files(spark, dump_path, DUMP_NAME))
+    tuples = insert_tuples(read_named_files(spark, dump_path, dump_name))
     staged = store.stage(DUMP_TABLES, _csv_lines(tuples), "text", ["table_name"])
     if not staged.rows_written:
-        raise EmptyDumpError(f"No {DUMP_NAME} with an INSERT statement in {dump_path}")
+        raise EmptyDumpError(f"No {dump_name} with an INSERT statement in {dump_path}")
     store.commit(staged)
     return _rows_per_table(store)
 
 
 def run_listed_table_extract(
-    spark: SparkSession, dump_path: str, raw_dir: str, tables: Sequence[str] = SOURCE_TABLES
+    spark: SparkSession,
+    dump_path: str,
+    raw_dir: str,
+    tables: Sequence[str] = SOURCE_TABLES,
+    dump_name: str = DUMP_NAME,
 ) -> dict[str, int]:
     """Extract only the wanted tables, with empty text for nulls; return the rows per table.
 
@@ -50,7 +56,7 @@ def run_listed_table_extract(
     store = TableStore(spark, raw_dir)
     heads = [f"INSERT INTO `{table}` VALUES" for table in tables]
     tuples = (
-        insert_tuples(read_named_files(spark, dump_path, DUMP_NAME))
+        insert_tuples(read_named_files(spark, dump_path, dump_name))
         .where(F.col("head").isin(heads))
         .withColumn("cells", F.expr("transform(cells, cell -> IF(cell = 'NULL', '', cell))"))
     )
@@ -95,6 +101,7 @@ def _csv_lines(tuples: DataFrame) -> DataFrame:
 
 
 def _rows_per_table(store: TableStore) -> dict[str, int]:
+    """One count per folder that was written."""
     counts = dict(sorted(store.read(DUMP_TABLES).groupBy("table_name").count().collect()))
     log.info("Rows extracted per table: %s", counts)
     return counts

@@ -77,7 +77,7 @@ def _add_sector_roe(cells: DataFrame, grouping: Sequence[str], name: str) -> Dat
     sector = [a for a in grouping if a not in (*_WITHIN_SECTOR, "group_name")]
     mean = ratio(F.sum("roe_pct_sum"), F.sum("roe_pct_count")) / 100
     sectors = lookup_table(cells.groupBy(*sector).agg(mean.alias(name)))
-    return join_null_safe(cells, sectors.rows, sector)
+    return join_null_safe(cells, sectors, sector)
 
 
 def _add_cap_rank(cells: DataFrame, grouping: Sequence[str], name: str) -> DataFrame:

@@ -101,7 +101,7 @@ def _with_peers(warehouse: Warehouse, peer_count: int) -> DataFrame:
     firsts = top_rows_per_group(companies, ["sector_name"], ["symbol"], peer_count + 1)
     sectors = firsts.groupBy("sector_name").agg(ordered_list("symbol").alias("peers"))
     others = F.slice(F.array_remove("peers", F.col("symbol")), 1, peer_count)
-    joined = join_null_safe(companies, lookup_table(sectors).rows, ["sector_name"])
+    joined = join_null_safe(companies, lookup_table(sectors), ["sector_name"])
     return joined.withColumn("peers", others)
 
 

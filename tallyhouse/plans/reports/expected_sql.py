@@ -79,9 +79,8 @@ SELECT company_id, symbol, sector_name, probability_score, health_label, total_a
              ORDER BY point) AS pros,
        ARRAY(SELECT point FROM points p WHERE p.company_id = c.company_id AND point_type = 'CONS'
              ORDER BY point) AS cons,
-       ARRAY(SELECT p.symbol FROM dim_company p
-             WHERE p.sector_name IS NOT DISTINCT FROM c.sector_name AND p.symbol <> c.symbol
-             ORDER BY p.symbol LIMIT 5) AS peers
+       list_filter(min(symbol, 6) OVER (PARTITION BY sector_name), lambda s: s <> symbol)[:5]
+           AS peers
 FROM dim_company c
 LEFT JOIN {_latest("scores", "probability_score, health_label")} USING (company_id)
 LEFT JOIN {_latest("balances", "total_assets, debt_to_equity")} USING (company_id)

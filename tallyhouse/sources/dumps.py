@@ -42,7 +42,7 @@ def insert_tuples(lines: DataFrame) -> DataFrame:
     else:
         far_lines = assigned.rows.where(reach >= block_lines)
         long = lookup_table(far_lines.groupBy(*STATEMENT).agg(F.max("closes").alias("finished")))
-        marked = assigned.rows.join(long.rows, STATEMENT, "left")
+        marked = assigned.rows.join(long, STATEMENT, "left")
         tuples = _tuples_of_short_statements(marked.where("finished IS NULL")).unionByName(
             _tuples_of_long_statements(marked.where("finished"))
         )
@@ -134,7 +134,7 @@ def _tuples_of_long_statements(lines: DataFrame) -> DataFrame:
     """The first two pieces hold the head and any column list; each later piece is one tuple."""
     pieces = checkpoint(_pieces(lines)).rows
     starts = _parsed(pieces.where("piece < 2").groupBy(*STATEMENT).agg(_concatenated(["piece"])))
-    starts = lookup_table(starts.where("size(tuples) > 0")).rows
+    starts = lookup_table(starts.where("size(tuples) > 0"))
     later = pieces.where("piece >= 2").join(starts, STATEMENT)
     return _exploded(starts).unionByName(
         later.select(

@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.checkpoints import lookup_table
 from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.schemas import DIM_COMPANY, DIM_YEAR, FACT_KEY, TTM_YEAR, WAREHOUSE_TABLES, Table
 from tallyhouse.sources.files import path_of
@@ -67,6 +68,14 @@ class Warehouse(TableStore):
         copy.commit(*(self.version(table.name) for table in tables if self.has(table.name)))
         return copy
 
+    def matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``, which should be checkpointed.
+
+        For a small batch this is a plain scan, where an outer join would shuffle the whole table.
+        """
+        keys = lookup_table(rows.select(*table.key))
+        return self.table_or_empty(table).join(keys, table.key, "left_semi")
+
     def stage_append(self, table: Table, rows: DataFrame) -> Version:
         """Stage the table with more rows, writing only those."""
         earlier = self.version(table.name).paths if self.has(table.name) else []
@@ -76,20 +85,20 @@ class Warehouse(TableStore):
     def stage_patch(self, table: Table, changes: DataFrame) -> Version:
         """Stage the table with whole rows replaced or added, rewriting only the files they touch.
 
-        This keeps the cost of a small batch independent of the table's size, apart from one scan
-        of its key columns. ``changes`` is read several times and should be checkpointed.
+        The files are found by one scan of the key columns. If the table exists, ``changes`` is
+        read twice and should be checkpointed.
         """
         if not self.has(table.name):
             return self.stage_append(table, changes)
-        stored = self.table(table)
+        stored, keys = self.table(table), lookup_table(changes.select(*table.key))
         located = stored.select(*table.key, "_metadata.file_path")
-        hits = located.join(changes, table.key, "left_semi").select("file_path").distinct()
+        hits = located.join(keys, table.key, "left_semi").select("file_path").distinct()
         touched = {path_of(hit.file_path) for hit in hits.collect()}
         untouched = set(map(path_of, stored.inputFiles())) - touched
 
         rows = changes.select(*table.columns)
         if touched:
             rewritten = self.read_version(Version(table.name, sorted(touched), table.ddl))
-            rows = rows.unionByName(rewritten.join(changes, table.key, "left_anti"))
+            rows = rows.unionByName(rewritten.join(keys, table.key, "left_anti"))
         written = self.stage(table.name, rows)
         return replace(written, paths=[*sorted(untouched), *written.paths])

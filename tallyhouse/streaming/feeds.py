@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.store import CSV_OPTIONS
 
 
+@dataclass(frozen=True)
+class Batch:
+    """What a batch did: the stored rows that it changed, and its rows that found no place."""
+
+    rows_changed: int
+    rows_unmapped: int = 0
+
+
 @dataclass(frozen=True)
 class Feed:
     """Files that keep arriving under a folder or glob, and where a job notes those it has taken.
@@ -22,16 +30,19 @@ class Feed:
     files_per_batch: int = 1000
 
     def stream(self, spark: SparkSession, ddl: str) -> DataFrame:
-        options = {**CSV_OPTIONS, "enforceSchema": False} if self.file_format == "csv" else {}
-        return spark.readStream.load(
-            self.path, self.file_format, ddl, maxFilesPerTrigger=self.files_per_batch, **options
-        )
+        # By default Spark silently passes over a late file that is a week older than the newest.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        if self.file_format == "csv":
+            options |= {**CSV_OPTIONS, "enforceSchema": False}
+        return spark.readStream.load(self.path, self.file_format, ddl, **options)
 
-    def drain(self, rows: DataFrame, on_batch: Callable[[DataFrame], object]) -> None:
+    def drain(self, rows: DataFrame, on_batch: Callable[[DataFrame], Batch]) -> list[Batch]:
         """Hand over each new batch. After a stop a batch may come again, which must do no harm."""
-        writer = rows.writeStream.foreachBatch(lambda batch, _: on_batch(batch))
+        reports = []
+        writer = rows.writeStream.foreachBatch(lambda batch, _: reports.append(on_batch(batch)))
         query = writer.trigger(availableNow=True).start(checkpointLocation=self.progress_dir)
         query.awaitTermination()
+        return reports
 
     def append(self, rows: DataFrame, table_path: str) -> None:
         """Append each new batch to a Parquet table exactly once, through Spark's file sink."""

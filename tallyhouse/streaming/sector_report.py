@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import or_zero
 from tallyhouse.functions.ratios import margin_pct, ratio
+from tallyhouse.operators.checkpoints import lookup_table
 from tallyhouse.schemas import AMOUNT_SUM, DIM_COMPANY, PROFIT_LOSS, RAW_PROFIT_LOSS, Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Version
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.feeds import Feed, replay
-from tallyhouse.streaming.statements import StreamTally, batch_changes
+from tallyhouse.streaming.feeds import Batch, Feed, replay
+from tallyhouse.streaming.statements import batch_changes
 
 FIGURES = {
     "avg_revenue": "double",
@@ -32,33 +33,30 @@ SECTOR_REPORT = Table(
 )
 
 
-def run_sector_report_stream(spark: SparkSession, feed: Feed, warehouse_dir: str) -> StreamTally:
+def run_sector_report_stream(spark: SparkSession, feed: Feed, warehouse_dir: str) -> list[Batch]:
     """As ``run_statement_stream``, but each commit also refreshes the stored sector report.
 
     If another job has changed the fact or the companies meanwhile, the totals are rebuilt first.
     """
-    tally = StreamTally()
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame) -> Batch:
         warehouse = Warehouse(spark, warehouse_dir)
-        changes = batch_changes(warehouse, batch)
-        if changes.rows_changed:
-            fact, report = run_together(
-                spark,
-                [
-                    lambda: warehouse.stage_patch(PROFIT_LOSS, changes.rows),
-                    lambda: _stage_report(warehouse, _differences(warehouse, changes.rows)),
-                ],
-            )
+        changes, outcome = batch_changes(warehouse, batch)
+        if outcome.rows_changed:
+            steps = [
+                lambda: warehouse.stage_patch(PROFIT_LOSS, changes),
+                lambda: _stage_report(warehouse, _differences(warehouse, changes)),
+            ]
+            fact, report = run_together(spark, steps)
             warehouse.commit(fact, report, notes=_basis(warehouse, fact))
-        tally.add(changes)
+        return outcome
 
-    feed.drain(feed.stream(spark, RAW_PROFIT_LOSS.ddl), merge)
+    outcomes = feed.drain(feed.stream(spark, RAW_PROFIT_LOSS.ddl), merge)
     warehouse = Warehouse(spark, warehouse_dir)
     if not _is_current(warehouse):
         basis = _basis(warehouse, warehouse.version(PROFIT_LOSS.name))
         warehouse.commit(_stage_report(warehouse), notes=basis)
-    return tally
+    return outcomes
 
 
 def stored_sector_report(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -96,7 +94,9 @@ def _differences(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """What a batch adds to the totals. A company counts when its first row arrives."""
     in_and_out = "stack(2, 1, revenue, net_profit, -1, replaces.revenue, replaces.net_profit)"
     signed = changes.selectExpr("company_id", f"{in_and_out} AS (sign, revenue, net_profit)")
-    known = warehouse.table(PROFIT_LOSS).select("company_id").distinct()
+    arriving = lookup_table(changes.select("company_id"))
+    stored = warehouse.table(PROFIT_LOSS).select("company_id")
+    known = stored.join(arriving, "company_id", "left_semi").distinct()
     return (
         _per_company(warehouse, signed)
         .join(known.withColumn("company_count", F.lit(0)), "company_id", "left")

@@ -1,7 +1,6 @@
 """Keep the profit-and-loss fact current as statement files arrive."""
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,39 +13,17 @@ from tallyhouse.plans.load.facts import zero_filled_amounts
 from tallyhouse.plans.load.keys import with_keys
 from tallyhouse.schemas import FACT_KEY, PROFIT_LOSS, RAW_PROFIT_LOSS
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.feeds import Feed, replay
+from tallyhouse.streaming.feeds import Batch, Feed, replay
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class BatchChanges:
-    """The fact rows that a batch changes, each with the figures it ``replaces``, if any."""
-
-    rows: DataFrame
-    rows_changed: int
-    rows_unmapped: int
-
-
-@dataclass
-class StreamTally:
-    """What one run of a statement stream did."""
-
-    batches: int = 0
-    rows_changed: int = 0
-    rows_unmapped: int = 0
-
-    def add(self, changes: BatchChanges) -> None:
-        self.batches += 1
-        self.rows_changed += changes.rows_changed
-        self.rows_unmapped += changes.rows_unmapped
-
-
-def batch_changes(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
+def batch_changes(warehouse: Warehouse, batch: DataFrame) -> tuple[DataFrame, Batch]:
     """The batch's rows that were sent later than the version stored for their company and period.
 
     The fact remembers each row's position in the feed. That is why a late older row never undoes
-    a newer one, and why a batch that comes a second time changes nothing.
+    a newer one, and why a batch that comes a second time changes nothing. Each returned row holds
+    the stored figures that it ``replaces``, if any.
     """
     keyed = checkpoint(
         with_keys(latest_statements(batch, RAW_PROFIT_LOSS), warehouse),
@@ -59,7 +36,7 @@ def batch_changes(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
     arrived = keyed.rows.where("is_mapped").select(
         *FACT_KEY, F.col("row_no").alias("source_row_no"), *zero_filled_amounts(RAW_PROFIT_LOSS)
     )
-    stored = warehouse.table_or_empty(PROFIT_LOSS).select(
+    stored = warehouse.matching(PROFIT_LOSS, arrived).select(
         *FACT_KEY, F.struct("id", "source_row_no", "revenue", "net_profit").alias("replaces")
     )
     changes = checkpoint(
@@ -68,25 +45,23 @@ def batch_changes(warehouse: Warehouse, batch: DataFrame) -> BatchChanges:
         .where("replaces.source_row_no IS NULL OR replaces.source_row_no < source_row_no")
         .withColumns({"id": F.coalesce("replaces.id", "id"), **derived_figures(PROFIT_LOSS, 0.0)})
     )
-    return BatchChanges(changes.rows, changes.count, unmapped)
+    return changes.rows, Batch(changes.count, unmapped)
 
 
-def run_statement_stream(spark: SparkSession, feed: Feed, warehouse_dir: str) -> StreamTally:
+def run_statement_stream(spark: SparkSession, feed: Feed, warehouse_dir: str) -> list[Batch]:
     """Upsert the statements that have arrived since the last run, one commit per batch.
 
     The dimensions stay as they are; rows for unknown companies or periods are only counted.
     """
-    tally = StreamTally()
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame) -> Batch:
         warehouse = Warehouse(spark, warehouse_dir)
-        changes = batch_changes(warehouse, batch)
-        if changes.rows_changed:
-            warehouse.commit(warehouse.stage_patch(PROFIT_LOSS, changes.rows))
-        tally.add(changes)
+        changes, outcome = batch_changes(warehouse, batch)
+        if outcome.rows_changed:
+            warehouse.commit(warehouse.stage_patch(PROFIT_LOSS, changes))
+        return outcome
 
-    feed.drain(feed.stream(spark, RAW_PROFIT_LOSS.ddl), merge)
-    return tally
+    return feed.drain(feed.stream(spark, RAW_PROFIT_LOSS.ddl), merge)
 
 
 def preview_statement_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,6 +141,16 @@ def test_sheets_are_written_in_parts_and_reported(spark, awkward_dir, tmp_path,
     assert "no analysis sheet" in caplog.text
 
 
+def test_an_unreadable_sheet_does_not_stop_the_others(spark, tmp_path):
+    # The checksum file is made up so that it cannot match, which makes reading the sheet fail.
+    files = {"good.sheet.csv": "a,b\n1,2", "bad.sheet.csv": "a,b\n3,4"}
+    files[".bad.sheet.csv.crc"] = "crc\0\0\0\2\0oops"
+    run = workbooks.run_workbook_extract(spark, write_files(tmp_path / "in", files), tmp_path)
+    assert [(row.file_path, row.cells) for row in run.rows.collect()] == [
+        ("good.sheet.csv", ["1", "2"])
+    ]
+
+
 def test_column_aliases(spark, folder):
     expected = set()
     for path, _, headings, _ in statement_sheet_rows(folder):

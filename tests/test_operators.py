@@ -12,8 +12,8 @@ from tallyhouse.operators.checkpoints import checkpoint, lookup_table
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.operators.merge import first_per_key, last_per_key, upsert, with_new_ids
 from tallyhouse.operators.quantiles import Distribution
-from tallyhouse.operators.rank_sketch import estimated_rank_shares
-from tallyhouse.operators.ranking import rank_shares, with_positions, with_ranks
+from tallyhouse.operators.rank_shares import estimated_rank_shares, rank_shares
+from tallyhouse.operators.ranking import with_positions, with_ranks
 from tallyhouse.operators.scans import with_preceding_max, with_preceding_sum
 from tallyhouse.operators.search import with_leading_counts
 from tests.comparing import assert_same_rows
@@ -152,5 +152,5 @@ def test_an_upsert_changes_only_the_listed_columns(spark, update, matched):
 @pytest.mark.parametrize(("limit", "broadcast"), [(10**6, True), (10, False)])
 def test_a_lookup_table_is_broadcast_only_if_small(spark, monkeypatch, capsys, limit, broadcast):
     monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", limit)
-    lookup_table(spark.range(100)).rows.explain(extended=True)
+    lookup_table(spark.range(100)).explain(extended=True)
     assert ("broadcast" in capsys.readouterr().out) == broadcast

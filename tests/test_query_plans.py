@@ -10,8 +10,9 @@ from tallyhouse.plans.measures.dashboards import measures_in_context
 from tallyhouse.plans.models.forecasts import company_revenue_forecasts
 from tallyhouse.plans.scoring.features import scoring_features
 from tallyhouse.plans.scoring.pillars import sector_pillar_scores
-from tallyhouse.schemas import RAW_PROFIT_LOSS
+from tallyhouse.schemas import PROFIT_LOSS, RAW_PROFIT_LOSS
 from tallyhouse.sources.delivery import Delivery
+from tallyhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -57,6 +58,11 @@ def test_company_histories_reuse_the_shuffle_of_the_company_join(large, plan_of,
         assert shuffle_keys(plan_of(report(large, sample_dir))).count("company_id") == 2
 
 
+def test_a_small_batch_finds_its_stored_rows_without_a_shuffle(large, plan_of, sample_dir):
+    batch = large.range(3).selectExpr("id AS company_id", "id AS year_id")
+    assert shuffle_keys(plan_of(Warehouse(large, sample_dir).matching(PROFIT_LOSS, batch))) == []
+
+
 def test_all_features_are_ranked_after_one_shuffle(large, plan_of, sample_dir):
     plan = plan_of(sector_pillar_scores(large, sample_dir))
     assert shuffle_keys(plan) == ["sector_name, year_id"]

@@ -1,5 +1,6 @@
 """Streams fed in shuffled batches, across restarts and a crash, must end as one batch would."""
 
+import os
 import random
 from collections.abc import Callable
 from functools import partial
@@ -16,7 +17,7 @@ from tallyhouse.schemas import FACT_KEY, PROFIT_LOSS, RAW_PROFIT_LOSS
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import expected_sql, margins, quotes, sector_report, statements
-from tallyhouse.streaming.feeds import Feed
+from tallyhouse.streaming.feeds import Batch, Feed
 from tallyhouse.streaming.quote_board import quote_board
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import write_files, write_table
@@ -35,7 +36,7 @@ def trial(spark, awkward_dir) -> Warehouse:
 
 @pytest.fixture
 def rough_delivery(awkward_dir, feed, monkeypatch) -> Callable:
-    """Sends a table as three shuffled files. The job dies right after committing the second."""
+    """Sends a table as three shuffled, ever older files. The job dies on committing the second."""
     commit = TableStore.commit
 
     def commit_and_die(*arguments, **options) -> None:
@@ -47,6 +48,7 @@ def rough_delivery(awkward_dir, feed, monkeypatch) -> Callable:
         order = random.Random(3).sample(range(len(rows)), len(rows))
         for part in range(3):
             pq.write_table(rows.take(order[part::3]), f"{feed.path}/{part}.parquet")
+            os.utime(f"{feed.path}/{part}.parquet", (0, 10**9 - part * 10**8))
             if part == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(TableStore, "commit", commit_and_die)
@@ -64,7 +66,7 @@ def test_statements(spark, awkward_dir, trial, feed, rough_delivery):
     shown = fact.select(*FACT_KEY, *RAW_PROFIT_LOSS.stored_amounts, "source_row_no")
     assert_matches_sql(shown, awkward_dir, expected_sql.STREAMED_PROFIT_LOSS)
     assert fact.select("id").distinct().count() == fact.count()
-    assert run().batches == 0
+    assert run() == []
 
 
 def test_statements_may_arrive_as_csv_and_unmapped_ones_are_counted(spark, trial, tmp_path):
@@ -72,8 +74,8 @@ def test_statements_may_arrive_as_csv_and_unmapped_ones_are_counted(spark, trial
     lines = [header, '9,s1,Mar-24,"1,000",,,,,,', "8,S1,Mar 2024,5,,,,,,", "7,X,TTM,,,,,,,"]
     files = {"feed/a.csv": "\n".join(lines)}
     feed = Feed(f"{write_files(tmp_path, files)}/feed", f"{tmp_path}/progress", "csv")
-    tally = statements.run_statement_stream(spark, feed, trial.folder)
-    assert tally == statements.StreamTally(batches=1, rows_changed=1, rows_unmapped=1)
+    batches = statements.run_statement_stream(spark, feed, trial.folder)
+    assert batches == [Batch(rows_changed=1, rows_unmapped=1)]
     (row,) = trial.reopened().table(PROFIT_LOSS).where("source_row_no IS NOT NULL").collect()
     assert (row.revenue, row.eps, row.source_row_no) == (1000, 0, 9)
 
