@@ -1,6 +1,7 @@
 """Keep a folder of tables tidy after many commits."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +20,9 @@ def run_compaction(spark: SparkSession, folder: str, table: str, order_by: Seque
     # The other columns break ties, so that a single period can span many files.
     order = list(dict.fromkeys([*order_by, *rows.columns]))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return store.write(table, ordered).rows_written
+    compacted = replace(store.stage(table, ordered), adopted=store.version(table).adopted)
+    store.commit(compacted)
+    return compacted.rows_written
 
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.functions.cells import or_zero
 from tallyhouse.functions.ratios import derived_figures, stored_interest_coverage
+from tallyhouse.operators.checkpoints import checkpoint, lookup_table
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.merge import upsert, with_new_ids
 from tallyhouse.plans.clean.companies import static_figures
@@ -53,11 +54,20 @@ def stage_fact(
     read: DataFrame,
     on_zero: float | None = None,
 ) -> StagedLoad:
-    """Merge keyed rows into a fact and bring the derived figures of all its rows up to date."""
+    """Merge keyed rows into a fact, rewriting only the files that hold one of their keys.
+
+    A fact that was adopted from elsewhere is rewritten whole once, to add its derived figures.
+    """
     numbered = with_new_ids(incoming, fact.key, "id", warehouse.highest_id("id", [fact]))
+    if warehouse.has(fact.name) and not warehouse.version(fact.name).adopted:
+        numbered = checkpoint(numbered).rows
+        stored, untouched = warehouse.files_holding(fact, lookup_table(numbered.select(*fact.key)))
+    else:
+        stored, untouched = warehouse.table_or_empty(fact), []
     # Joining by period first leaves each file in period order, so reads of one period skip pages.
-    merged = upsert(warehouse.table_or_empty(fact), numbered, ["year_id", "company_id"], update)
-    return stage_merged(warehouse, fact, merged.withColumns(derived_figures(fact, on_zero)), read)
+    merged = upsert(stored, numbered, ["year_id", "company_id"], update)
+    derived = merged.withColumns(derived_figures(fact, on_zero))
+    return stage_merged(warehouse, fact, derived, read, untouched)
 
 
 def load_facts(

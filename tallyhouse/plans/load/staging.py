@@ -1,7 +1,7 @@
 """What all loads share: writing a merged table, accounting for its rows, and committing."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,9 +37,13 @@ class StagedLoad:
 
 
 def stage_merged(
-    warehouse: Warehouse, table: Table, merged: DataFrame, read: DataFrame
+    warehouse: Warehouse,
+    table: Table,
+    merged: DataFrame,
+    read: DataFrame,
+    untouched: Sequence[str] = (),
 ) -> StagedLoad:
-    """Write the result of an upsert and account for all rows that were ``read``.
+    """Write an upsert's result beside any ``untouched`` files, and account for all rows ``read``.
 
     ``merged`` says in ``copies`` how many read rows each delivered key stands for. The figures
     are observed during the write, so they take no further pass over the table.
@@ -54,6 +58,8 @@ def stage_merged(
         warehouse.spark, [lambda: warehouse.stage(table.name, merged, **metrics), read.count]
     )
     loadable, inserted, updated = (version.observed[name] for name in metrics)
+    kept_files = Version(table.name, untouched, table.ddl)
+    rows_untouched = warehouse.read_version(kept_files).count() if untouched else 0
     report = LoadReport(
         table_name=table.name,
         rows_read=rows_read,
@@ -61,9 +67,9 @@ def stage_merged(
         rows_duplicate=loadable - inserted - updated,
         rows_inserted=inserted,
         rows_updated=updated,
-        rows_after=version.rows_written,
+        rows_after=version.rows_written + rows_untouched,
     )
-    return StagedLoad(version, report)
+    return StagedLoad(version.keeping(untouched), report)
 
 
 def commit_loads(warehouse: Warehouse, loads: Iterable[StagedLoad]) -> list[LoadReport]:

@@ -29,6 +29,7 @@ from tallyhouse.schemas import (
     CASH_FLOW,
     PROFIT_LOSS,
     SCORES,
+    UNKNOWN,
     Table,
 )
 
@@ -100,9 +101,10 @@ def _confidence(total: Column, count: Column) -> Column:
     return first_label(zip(reached, CONFIDENCE_LABELS.values(), strict=True), LOW_CONFIDENCE)
 
 
-def _title(company: Column, sector: Column) -> Column:
-    company = F.coalesce(company, F.lit("All Companies"))
-    return F.concat(company, F.lit(" | Sector: "), F.coalesce(sector, F.lit("All Sectors")))
+def _title(company_name: Column, sector_name: Column, sector: Column) -> Column:
+    known_sector = F.coalesce(sector_name, F.when(sector != UNKNOWN, sector), F.lit("All Sectors"))
+    company = F.coalesce(company_name, F.lit("All Companies"))
+    return F.concat(company, F.lit(" | Sector: "), known_sector)
 
 
 def _tooltip(growth: Column, roe: Column, debt_to_equity: Column) -> Column:
@@ -172,7 +174,7 @@ MEASURES: dict[str, Measure] = {
         SCORES, f"IF(min(health_label) = max(health_label), min(health_label), '{UNRATED}')"
     ),
     # Captions
-    "title": Formula([], _title, attributes=["company_name", "sector_name"]),
+    "title": Formula([], _title, attributes=["company_name", *_SECTOR]),
     "colour": Formula(["total_net_profit", "total_revenue"], _colour),
     "tooltip": Formula(["revenue_growth", "roe", "avg_debt_to_equity"], _tooltip),
 }

@@ -37,18 +37,26 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """Where one state of a table lies, and the aggregates observed while it was written."""
+    """Where one state of a table lies, and the aggregates observed while it was written.
+
+    An ``adopted`` table holds rows as another system left them, so it may lack derived columns.
+    """
 
     name: str
     paths: Sequence[str]
     ddl: str | None = None
     file_format: str = "parquet"
     observed: Mapping[str, Any] = field(default_factory=dict)
+    adopted: bool = False
 
     @property
     def rows_written(self) -> int:
         return self.observed["row_count"]
 
+    def keeping(self, earlier_paths: Sequence[str]) -> Self:
+        """This write together with earlier files that stay part of the table."""
+        return replace(self, paths=[*earlier_paths, *self.paths])
+
 
 class TableStore:
     """The tables of a folder as they stood when it was opened, plus this object's own commits.
@@ -88,7 +96,8 @@ class TableStore:
     def version(self, name: str) -> Version:
         if not self.has(name):
             raise FileNotFoundError(f"There is no table {name} in {self.folder}")
-        return self._versions.get(name) or Version(name, [f"{self.folder}/{name}.parquet"])
+        plain = Version(name, [f"{self.folder}/{name}.parquet"], adopted=True)
+        return self._versions.get(name, plain)
 
     def read(self, name: str, ddl: str | None = None) -> DataFrame:
         """A table's current rows, with the given columns or else those it was written with."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.checkpoints import lookup_table
 from tallyhouse.operators.frames import literal_table, union_all
+from tallyhouse.operators.merge import KEPT
 from tallyhouse.schemas import DIM_COMPANY, DIM_YEAR, FACT_KEY, TTM_YEAR, WAREHOUSE_TABLES, Table
 from tallyhouse.sources.files import path_of
 from tallyhouse.sources.store import TableStore, Version
@@ -34,7 +35,11 @@ class Warehouse(TableStore):
 
     def audited(self, table: Table) -> DataFrame:
         """A table with what its latest load did to each row, and from which delivered row."""
-        return self.read(table.name, f"{table.ddl}, load_action string, row_no bigint")
+        rows = self.read(table.name, f"{table.ddl}, load_action string, row_no bigint")
+        latest_write = self.version(table.name).paths[-1].rpartition("/")[2]
+        rewritten = F.col("_metadata.file_path").contains(latest_write)
+        action = F.when(rewritten, F.col("load_action")).otherwise(KEPT)
+        return rows.withColumn("load_action", action)
 
     def companies(self, *columns: str) -> DataFrame:
         return self.table(DIM_COMPANY).select("company_id", *columns)
@@ -76,29 +81,35 @@ class Warehouse(TableStore):
         keys = lookup_table(rows.select(*table.key))
         return self.table_or_empty(table).join(keys, table.key, "left_semi")
 
+    def files_holding(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+        """All rows of the files that hold any of the keys, and the paths of the other files.
+
+        The files are found by one scan of the key columns.
+        """
+        stored = self.table(table)
+        located = stored.select(*table.key, "_metadata.file_path")
+        hits = located.join(keys, table.key, "left_semi").select("file_path").distinct()
+        touched = {path_of(hit.file_path) for hit in hits.collect()}
+        others = sorted(set(map(path_of, stored.inputFiles())) - touched)
+        if not touched:
+            return stored.limit(0), others
+        return self.read_version(Version(table.name, sorted(touched), table.ddl)), others
+
     def stage_append(self, table: Table, rows: DataFrame) -> Version:
         """Stage the table with more rows, writing only those."""
         earlier = self.version(table.name).paths if self.has(table.name) else []
-        added = self.stage(table.name, rows.select(*table.columns))
-        return replace(added, paths=[*earlier, *added.paths])
+        return self.stage(table.name, rows.select(*table.columns)).keeping(earlier)
 
     def stage_patch(self, table: Table, changes: DataFrame) -> Version:
         """Stage the table with whole rows replaced or added, rewriting only the files they touch.
 
-        The files are found by one scan of the key columns. If the table exists, ``changes`` is
-        read twice and should be checkpointed.
+        ``changes`` is read twice and should be checkpointed.
         """
         if not self.has(table.name):
             return self.stage_append(table, changes)
-        stored, keys = self.table(table), lookup_table(changes.select(*table.key))
-        located = stored.select(*table.key, "_metadata.file_path")
-        hits = located.join(keys, table.key, "left_semi").select("file_path").distinct()
-        touched = {path_of(hit.file_path) for hit in hits.collect()}
-        untouched = set(map(path_of, stored.inputFiles())) - touched
-
-        rows = changes.select(*table.columns)
-        if touched:
-            rewritten = self.read_version(Version(table.name, sorted(touched), table.ddl))
-            rows = rows.unionByName(rewritten.join(keys, table.key, "left_anti"))
-        written = self.stage(table.name, rows)
-        return replace(written, paths=[*sorted(untouched), *written.paths])
+        keys = lookup_table(changes.select(*table.key))
+        affected, untouched = self.files_holding(table, keys)
+        unchanged = affected.join(keys, table.key, "left_anti")
+        rows = changes.select(*table.columns).unionByName(unchanged)
+        patched = self.stage(table.name, rows).keeping(untouched)
+        return replace(patched, adopted=self.version(table.name).adopted)

@@ -120,6 +120,24 @@ def test_loading_again_or_after_a_stop_changes_nothing(spark, awkward_dir, trial
     assert stored_rows(stopped) == unbroken
 
 
+def test_later_loads_rewrite_only_the_files_they_change(spark, awkward_dir, trial, tmp_path):
+    def load(night: str, *lines: str) -> tuple[LoadReport, set[str]]:
+        files = {"profitandloss.csv": "\n".join(["company_id,year,sales", *lines])}
+        delivery = write_files(tmp_path / night, files)
+        *_, report = facts.run_fact_load(spark, delivery, trial.folder, PROFIT_LOSS.name)
+        return report, set(trial.reopened().table(PROFIT_LOSS).inputFiles())
+
+    first, history = load("monday", "S1,Mar 2024,1")
+    _, with_new_period = load("tuesday", "S1,Mar 2031,2", "S2,Mar 2031,3")
+    last, after_restating = load("wednesday", "S1,Mar 2031,4")
+    assert history < with_new_period and history == with_new_period & after_restating
+
+    fact = trial.reopened().audited(PROFIT_LOSS)
+    assert last.rows_after == first.rows_after + 2 == fact.select("id").distinct().count()
+    assert fact.where("load_action != 'kept'").select("revenue").collect() == [(4,)]
+    assert fact.count() == last.rows_after
+
+
 def test_unmapped_rows_are_counted_per_table(spark, awkward_dir):
     sql = f"SELECT source_table, count(*) FROM ({expected_sql.MAPPED_KEYS}) WHERE NOT is_mapped"
     expected = dict(sql_result(awkward_dir, f"{sql} GROUP BY 1")[1])

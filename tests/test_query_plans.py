@@ -8,6 +8,7 @@ from tallyhouse.plans.analysis import explore, peers
 from tallyhouse.plans.clean.statements import latest_statements
 from tallyhouse.plans.measures.dashboards import measures_in_context
 from tallyhouse.plans.models.forecasts import company_revenue_forecasts
+from tallyhouse.plans.reports.companies import company_deep_dive
 from tallyhouse.plans.scoring.features import scoring_features
 from tallyhouse.plans.scoring.pillars import sector_pillar_scores
 from tallyhouse.schemas import PROFIT_LOSS, RAW_PROFIT_LOSS
@@ -44,6 +45,12 @@ def test_the_latest_period_is_pushed_into_all_three_fact_scans(large, plan_of, s
     assert all(re.search(r"(EqualTo|In)\(year_id", filters) for filters in scans)
 
 
+def test_one_companys_page_reads_only_its_rows(large, plan_of, awkward_dir):
+    plan = plan_of(company_deep_dive(large, awkward_dir, symbol="S6"))
+    scans = re.findall(r"fact_\w+\.parquet\]\nPushedFilters: (.*)", plan)
+    assert scans and all("EqualTo(company_id,6)" in filters for filters in scans)
+
+
 def test_a_top_list_per_sector_is_cut_before_its_shuffle(large, plan_of, sample_dir):
     assert "row_number(), 10, Partial" in plan_of(peers.sector_leaders(large, sample_dir))
 
