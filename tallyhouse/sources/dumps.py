@@ -5,22 +5,29 @@ a semicolon. Neither a file nor a statement has to fit in one task: lines find t
 through blockwise scans, and a statement with very many lines is taken apart tuple by tuple.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import trimmed
+from tallyhouse.functions.cells import or_zero, trimmed
 from tallyhouse.operators.checkpoints import checkpoint, lookup_table
 from tallyhouse.operators.frames import ordered_list
 from tallyhouse.operators.scans import with_preceding_max, with_preceding_sum
 from tallyhouse.operators.sizing import small_group_rows
 
 STATEMENT = ["file_path", "opened_at"]
+# How deeply a value such as ``f(g(1))`` may nest parentheses.
+DEEPEST_CALL = 16
 
 # Possessive quantifiers keep these patterns linear and off the stack on very long lines.
 _STRING = r"'[^']*+'"
-_CALL = rf"\((?:[^()']++|{_STRING})*+\)"
-_NEXT_TUPLE = rf"\G[^()']*+\(((?:[^()']++|{_STRING}|{_CALL})*+)\)"
-_VALUE_AFTER_COMMA = rf",((?:[^,(']++|{_STRING}|{_CALL})*+)"
+_BALANCED = reduce(
+    lambda inner, _: rf"(?:[^()']++|{_STRING}|\({inner}\))*+", range(DEEPEST_CALL + 1), ""
+)
+_NEXT_TUPLE = rf"\G(?:[^(']++|{_STRING})*+\(({_BALANCED})\)"
+_VALUE_AFTER_COMMA = rf",((?:[^,(']++|{_STRING}|\({_BALANCED}\))*+)"
 _OPENING = r"(?i)^INSERT\s+INTO"
 _TABLE = rf"{_OPENING}\s*+((?:`[^`]*+`\.?)++|[^\s(]++)"
 _HEAD = rf"{_TABLE}\s*+(?:\([^)]*+\)\s*+)?VALUES\b"
@@ -155,21 +162,24 @@ def _pieces(lines: DataFrame) -> DataFrame:
     """
     order = ["line_no", "part_no"]
 
-    def scan(rows: DataFrame, **values: Column) -> DataFrame:
-        return with_preceding_sum(checkpoint(rows).rows, STATEMENT, "block", order, **values)
+    def scanned(scan: Callable[..., DataFrame], rows: DataFrame, **values: Column) -> DataFrame:
+        return scan(checkpoint(rows).rows, STATEMENT, "block", order, **values)
 
     after_each_closing = F.split(F.concat("text", F.lit(" ")), r"(?<=\))")
     parts = lines.select(
         *STATEMENT, "block", "line_no", F.posexplode(after_each_closing).alias("part_no", "text")
     )
 
-    quotes = F.regexp_count("text", F.lit("'"))
-    parts = scan(parts, quotes_before=quotes)
+    parts = scanned(with_preceding_sum, parts, quotes_before=F.regexp_count("text", F.lit("'")))
     reopened = F.expr("""IF(quotes_before % 2 = 1, "'" || text, text)""")
     unquoted = F.regexp_replace(reopened, r"'[^']*+'?", "")
-    closings = F.regexp_count(unquoted, F.lit(r"\)"))
-    deepening = F.regexp_count(unquoted, F.lit(r"\(")) - closings
-    parts = scan(parts, depth_before=deepening)
-    ends_piece = (closings > 0) & (F.col("depth_before") + deepening == 0)
-    parts = scan(parts, piece=ends_piece.cast("int"))
+    openings, closings = (F.regexp_count(unquoted, F.lit(rf"\{bracket}")) for bracket in "()")
+    parts = parts.withColumns({"closings": closings, "deepening": openings - closings})
+
+    parts = scanned(with_preceding_sum, parts, depth_before=F.col("deepening"))
+    depth = F.col("depth_before") + F.col("deepening")
+    # A parenthesis that closes nothing must not lower the depth of all that follows it.
+    parts = scanned(with_preceding_max, parts, strays=F.greatest(-depth, F.lit(0)))
+    ends_piece = (F.col("closings") > 0) & (depth + or_zero("strays") == 0)
+    parts = scanned(with_preceding_sum, parts, piece=ends_piece.cast("int"))
     return parts.groupBy(*STATEMENT, "piece").agg(_concatenated(order))

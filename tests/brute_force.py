@@ -82,19 +82,20 @@ def _tuples(body: str):
     quoted, depth, values = False, 0, [""]
     for character in body:
         quoted ^= character == "'"
-        depth -= character == ")" and not quoted
+        closes = character == ")" and not quoted and depth > 0
+        depth -= closes
         if depth == 1 and character == "," and not quoted:
             values.append("")
         elif depth:
             values[-1] += character
-        elif character == ")":
+        elif closes:
             yield [_value(value.strip(PADDING)) for value in values]
             values = [""]
         depth += character == "(" and not quoted
 
 
 def _value(value: str) -> str | None:
-    if value.startswith("'"):
+    if value.startswith("'") and value.endswith("'"):
         return value[1:-1].replace("''", "'") or None
     return None if value.upper() in ("", "NULL") else value
 

@@ -1,6 +1,7 @@
 """The jobs on landed files, against sequential readers."""
 
 import csv
+import random
 import re
 from decimal import Decimal
 from pathlib import Path
@@ -18,10 +19,35 @@ from tallyhouse.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import amount, fiscal_year, period, symbol, text
 from tests.comparing import assert_same_rows, sql_result
-from tests.tables import AWKWARD_FILES, lines_of, write_files
+from tests.tables import AWKWARD_FILES, lines_of, write_files, write_tables
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def scrambled_dir(tmp_path_factory) -> str:
+    """Made-up dumps broken into lines at random places, and made-up sheets of random cells."""
+    chance = random.Random(5)
+
+    def several(choices: list[str], separator: str, most: int) -> str:
+        return separator.join(chance.choices(choices, k=chance.randint(1, most)))
+
+    def statement() -> str:
+        values = ["1", "NULL", "''", "'a'' b'", "'x ), ( y'", "'( ; )'", "f(g( 1 ), ')')", "' -- '"]
+        tuples = several([f"( {several(values, ' , ', 4)} )" for _ in range(9)], " , ", 6)
+        head = chance.choice(["INSERT_INTO `cashflow` VALUES", "insert_into t ( a , b ) values"])
+        words = f"{head} {tuples} {chance.choice([';', ';', ';', ',', ', ( 1 ;'])}".split(" ")
+        return "".join(word.replace("_", " ") + chance.choice("   \n") for word in words)
+
+    def sheet() -> str:
+        cells = ["", "", "7", "(2)", "Year", "Mar-24", "Sales", "P.A.T.", "Debt", "nan", '"', "Id"]
+        return several([several(cells, ",", 6) for _ in range(9)], "\n", 9)
+
+    files = {f"{n}/dump.sql": "\n".join(statement() for _ in range(40)) for n in range(5)}
+    files |= {f"{n}/profitandloss.sheet.csv": sheet() for n in range(60)}
+    files |= {f"{n}/{name}.csv": sheet() for n in range(30) for name in ["analysis", "prosandcons"]}
+    return write_tables(tmp_path_factory.mktemp("scrambled"), landing_lines=lines_of(files))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "scrambled_dir"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
