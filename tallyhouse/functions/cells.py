@@ -18,8 +18,10 @@ _NUMBER = rf"{_DIGITS}(?:[eE][+-]?[0-9]++)?"
 # The part of a number that decides its value in cents. A zero's exponent would make the cast
 # overflow, and an exponent beyond four digits would stall it.
 _SIGNIFICANT = rf"(?:[0.]++(?![0-9])|{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?)"
-_NUMBER_TO_THE_END = rf"(?:[+-]?{_NUMBER}|\({_NUMBER}\))[{PADDING}]*+\z"
-_AMOUNT = rf"^[{PADDING}]*+(?={_NUMBER_TO_THE_END})([+(-]?{_SIGNIFICANT})"
+_BLANKS = r"[ \t\r\n]*+"
+_AMOUNT = rf"^{_BLANKS}(?=(?:[+-]?{_NUMBER}|\({_NUMBER}\)){_BLANKS}\z)([+(-]?{_SIGNIFICANT})"
+# Most amounts look like this, and can skip the costlier pattern.
+_PLAIN_AMOUNT = r"^-?[0-9]++(?:\.[0-9]++)?\z"
 _GROWTH = r"(?i)(?<![0-9])([0-9]++)\s*years?:\s*(-?[0-9]+\.?[0-9]*)%"
 
 
@@ -54,8 +56,9 @@ def amount(cell: Column | str) -> Column:
 
     Parentheses mean a negative number. Other text and numbers too large for the type give null.
     """
-    number = _captured(F.replace(cell, F.lit(",")), _AMOUNT, 1)
-    return F.replace(number, F.lit("("), F.lit("-")).try_cast(AMOUNT)
+    bare = F.replace(cell, F.lit(","))
+    respelled = F.replace(_captured(bare, _AMOUNT, 1), F.lit("("), F.lit("-"))
+    return F.when(bare.rlike(_PLAIN_AMOUNT), bare).otherwise(respelled).try_cast(AMOUNT)
 
 
 def or_zero(value: Column | str) -> Column:

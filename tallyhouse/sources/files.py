@@ -23,9 +23,7 @@ class SharedPath:
         self._path = self._file_system.makeQualified(unqualified)
 
     def __truediv__(self, name: str) -> Self:
-        child = copy.copy(self)
-        child._path = self._new_path(self._path, name)
-        return child
+        return self._at(self._new_path(self._path, name))
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -41,6 +39,11 @@ class SharedPath:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().toString() for entry in entries)
 
+    def last_match(self, pattern: str) -> Self | None:
+        """The last path in name order that matches a glob below this folder."""
+        matches = self._file_system.globStatus((self / pattern)._path)
+        return self._at(matches[-1].getPath()) if matches else None
+
     def make_temporary_folder(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
@@ -65,3 +68,8 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(str(self))
+
+    def _at(self, hadoop_path) -> Self:
+        other = copy.copy(self)
+        other._path = hadoop_path
+        return other

@@ -7,7 +7,6 @@ Nothing is deleted: earlier versions stay readable for queries that are still ru
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
@@ -18,6 +17,7 @@ from tallyhouse.operators.checkpoints import observe
 from tallyhouse.session import new_scratch_folder
 from tallyhouse.sources.files import SharedPath
 
+COMMITS = "_commits"
 # Doubled quotes, line breaks inside quotes and untouched padding, as spreadsheets write CSV.
 CSV_OPTIONS = {
     "header": True,
@@ -68,12 +68,12 @@ class TableStore:
         self.spark = spark
         self._root = SharedPath(spark, folder)
         self.folder = str(self._root)
-        self._commit_count = self._count_commits()
+        self._commit_number = 0
         self._versions: dict[str, Version] = {}
         self.notes: dict[str, Any] = {}
-        if self._commit_count:
-            state = json.loads(self._commit_file(self._commit_count - 1).read_text())
-            self.notes = state["notes"]
+        if latest := self._root.last_match(f"{COMMITS}/*.json"):
+            state = json.loads(latest.read_text())
+            self._commit_number, self.notes = state["number"], state["notes"]
             for entry in state["tables"]:
                 paths = [p if ":" in p else f"{self.folder}/{p}" for p in entry["paths"]]
                 self._versions[entry["name"]] = Version(**{**entry, "paths": paths})
@@ -133,13 +133,13 @@ class TableStore:
             asdict(replace(v, paths=[path.removeprefix(f"{self.folder}/") for path in v.paths]))
             for v in versions.values()
         ]
-        state = json.dumps({"tables": tables, "notes": all_notes}, indent=1)
+        number = self._commit_number + 1
+        state = json.dumps({"number": number, "tables": tables, "notes": all_notes}, indent=1)
         try:
-            self._commit_file(self._commit_count).create_text(state)
+            (self._root / f"{COMMITS}/{number:012d}.json").create_text(state)
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.folder} changed while this job ran") from error
-        self._commit_count += 1
-        self._versions, self.notes = versions, all_notes
+        self._commit_number, self._versions, self.notes = number, versions, all_notes
 
     def write(
         self, name: str, rows: DataFrame, /, file_format: str = "parquet", **metrics: Column
@@ -148,13 +148,3 @@ class TableStore:
         version = self.stage(name, rows, file_format, **metrics)
         self.commit(version)
         return version
-
-    def _commit_file(self, number: int) -> SharedPath:
-        return self._root / f"_commits/{number:012d}.json"
-
-    def _count_commits(self) -> int:
-        """Commits are numbered from 0 without gaps, so a few probes replace a long listing."""
-        absent = 0
-        while self._commit_file(absent).exists():
-            absent = 2 * absent + 1
-        return bisect_left(range(absent), True, key=lambda n: not self._commit_file(n).exists())

@@ -29,6 +29,8 @@ def test_the_latest_of_many_commits_is_found(spark, tmp_path):
     for number in range(18):
         store.commit(notes={"number": number})
         assert store.reopened().notes == {"number": number}
+    min((tmp_path / "_commits").glob("0*.json")).unlink()
+    assert store.reopened().notes == {"number": 17}
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -112,6 +114,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("named", [{}, {"spark.checkpoint.dir": "hdfs:///scratch"}])
+def test_checkpoints_go_to_the_named_folder_or_locally_to_a_temporary_one(named):
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf=named))
+    assert chosen == [folder]
+    assert folder in named.values() or Path(folder).is_dir()
+
+
 def test_concurrent_steps_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
