@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import shared_folder
 
-BROADCAST_BYTES = 64 << 20
-
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -39,13 +37,3 @@ def checkpoint(rows: DataFrame, /, **metrics: Column) -> Checkpoint:
     saved = watched.checkpoint()
     observed = observation.get
     return Checkpoint(saved, observed.pop("row_count"), observed)
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Checkpoint the smaller side of a join, and broadcast it if it is measured to be small.
-
-    A larger one is joined by shuffle, where adaptive execution splits hot keys.
-    """
-    saved = checkpoint(rows, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    is_small = (saved.observed["size"] or 0) <= BROADCAST_BYTES
-    return F.broadcast(saved.rows) if is_small else saved.rows

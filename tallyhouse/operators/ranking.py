@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.operators.checkpoints import Checkpoint, checkpoint, lookup_table
-from tallyhouse.operators.frames import join_null_safe, named
+from tallyhouse.operators.checkpoints import Checkpoint, checkpoint
+from tallyhouse.operators.frames import named
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.search import with_leading_counts
 from tallyhouse.operators.sizing import rows_per_task
 
@@ -41,8 +42,8 @@ def with_ranks(
     # Rows on a bound are all tied and need no sorting, so they stay spread over their tasks.
     spread = ranged.withColumn("_salt", F.expr("IF(_range % 2 = 1, spark_partition_id(), 0)"))
     local = spread.withColumns(_window_ranks([*group, "_range", "_salt"], order, dense))
-    offsets = lookup_table(_range_offsets(ranged, order, group, dense))
-    return join_null_safe(local, offsets, [*group, "_range"]).selectExpr(
+    offsets = Lookup.of(_range_offsets(ranged, order, group, dense))
+    return offsets.joined_to(local, [*group, "_range"]).selectExpr(
         *rows.columns,
         "_rows_before + rows_before AS rows_before",
         "_rows_before + IF(_range % 2 = 1, _rows, rows_through) AS rows_through",

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import clipped, ratio
-from tallyhouse.operators.checkpoints import checkpoint, lookup_table
+from tallyhouse.operators.checkpoints import checkpoint
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.ranking import top_rows_per_group, with_ranks
 from tallyhouse.plans.analysis.views import latest_profiles
 from tallyhouse.plans.reports.lookup import for_symbol
@@ -52,7 +53,7 @@ def peer_radar(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     def scaled(figure: Column) -> Column:
         return clipped(ratio(figure - low, high - low, on_zero=0.5), 0.0, 1.0)
 
-    return values.rows.join(lookup_table(sectors), PEER_GROUP).select(
+    return Lookup.of(sectors).joined_to(values.rows, PEER_GROUP).select(
         "company_id",
         "metric",
         "sector_name",
@@ -86,7 +87,7 @@ def _compared(profiles: DataFrame) -> DataFrame:
     from_lowest = F.expr("(rows_before + 1 + rows_through) / 2")
     from_highest = F.col("group_rows") + 1 - from_lowest
     position = F.when(F.col("metric").isin(LOWER_IS_BETTER), from_lowest).otherwise(from_highest)
-    return ranked.join(lookup_table(sectors), PEER_GROUP).select(
+    return Lookup.of(sectors).joined_to(ranked, PEER_GROUP).select(
         "company_id",
         "metric",
         "sector_name",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import growth_horizon, growth_rate, symbol, text
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.plans.extract.csv_datasets import DATASETS, read_dataset
 from tallyhouse.schemas import PROS_CONS
 from tallyhouse.session import new_scratch_folder
@@ -48,11 +49,10 @@ def run_remark_split(
         symbol("company_id").alias("symbol"),
         F.expr("stack(2, 'PROS', pros, 'CONS', cons) AS (point_type, cell)"),
     )
-    points = (
-        remarks.withColumn("point", text("cell"))
-        .where("point IS NOT NULL")
-        .join(Warehouse(spark, warehouse_dir).companies("symbol"), "symbol", "left")
-        .select(*ORIGIN, "point_type", "symbol", "company_id", "point")
+    made = remarks.withColumn("point", text("cell")).where("point IS NOT NULL")
+    companies = Lookup.of(Warehouse(spark, warehouse_dir).companies("symbol"))
+    points = companies.joined_to(made, ["symbol"], "left").select(
+        *ORIGIN, "point_type", "symbol", "company_id", "point"
     )
     return TableStore(spark, clean_dir).write(PROS_CONS.name, points, "csv").rows_written
 

@@ -11,7 +11,7 @@ from tallyhouse.operators.sizing import small_group_rows
 from tallyhouse.schemas import SOURCE_TABLES
 from tallyhouse.session import new_scratch_folder, run_together, shuffle_partitions
 from tallyhouse.sources.landing import landing_archive
-from tallyhouse.sources.sheets import Sheets, read_sheets, sheet_kind
+from tallyhouse.sources.sheets import read_sheets, sheet_kind
 from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -41,13 +41,14 @@ def run_workbook_extract(spark: SparkSession, landing_path: str, raw_dir: str) -
     store = TableStore(spark, raw_dir)
     sheets = read_sheets(spark, landing_path)
     rows = sheets.rows().select("file_path", "line_no", "header_line_no", "column_names", "cells")
+    sizes = _report(sheets.layouts.rows, rows)
     counts = {kind: F.count_if(sheet_kind() == kind) for kind in SOURCE_TABLES}
     counts["unusable"] = F.expr("count_if(data_rows = 0)")
     written, report = run_together(
         spark,
         [
             lambda: store.stage(CLEAN_SHEETS, _csv_parts(rows), "text", ["file_path", "part"]),
-            lambda: store.stage(SHEET_REPORT, _report(sheets), "csv", **counts),
+            lambda: store.stage(SHEET_REPORT, sizes, "csv", **counts),
         ],
     )
     store.commit(written, report)
@@ -82,9 +83,9 @@ def _csv_parts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _report(sheets: Sheets) -> DataFrame:
-    sizes = sheets.rows().groupBy("file_path").agg(F.count("*").alias("data_rows"))
-    headers = sheets.layouts.select("file_path", "header_line_no", F.lit(0).alias("data_rows"))
+def _report(layouts: DataFrame, rows: DataFrame) -> DataFrame:
+    sizes = rows.groupBy("file_path").agg(F.count("*").alias("data_rows"))
+    headers = layouts.select("file_path", "header_line_no", F.lit(0).alias("data_rows"))
     return (
         headers.unionByName(sizes, allowMissingColumns=True)
         .groupBy("file_path")

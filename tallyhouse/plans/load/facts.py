@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.functions.cells import or_zero
 from tallyhouse.functions.ratios import derived_figures, stored_interest_coverage
-from tallyhouse.operators.checkpoints import checkpoint, lookup_table
+from tallyhouse.operators.checkpoints import checkpoint
 from tallyhouse.operators.frames import named
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.merge import upsert, with_new_ids
 from tallyhouse.plans.clean.companies import static_figures
 from tallyhouse.plans.clean.statements import latest_statements
@@ -61,7 +62,8 @@ def stage_fact(
     numbered = with_new_ids(incoming, fact.key, "id", warehouse.highest_id("id", [fact]))
     if warehouse.has(fact.name) and not warehouse.version(fact.name).adopted:
         numbered = checkpoint(numbered).rows
-        stored, untouched = warehouse.files_holding(fact, lookup_table(numbered.select(*fact.key)))
+        keys = Lookup.of(numbered.select(*fact.key)).hinted
+        stored, untouched = warehouse.files_holding(fact, keys)
     else:
         stored, untouched = warehouse.table_or_empty(fact), []
     # Joining by period first leaves each file in period order, so reads of one period skip pages.

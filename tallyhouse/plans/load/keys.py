@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import fiscal_year
 from tallyhouse.operators.checkpoints import checkpoint
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.plans.clean.statements import identified
 from tallyhouse.schemas import FACT_KEY, PERIOD_KEY, RAW_STATEMENTS
 from tallyhouse.sources.delivery import Delivery
@@ -28,22 +29,7 @@ def with_keys(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     A period is looked up by fiscal year and name, and failing that by its name alone, which is
     how labels without a year, such as TTM, find their row. Of several, the oldest is taken.
     """
-    periods = warehouse.periods("period_name")
-    by_pair = periods.withColumnRenamed("year_id", "_by_pair")
-    by_name = periods.groupBy("period_name").agg(F.min("year_id").alias("_by_name"))
-    return (
-        rows.join(warehouse.companies("symbol"), "symbol", "left")
-        .join(by_pair, PERIOD_KEY, "left")
-        .join(by_name, "period_name", "left")
-        .selectExpr(
-            *rows.columns,
-            "company_id",
-            "coalesce(_by_pair, _by_name) AS year_id",
-            "CASE WHEN _by_pair IS NOT NULL THEN 'pair' WHEN _by_name IS NOT NULL THEN 'name'"
-            " ELSE 'none' END AS period_match",
-            "company_id IS NOT NULL AND _by_name IS NOT NULL AS is_mapped",
-        )
-    )
+    return _with_year_id(rows.join(warehouse.companies("symbol"), "symbol", "left"), warehouse)
 
 
 def with_exact_keys(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -65,7 +51,10 @@ def run_key_mapping(spark: SparkSession, delivery_dir: str, warehouse_dir: str)
     """
     statements = identified(Delivery(spark, delivery_dir).statements())
     dated = statements.withColumn("fiscal_year", fiscal_year("period_name"))
-    mapped = with_keys(dated, Warehouse(spark, warehouse_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    # Unlike in the loads, re-sent rows are all kept here, so one symbol may hold many of them.
+    companies = Lookup.of(warehouse.companies("symbol"))
+    mapped = _with_year_id(companies.joined_to(dated, ["symbol"], "left"), warehouse)
     unmapped = {
         raw.name: F.count_if((F.col("source_table") == raw.name) & ~F.col("is_mapped"))
         for raw in RAW_STATEMENTS
@@ -80,3 +69,17 @@ def run_key_mapping(spark: SparkSession, delivery_dir: str, warehouse_dir: str)
 def preview_key_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that ``run_key_mapping`` finds for each statement row."""
     return run_key_mapping(spark, data_dir, data_dir).rows
+
+
+def _with_year_id(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    periods = warehouse.periods("period_name")
+    by_pair = periods.withColumnRenamed("year_id", "_by_pair")
+    by_name = periods.groupBy("period_name").agg(F.min("year_id").alias("_by_name"))
+    matched = rows.join(by_pair, PERIOD_KEY, "left").join(by_name, "period_name", "left")
+    return matched.selectExpr(
+        *rows.columns,
+        "coalesce(_by_pair, _by_name) AS year_id",
+        "CASE WHEN _by_pair IS NOT NULL THEN 'pair' WHEN _by_name IS NOT NULL THEN 'name'"
+        " ELSE 'none' END AS period_match",
+        "company_id IS NOT NULL AND _by_name IS NOT NULL AS is_mapped",
+    )

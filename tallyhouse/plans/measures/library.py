@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.display import first_label, fixed_point, percentage
 from tallyhouse.functions.ratios import ratio
-from tallyhouse.operators.checkpoints import checkpoint, lookup_table
-from tallyhouse.operators.frames import join_null_safe
+from tallyhouse.operators.checkpoints import checkpoint
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.ranking import with_ranks
 from tallyhouse.plans.measures.model import (
     COMPANY_ATTRIBUTES,
@@ -77,8 +77,7 @@ def _add_sector_roe(cells: DataFrame, grouping: Sequence[str], name: str) -> Dat
     cells = checkpoint(cells).rows
     sector = [a for a in grouping if a not in (*_WITHIN_SECTOR, "group_name")]
     mean = ratio(F.sum("roe_pct_sum"), F.sum("roe_pct_count")) / 100
-    sectors = lookup_table(cells.groupBy(*sector).agg(mean.alias(name)))
-    return join_null_safe(cells, sectors, sector)
+    return Lookup.of(cells.groupBy(*sector).agg(mean.alias(name))).joined_to(cells, sector)
 
 
 def _add_cap_rank(cells: DataFrame, grouping: Sequence[str], name: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks of a delivery before it is loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from tallyhouse.functions.cells import amount, text
 from tallyhouse.functions.periods import fiscal_year, period_name
 from tallyhouse.operators.checkpoints import checkpoint
 from tallyhouse.operators.frames import literal_table, union_all
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.plans.clean.cells import delivered_cells
 from tallyhouse.plans.clean.companies import company_rows
 from tallyhouse.plans.clean.statements import identified
 from tallyhouse.schemas import RAW_COMPANIES, RAW_TABLES, TTM
+from tallyhouse.session import run_together
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -64,18 +68,19 @@ def constraint_violations(
     """
     rows = checkpoint(_keyed_rows(Delivery(spark, delivery_dir))).rows
     key = ["source_table", "symbol", "period_name"]
-    repeated_keys = rows.groupBy(*key).count().where("count > 1")
+    repeated_keys = rows.groupBy(*key).count().where("count > 1").dropna()
 
     is_company = F.col("source_table") == RAW_COMPANIES.name
     stored = Warehouse(spark, warehouse_dir or delivery_dir).companies("symbol").select("symbol")
-    known = stored.unionByName(rows.where(is_company).select("symbol")).distinct()
+    symbols = stored.unionByName(rows.where(is_company).select("symbol")).distinct()
+    repeated, known = run_together(spark, [partial(Lookup.of, t) for t in (repeated_keys, symbols)])
     references = rows.where(~is_company).where("symbol IS NOT NULL")
 
     offenders = {
         "required": rows.where("incomplete"),
         "length": rows.where("overlong"),
-        "unique": rows.join(repeated_keys, key, "left_semi"),
-        "reference": references.join(known, "symbol", "left_anti"),
+        "unique": repeated.joined_to(rows, key, "left_semi"),
+        "reference": known.joined_to(references, ["symbol"], "left_anti"),
     }
     return union_all(
         found.select("source_table", "row_no", F.lit(rule).alias("rule_name"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import or_zero
 from tallyhouse.functions.ratios import debt_to_equity
-from tallyhouse.operators.checkpoints import lookup_table
-from tallyhouse.operators.frames import join_null_safe, ordered_list
+from tallyhouse.operators.frames import ordered_list
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.merge import last_per_key
 from tallyhouse.operators.ranking import top_rows_per_group
 from tallyhouse.plans.reports.lookup import for_symbol
@@ -101,7 +101,7 @@ def _with_peers(warehouse: Warehouse, peer_count: int) -> DataFrame:
     firsts = top_rows_per_group(companies, ["sector_name"], ["symbol"], peer_count + 1)
     sectors = firsts.groupBy("sector_name").agg(ordered_list("symbol").alias("peers"))
     others = F.slice(F.array_remove("peers", F.col("symbol")), 1, peer_count)
-    joined = join_null_safe(companies, lookup_table(sectors), ["sector_name"])
+    joined = Lookup.of(sectors).joined_to(companies, ["sector_name"])
     return joined.withColumn("peers", others)
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import or_zero, trimmed
-from tallyhouse.operators.checkpoints import checkpoint, lookup_table
+from tallyhouse.operators.checkpoints import checkpoint
 from tallyhouse.operators.frames import ordered_list
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.scans import with_preceding_max, with_preceding_sum
 from tallyhouse.operators.sizing import small_group_rows
 
@@ -48,8 +49,8 @@ def insert_tuples(lines: DataFrame) -> DataFrame:
         tuples = _tuples_of_short_statements(assigned.rows)
     else:
         far_lines = assigned.rows.where(reach >= block_lines)
-        long = lookup_table(far_lines.groupBy(*STATEMENT).agg(F.max("closes").alias("finished")))
-        marked = assigned.rows.join(long, STATEMENT, "left")
+        long = Lookup.of(far_lines.groupBy(*STATEMENT).agg(F.max("closes").alias("finished")))
+        marked = long.joined_to(assigned.rows, STATEMENT, "left")
         tuples = _tuples_of_short_statements(marked.where("finished IS NULL")).unionByName(
             _tuples_of_long_statements(marked.where("finished"))
         )
@@ -140,10 +141,10 @@ def _tuples_of_short_statements(lines: DataFrame) -> DataFrame:
 def _tuples_of_long_statements(lines: DataFrame) -> DataFrame:
     """The first two pieces hold the head and any column list; each later piece is one tuple."""
     pieces = checkpoint(_pieces(lines)).rows
-    starts = _parsed(pieces.where("piece < 2").groupBy(*STATEMENT).agg(_concatenated(["piece"])))
-    starts = lookup_table(starts.where("size(tuples) > 0"))
-    later = pieces.where("piece >= 2").join(starts, STATEMENT)
-    return _exploded(starts).unionByName(
+    heads = _parsed(pieces.where("piece < 2").groupBy(*STATEMENT).agg(_concatenated(["piece"])))
+    starts = Lookup.of(heads.where("size(tuples) > 0"))
+    later = starts.joined_to(pieces.where("piece >= 2"), STATEMENT)
+    return _exploded(starts.rows).unionByName(
         later.select(
             *STATEMENT,
             "head",

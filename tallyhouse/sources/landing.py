@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.checkpoints import checkpoint, lookup_table
+from tallyhouse.operators.checkpoints import checkpoint
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.sources.files import SharedPath
 
 LINES_DDL = "file_path string, line_no bigint, line_text string"
@@ -41,7 +42,7 @@ def landing_archive(data_dir: str) -> str:
 def with_header_flag(lines: DataFrame) -> DataFrame:
     """Add ``is_header``, true on the first line of each file."""
     first_lines = lines.groupBy("file_path").agg(F.min("line_no").alias("_first_line"))
-    joined = lines.join(lookup_table(first_lines), "file_path")
+    joined = Lookup.of(first_lines).joined_to(lines, ["file_path"])
     return joined.withColumn("is_header", F.expr("line_no = _first_line")).drop("_first_line")
 
 
@@ -67,6 +68,6 @@ def _read_text_files(
     )
     last_line_no = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split"))
     shifts = splits.withColumn("shift", last_line_no - F.col("last_place"))
-    return lines.join(lookup_table(shifts), ["file_path", "split"]).selectExpr(
+    return lines.join(Lookup.of(shifts).hinted, ["file_path", "split"]).selectExpr(
         "file_path", "place + shift AS line_no", "line_text"
     )

@@ -8,8 +8,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.checkpoints import lookup_table
 from tallyhouse.operators.frames import literal_table, union_all
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.merge import KEPT
 from tallyhouse.schemas import DIM_COMPANY, DIM_YEAR, FACT_KEY, TTM_YEAR, WAREHOUSE_TABLES, Table
 from tallyhouse.sources.files import path_of
@@ -78,7 +78,7 @@ class Warehouse(TableStore):
 
         For a small batch this is a plain scan, where an outer join would shuffle the whole table.
         """
-        keys = lookup_table(rows.select(*table.key))
+        keys = Lookup.of(rows.select(*table.key)).hinted
         return self.table_or_empty(table).join(keys, table.key, "left_semi")
 
     def files_holding(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -107,7 +107,7 @@ class Warehouse(TableStore):
         """
         if not self.has(table.name):
             return self.stage_append(table, changes)
-        keys = lookup_table(changes.select(*table.key))
+        keys = Lookup.of(changes.select(*table.key)).hinted
         affected, untouched = self.files_holding(table, keys)
         unchanged = affected.join(keys, table.key, "left_anti")
         rows = changes.select(*table.columns).unionByName(unchanged)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import or_zero
 from tallyhouse.functions.ratios import margin_pct, ratio
-from tallyhouse.operators.checkpoints import lookup_table
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.schemas import AMOUNT_SUM, DIM_COMPANY, PROFIT_LOSS, RAW_PROFIT_LOSS, Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Version
@@ -94,7 +94,7 @@ def _differences(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """What a batch adds to the totals. A company counts when its first row arrives."""
     in_and_out = "stack(2, 1, revenue, net_profit, -1, replaces.revenue, replaces.net_profit)"
     signed = changes.selectExpr("company_id", f"{in_and_out} AS (sign, revenue, net_profit)")
-    arriving = lookup_table(changes.select("company_id"))
+    arriving = Lookup.of(changes.select("company_id").distinct()).hinted
     stored = warehouse.table(PROFIT_LOSS).select("company_id")
     known = stored.join(arriving, "company_id", "left_semi").distinct()
     return (

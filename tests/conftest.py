@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators import lookups
 from tallyhouse.operators.sizing import SMALL_GROUP_SETTING
 from tallyhouse.session import build_session
 from tests.tables import awkward_tables, write_tables
@@ -34,8 +35,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tiny_tasks(spark):
-    """Make a handful of rows too many for one task, so that the paths for hot groups run."""
+def tiny_tasks(spark, monkeypatch):
+    """Make a handful of rows too many for a task or a broadcast, as on very large tables."""
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     spark.conf.set(SMALL_GROUP_SETTING, "3")
     yield
     spark.conf.unset(SMALL_GROUP_SETTING)

@@ -7,15 +7,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import checkpoints
-from tallyhouse.operators.checkpoints import checkpoint, lookup_table
-from tallyhouse.operators.frames import literal_table
+from tallyhouse.operators import lookups
+from tallyhouse.operators.checkpoints import checkpoint
+from tallyhouse.operators.frames import join_null_safe, literal_table
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.merge import first_per_key, last_per_key, upsert, with_new_ids
 from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.rank_shares import estimated_rank_shares, rank_shares
 from tallyhouse.operators.ranking import with_positions, with_ranks
 from tallyhouse.operators.scans import with_preceding_max, with_preceding_sum
 from tallyhouse.operators.search import with_leading_counts
+from tallyhouse.operators.sizing import SMALL_GROUP_SETTING
 from tests.comparing import assert_same_rows
 
 
@@ -25,6 +27,20 @@ def either_path(request):
         request.getfixturevalue("tiny_tasks")
 
 
+@pytest.fixture
+def half_zeros(spark):
+    """60,000 values of which every other is 0, in a session that does not merge small tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set(SMALL_GROUP_SETTING, 3)
+    return session.range(60_000, numPartitions=32).selectExpr("IF(id % 2 = 0, 0, id) AS x")
+
+
+def largest_task(rows, computed: str) -> int:
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count(computed), F.sum(computed))
+    return max(size for _, size, _ in per_task.collect())
+
+
 def skewed_rows(count: int) -> list[tuple]:
     chance = random.Random(count)
 
@@ -60,14 +76,8 @@ def test_ranks_count_earlier_and_tied_rows(spark, either_path):
         assert row.group_rows == len(peers)
 
 
-def test_neither_a_hot_group_nor_a_hot_value_lands_in_one_task(spark, tiny_tasks):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    session.conf.set("spark.tallyhouse.smallGroupRows", 3)
-    rows = session.range(60_000, numPartitions=32).selectExpr("IF(id % 2 = 0, 0, id) AS x")
-    ranked = with_ranks(checkpoint(rows), ["x"])
-    per_task = ranked.groupBy(F.spark_partition_id()).agg(F.count("rows_through")).collect()
-    assert max(size for _, size in per_task) < 20_000
+def test_neither_a_hot_group_nor_a_hot_value_lands_in_one_task(half_zeros):
+    assert largest_task(with_ranks(checkpoint(half_zeros), ["x"]), "rows_through") < 20_000
 
 
 def test_positions_follow_code_point_order_with_nulls_first(spark, either_path):
@@ -149,8 +159,20 @@ def test_an_upsert_changes_only_the_listed_columns(spark, update, matched):
     }
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(10**6, True), (10, False)])
-def test_a_lookup_table_is_broadcast_only_if_small(spark, monkeypatch, capsys, limit, broadcast):
-    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", limit)
-    lookup_table(spark.range(100)).explain(extended=True)
-    assert ("broadcast" in capsys.readouterr().out) == broadcast
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("limit", "is_small"), [(10**6, True), (10, False)])
+def test_a_lookup_joins_alike_when_broadcast_and_when_salted(
+    spark, monkeypatch, tiny_tasks, limit, is_small, how
+):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", limit)
+    teams = literal_table(spark, [("hot", 1), (None, 2), ("a", 3), ("z", 4)], "team string, n int")
+    rows, lookup = skewed_frame(spark, 600), Lookup.of(teams)
+    assert lookup.is_small == is_small
+    expected = join_null_safe(rows, teams, ["team"], how).collect()
+    assert_same_rows(lookup.joined_to(rows, ["team"], how).collect(), expected)
+
+
+def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(half_zeros, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    lookup = Lookup.of(half_zeros.distinct().withColumn("twice", F.col("x") * 2))
+    assert largest_task(lookup.joined_to(half_zeros, ["x"]), "twice") < 20_000
