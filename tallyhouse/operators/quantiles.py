@@ -105,8 +105,9 @@ class Distribution:
                 interval.picked(places) if interval.size <= sortable else interval.pivots(places)
                 for interval, places in searches.items()
             ]
+            inside = self.rows.where(F.coalesce(*(i.values() for i in searches)).isNotNull())
             pivots = {}
-            for interval, values in zip(searches, self.rows.agg(*probes).first(), strict=True):
+            for interval, values in zip(searches, inside.agg(*probes).first(), strict=True):
                 if interval.size <= sortable:
                     keys = [(interval.column, position) for position in searches[interval]]
                     found.update(zip(keys, values, strict=True))

@@ -94,6 +94,11 @@ def test_rank_shares_equal_those_of_pandas(spark, either_path):
     assert_same_rows(shares.collect(), expected.itertuples())
 
 
+def test_kept_columns_stay_with_their_rows_and_may_be_null(spark, either_path):
+    shares = rank_shares(checkpoint(skewed_frame(spark, 600)), ["team"], ["x"], ["id"], ["team"])
+    assert dict(shares.drop("x_share").collect()) == {n: team for n, team, *_ in skewed_rows(600)}
+
+
 @pytest.mark.parametrize("count", [40, 600, 60_000])
 def test_estimated_shares_are_close_and_keep_the_order(spark, count):
     arguments = checkpoint(skewed_frame(spark, count)), ["team"], ["x", "y"], ["id", "team", "x"]
