@@ -4,13 +4,14 @@ from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import or_zero
 from tallyhouse.functions.ratios import derived_figures, stored_interest_coverage
 from tallyhouse.operators.checkpoints import checkpoint
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import named, union_all
 from tallyhouse.operators.lookups import Lookup
-from tallyhouse.operators.merge import upsert, with_new_ids
+from tallyhouse.operators.merge import KEPT, upsert, with_new_ids
 from tallyhouse.plans.clean.companies import static_figures
 from tallyhouse.plans.clean.statements import latest_statements
 from tallyhouse.plans.load.dimensions import load_dimensions
@@ -60,14 +61,18 @@ def stage_fact(
     A fact that was adopted from elsewhere is rewritten whole once, to add its derived figures.
     """
     numbered = with_new_ids(incoming, fact.key, "id", warehouse.highest_id("id", [fact]))
+    stored, bystanders, untouched = warehouse.table_or_empty(fact), [], []
     if warehouse.has(fact.name) and not warehouse.version(fact.name).adopted:
         numbered = checkpoint(numbered).rows
-        keys = Lookup.of(numbered.select(*fact.key)).hinted
-        stored, untouched = warehouse.files_holding(fact, keys)
-    else:
-        stored, untouched = warehouse.table_or_empty(fact), []
+        keys = Lookup.of(numbered.select(*fact.key))
+        stored, untouched = warehouse.files_holding(fact, keys.hinted)
+        if keys.is_small:
+            # Rows that merely share a file with a delivered key are copied without a shuffle.
+            others = stored.join(keys.hinted, fact.key, "left_anti")
+            bystanders = [others.withColumn("load_action", F.lit(KEPT))]
+            stored = stored.join(keys.hinted, fact.key, "left_semi")
     # Joining by period first leaves each file in period order, so reads of one period skip pages.
-    merged = upsert(stored, numbered, ["year_id", "company_id"], update)
+    merged = union_all([upsert(stored, numbered, ["year_id", "company_id"], update), *bystanders])
     derived = merged.withColumns(derived_figures(fact, on_zero))
     return stage_merged(warehouse, fact, derived, read, untouched)
 

@@ -34,9 +34,15 @@ def label_dimension(warehouse: Warehouse) -> DataFrame:
     return stored.unionByName(absent.withColumn("health_id", F.col("health_id") + above))
 
 
+def with_labels(rows: DataFrame, warehouse: Warehouse, on: str) -> DataFrame:
+    """Add ``health_id`` to rows that have ``health_label``, or the other way round."""
+    labels = label_dimension(warehouse)
+    return rows.join(F.broadcast(labels) if warehouse.is_small(DIM_HEALTH_LABEL) else labels, on)
+
+
 def stored_scores(warehouse: Warehouse) -> DataFrame:
     """The score table with each row's ``health_label``; empty before the first scoring run."""
-    return warehouse.table_or_empty(SCORES).join(label_dimension(warehouse), "health_id")
+    return with_labels(warehouse.table_or_empty(SCORES), warehouse, "health_id")
 
 
 def stage_scores(
@@ -50,8 +56,7 @@ def stage_scores(
     run_time = run_time or datetime.now(UTC)
     if run_time.tzinfo:
         run_time = run_time.astimezone(UTC).replace(tzinfo=None)
-    labels = label_dimension(warehouse)
-    incoming = scores.join(labels, "health_label").select(
+    incoming = with_labels(scores, warehouse, "health_label").select(
         *FACT_KEY,
         "health_id",
         F.col("probability_score").cast(PROBABILITY),
@@ -63,7 +68,7 @@ def stage_scores(
     return run_together(
         warehouse.spark,
         [
-            lambda: warehouse.stage(DIM_HEALTH_LABEL.name, labels),
+            lambda: warehouse.stage(DIM_HEALTH_LABEL.name, label_dimension(warehouse)),
             lambda: warehouse.stage(SCORES.name, merged, inserted=inserted),
         ],
     )

@@ -34,6 +34,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The paths directly below a folder; none if it does not exist."""
         entries = self._file_system.listStatus(self._path) if self.exists() else []

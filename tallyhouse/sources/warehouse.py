@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +11,16 @@ from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.merge import KEPT
 from tallyhouse.schemas import DIM_COMPANY, DIM_YEAR, FACT_KEY, TTM_YEAR, WAREHOUSE_TABLES, Table
-from tallyhouse.sources.files import path_of
+from tallyhouse.sources.files import SharedPath, path_of
 from tallyhouse.sources.store import TableStore, Version
 
+SMALL_DIMENSION_BYTES = 2 << 20
+
 
 class Warehouse(TableStore):
     """Typed access to the dimensions and facts of a warehouse folder.
 
-    No join here is forced to broadcast. Companies grow with the data, so Spark decides from the
-    tables' actual sizes.
+    Companies grow with the data, so Spark decides from their actual size how to join them.
     """
 
     def table(self, table: Table) -> DataFrame:
@@ -41,6 +41,14 @@ class Warehouse(TableStore):
         action = F.when(rewritten, F.col("load_action")).otherwise(KEPT)
         return rows.withColumn("load_action", action)
 
+    def is_small(self, dimension: Table) -> bool:
+        """Whether a dimension's files are small enough to broadcast it in any session.
+
+        A few periods or labels hold nearly all fact rows, so a shuffle by them would be skewed.
+        """
+        paths = self.version(dimension.name).paths if self.has(dimension.name) else []
+        return sum(SharedPath(self.spark, path).size() for path in paths) <= SMALL_DIMENSION_BYTES
+
     def companies(self, *columns: str) -> DataFrame:
         return self.table(DIM_COMPANY).select("company_id", *columns)
 
@@ -48,16 +56,27 @@ class Warehouse(TableStore):
         return self.companies("sector_name", *columns).where("sector_name IS NOT NULL")
 
     def periods(self, *columns: str) -> DataFrame:
-        return self.table(DIM_YEAR).select("year_id", "fiscal_year", *columns)
+        periods = self.table(DIM_YEAR).select("year_id", "fiscal_year", *columns)
+        return F.broadcast(periods) if self.is_small(DIM_YEAR) else periods
 
     def dated_periods(self, *columns: str) -> DataFrame:
         """The periods of real fiscal years, that is, without trailing twelve months."""
         return self.periods(*columns).where(F.col("fiscal_year") != TTM_YEAR)
 
     def facts(self, columns: Mapping[Table, Sequence[str]]) -> DataFrame:
-        """The given columns for each company and period that is in all the given facts."""
-        parts = (self.table(fact).select(*FACT_KEY, *names) for fact, names in columns.items())
-        return reduce(lambda left, right: left.join(right, FACT_KEY), parts)
+        """The given columns for each company and period that is in all the given facts.
+
+        A join would partition the rows by company and period. Stacked, they are shuffled by
+        company alone, which also serves the join with the companies and any company's history.
+        """
+        stacked = union_all(
+            self.table(fact).selectExpr(*FACT_KEY, f"{1 << place} AS _fact", *names)
+            for place, (fact, names) in enumerate(columns.items())
+        )
+        figures = (F.expr(f"max({name}) AS {name}") for names in columns.values() for name in names)
+        complete = F.expr(f"bit_count(bit_or(_fact)) = {len(columns)} AS _complete")
+        aligned = stacked.repartition("company_id").groupBy(*FACT_KEY).agg(complete, *figures)
+        return aligned.where("_complete").drop("_complete")
 
     def highest_id(self, column: str, tables: Iterable[Table] = WAREHOUSE_TABLES) -> Column:
         """A subquery for the greatest value of an id column in any of the tables, at least 0."""

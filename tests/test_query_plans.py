@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.plans.analysis import explore, peers
 from tallyhouse.plans.clean.statements import latest_statements
 from tallyhouse.plans.measures.dashboards import measures_in_context
-from tallyhouse.plans.models.forecasts import company_revenue_forecasts
+from tallyhouse.plans.models.forecasts import company_revenue_forecasts, market_trend
 from tallyhouse.plans.reports.companies import company_deep_dive
 from tallyhouse.plans.scoring.features import scoring_features
 from tallyhouse.plans.scoring.pillars import sector_pillar_scores
@@ -65,6 +65,18 @@ def test_company_histories_reuse_the_shuffle_of_the_company_join(large, plan_of,
         assert shuffle_keys(plan_of(report(large, sample_dir))).count("company_id") == 2
 
 
+def test_the_four_facts_are_shuffled_only_once(large, plan_of, sample_dir):
+    assert shuffle_keys(plan_of(scoring_features(large, sample_dir))) == ["company_id"] * 2
+
+
+def test_periods_are_broadcast_only_while_their_files_are_small(
+    large, plan_of, sample_dir, monkeypatch
+):
+    assert "year_id" not in shuffle_keys(plan_of(market_trend(large, sample_dir)))
+    monkeypatch.setattr("tallyhouse.sources.warehouse.SMALL_DIMENSION_BYTES", 100)
+    assert "Broadcast" not in plan_of(market_trend(large, sample_dir))
+
+
 def test_a_small_batch_finds_its_stored_rows_without_a_shuffle(large, plan_of, sample_dir):
     batch = large.range(3).selectExpr("id AS company_id", "id AS year_id")
     assert shuffle_keys(plan_of(Warehouse(large, sample_dir).matching(PROFIT_LOSS, batch))) == []
