@@ -1,7 +1,7 @@
 """Evaluate measures in a context.
 
-Only the facts that the measures use are read. They are stacked rather than joined, so each
-measure sees all rows of its own fact, and one aggregation computes all of them.
+Only the facts that the measures use are read. Each is aggregated on its own, so a measure sees all
+rows of its fact whatever the others hold, and the facts meet only as finished cells.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -68,29 +68,33 @@ def _aggregated(
     grouping: Sequence[str],
     late: Mapping[str, Sequence],
 ) -> DataFrame:
-    facts = dict.fromkeys(aggregate.fact for aggregate in aggregates.values())
     latest = {a.latest: a.fact for a in aggregates.values() if a.latest}
     attributes = {*grouping, *context.filters, *latest}
     early = {name: values for name, values in context.filters.items() if name not in late}
-    rows = _filtered(_fact_rows(warehouse, facts, attributes, context.all_periods), early)
 
-    for column, fact in latest.items():
-        own_rows = _fact_rows(warehouse, [fact], attributes, context.all_periods)
-        greatest = _filtered(own_rows, context.filters).agg(F.max(column)).scalar()
-        rows = rows.withColumn(f"latest_{column}", greatest)
-    return rows.groupBy(*grouping).agg(*(F.expr(f"{a.sql} AS {n}") for n, a in aggregates.items()))
+    def cells_of(fact: Table) -> DataFrame:
+        all_rows = _fact_rows(warehouse, fact, attributes, context.all_periods)
+        greatest = {
+            f"latest_{column}": _filtered(all_rows, context.filters).agg(F.max(column)).scalar()
+            for column in latest
+            if latest[column] is fact
+        }
+        own = (F.expr(f"{a.sql} AS {name}") for name, a in aggregates.items() if a.fact is fact)
+        return _filtered(all_rows, early).withColumns(greatest).groupBy(*grouping).agg(*own)
+
+    facts = dict.fromkeys(aggregate.fact for aggregate in aggregates.values())
+    cells = union_all(map(cells_of, facts))
+    if len(facts) == 1:
+        return cells
+    return cells.groupBy(*grouping).agg(*(F.expr(f"max({name}) AS {name}") for name in aggregates))
 
 
 def _fact_rows(
-    warehouse: Warehouse, facts: Iterable[Table], attributes: Collection[str], all_periods: bool
+    warehouse: Warehouse, fact: Table, attributes: Collection[str], all_periods: bool
 ) -> DataFrame:
-    """The facts' rows, one under the other, with at least the given attributes."""
-    rows = union_all(
-        stored_scores(warehouse)
-        if fact is SCORES
-        else warehouse.table(fact).withColumns(derived_figures(fact))
-        for fact in facts
-    )
+    """A fact's rows with at least the given attributes."""
+    stored = stored_scores(warehouse) if fact is SCORES else warehouse.table(fact)
+    rows = stored.withColumns(derived_figures(fact))
     if not all_periods:
         rows = rows.join(warehouse.dated_periods("period_name"), "year_id")
     elif any(name in attributes for name in PERIOD_ATTRIBUTES):

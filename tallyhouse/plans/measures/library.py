@@ -169,9 +169,10 @@ MEASURES: dict[str, Measure] = {
     "latest_score_count": Aggregate(SCORES, f"count({_LATEST_SCORE})", "prediction_date"),
     "latest_score": Formula(["latest_score_sum", "latest_score_count"], ratio),
     "confidence_label": Formula(["latest_score_sum", "latest_score_count"], _confidence),
-    "health_status": Aggregate(
-        SCORES, f"IF(min(health_label) = max(health_label), min(health_label), '{UNRATED}')"
+    "only_label": Aggregate(
+        SCORES, "IF(min(health_label) = max(health_label), min(health_label), NULL)"
     ),
+    "health_status": Formula(["only_label"], lambda label: F.coalesce(label, F.lit(UNRATED))),
     # Captions
     "title": Formula([], _title, attributes=["company_name", *_SECTOR]),
     "colour": Formula(["total_net_profit", "total_revenue"], _colour),

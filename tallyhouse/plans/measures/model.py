@@ -44,7 +44,7 @@ class Context:
 
 @dataclass(frozen=True)
 class Aggregate:
-    """A SQL aggregate over the rows of one fact.
+    """A SQL aggregate over the rows of one fact. It is blank in a cell without such rows.
 
     With ``latest``, the SQL may use ``latest_<column>``: that column's greatest value among all
     the fact's rows within the filters.
