@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.store import CSV_OPTIONS
 
@@ -21,13 +22,15 @@ class Feed:
     """Files that keep arriving under a folder or glob, and where a job notes those it has taken.
 
     Each job that follows a feed needs its own ``progress_dir`` on shared storage. A run takes all
-    files that have arrived, in batches of ``files_per_batch``, and then stops.
+    files that have arrived, in batches of ``files_per_batch``, and then stops. With
+    ``poll_seconds`` it instead looks for new files at that interval until it is stopped.
     """
 
     path: str
     progress_dir: str
     file_format: str = "parquet"
     files_per_batch: int = 1000
+    poll_seconds: int | None = None
 
     def stream(self, spark: SparkSession, ddl: str) -> DataFrame:
         # By default Spark silently passes over a late file that is a week older than the newest.
@@ -40,14 +43,19 @@ class Feed:
         """Hand over each new batch. After a stop a batch may come again, which must do no harm."""
         reports = []
         writer = rows.writeStream.foreachBatch(lambda batch, _: reports.append(on_batch(batch)))
-        query = writer.trigger(availableNow=True).start(checkpointLocation=self.progress_dir)
-        query.awaitTermination()
+        self._follow(writer)
         return reports
 
     def append(self, rows: DataFrame, table_path: str) -> None:
         """Append each new batch to a Parquet table exactly once, through Spark's file sink."""
-        writer = rows.writeStream.trigger(availableNow=True)
-        writer.start(table_path, "parquet", checkpointLocation=self.progress_dir).awaitTermination()
+        self._follow(rows.writeStream.format("parquet").option("path", table_path))
+
+    def _follow(self, writer: DataStreamWriter) -> None:
+        if self.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        writer.start(checkpointLocation=self.progress_dir).awaitTermination()
 
 
 def replay(data_dir: str, table_name: str, scratch_dir: str) -> Feed:

@@ -2,7 +2,11 @@
 
 import os
 import random
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -102,6 +106,30 @@ def test_latest_quotes_and_their_board(spark, awkward_dir, feed, rough_delivery,
     assert_matches_sql(board, awkward_dir, expected_sql.QUOTE_BOARD)
 
 
+def test_a_polled_feed_is_followed_until_it_is_stopped(spark, feed, tmp_path):
+    def shown_prices() -> list:
+        latest = Warehouse(spark, tmp_path).table_or_empty(quotes.LATEST_QUOTES)
+        return [row.price for row in latest.collect()]
+
+    session, polled = spark.newSession(), replace(feed, poll_seconds=1)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(quotes.run_latest_quote_stream, session, polled, tmp_path)
+        try:
+            for price in (1, 2):
+                quote = {"symbol": "A", "quoted_at": datetime(2025, 6, 3), "price": price}
+                write_table(tmp_path / "draft", "quotes", [{"quote_id": price, **quote}])
+                (tmp_path / "draft").rename(f"{feed.path}/{price}.parquet")
+                deadline = time.monotonic() + 120
+                while shown_prices() != [price]:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result() == [Batch(1), Batch(1)]
+
+
 def test_quote_snapshots_in_a_zone_that_skips_their_hour(
     spark, awkward_dir, feed, rough_delivery, tmp_path
 ):
