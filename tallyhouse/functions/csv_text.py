@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
 _QUOTED_CELL = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
+_UNCLOSED = rf'^(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 def _unquoted(cell: Column) -> Column:
@@ -34,3 +35,8 @@ def split_csv(line: Column | str) -> Column:
 def join_csv(cells: Column | str) -> Column:
     """One line holding the cells, quoted where needed. A null cell is left empty."""
     return F.array_join(F.transform(cells, _quoted), ",", null_replacement="")
+
+
+def ends_inside_cell(line: Column, starts_inside: bool = False) -> Column:
+    """Whether a quoted cell is still open at the line's end, and so goes on in the next line."""
+    return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_UNCLOSED)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import join_csv, split_csv
-from tallyhouse.schemas import SOURCE_TABLES
+from tallyhouse.schemas import RAW_COMPANIES, SOURCE_TABLES, RawTable
 from tallyhouse.session import new_scratch_folder
 from tallyhouse.sources.dumps import insert_tuples
 from tallyhouse.sources.landing import landing_archive, read_named_files
@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 DUMP_NAME = "dump.sql"
 # Holds one folder of CSV lines per source table: file_path, line_no, tuple_no, then the cells.
 DUMP_TABLES = "dump_tables"
+TUPLE_ORDER = ["file_path", "line_no", "tuple_no"]
 
 
 class EmptyDumpError(ValueError):
@@ -80,6 +81,19 @@ def read_dump_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def dumped_rows(tuples: DataFrame, raw: RawTable) -> DataFrame:
+    """A raw table's tuples with their origin, named cells and whether their width ``fits``.
+
+    A dumped statement starts with the source system's own id, which is left out.
+    """
+    skipped = 0 if raw is RAW_COMPANIES else 1
+    return tuples.where(F.col("table_name") == raw.file_stem).selectExpr(
+        *TUPLE_ORDER,
+        f"size(cells) = {skipped + len(raw.cells)} AS fits",
+        *(f"get(cells, {place}) AS {name}" for place, name in enumerate(raw.cells, skipped)),
+    )
+
+
 def preview_dump_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tuple that ``run_dump_extract`` writes, with empty cells as nulls."""
     raw_dir = new_scratch_folder(spark)

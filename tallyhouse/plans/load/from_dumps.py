@@ -13,7 +13,12 @@ from tallyhouse.functions.periods import fiscal_year
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.merge import last_per_key
 from tallyhouse.plans.clean.statements import identified, typed_amounts
-from tallyhouse.plans.extract.dump_tables import read_dump_tables, run_dump_extract
+from tallyhouse.plans.extract.dump_tables import (
+    TUPLE_ORDER,
+    dumped_rows,
+    read_dump_tables,
+    run_dump_extract,
+)
 from tallyhouse.plans.load.facts import stage_fact
 from tallyhouse.plans.load.keys import with_exact_keys
 from tallyhouse.plans.load.partial import EARNINGS_LOAD
@@ -26,10 +31,6 @@ from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-ORIGIN = ["file_path", "line_no", "tuple_no"]
-# A dumped statement has the source system's id and then the cells of a delivered one.
-TUPLE_CELLS = ["source_id", *RAW_PROFIT_LOSS.cells]
-
 
 @dataclass(frozen=True)
 class DumpTransform:
@@ -46,20 +47,17 @@ class DumpRoute:
 
 def run_dump_transform(spark: SparkSession, raw_dir: str, clean_dir: str) -> DumpTransform:
     """Type the extracted profit-and-loss tuples. Those of the wrong width are only counted."""
-    extracted = read_dump_tables(spark, raw_dir)
-    tuples = extracted.where(F.col("table_name") == RAW_PROFIT_LOSS.file_stem)
-    fits = F.size("cells") == len(TUPLE_CELLS)
-    cells = (f"get(cells, {position}) AS {name}" for position, name in enumerate(TUPLE_CELLS))
-    rows = identified(tuples.where(fits).selectExpr(*ORIGIN, *cells))
+    tuples = dumped_rows(read_dump_tables(spark, raw_dir), RAW_PROFIT_LOSS)
+    rows = identified(tuples.where("fits"))
     typed = {"fiscal_year": fiscal_year("period_name"), **typed_amounts(RAW_PROFIT_LOSS)}
-    cleaned = rows.select(*ORIGIN, "symbol", "period_name", *named(typed))
+    cleaned = rows.select(*TUPLE_ORDER, "symbol", "period_name", *named(typed))
 
-    store = TableStore(spark, clean_dir)
+    store, misfits = TableStore(spark, clean_dir), tuples.where("NOT fits")
     written, wrong_width = run_together(
-        spark, [lambda: store.write(PROFIT_LOSS.name, cleaned, "csv"), tuples.where(~fits).count]
+        spark, [lambda: store.write(PROFIT_LOSS.name, cleaned, "csv"), misfits.count]
     )
     if wrong_width:
-        log.warning("%d tuples do not have %d cells", wrong_width, len(TUPLE_CELLS))
+        log.warning("%d tuples have the wrong number of cells", wrong_width)
     return DumpTransform(written.rows_written, wrong_width)
 
 
@@ -70,7 +68,7 @@ def run_dump_load(spark: SparkSession, clean_dir: str, warehouse_dir: str) -> Lo
     """
     warehouse = Warehouse(spark, warehouse_dir)
     read = TableStore(spark, clean_dir).read(PROFIT_LOSS.name)
-    latest = last_per_key(read, ["symbol", *PERIOD_KEY], F.struct(*ORIGIN))
+    latest = last_per_key(read, ["symbol", *PERIOD_KEY], F.struct(*TUPLE_ORDER))
     incoming = with_exact_keys(latest, warehouse).select(*FACT_KEY, "copies", *EARNINGS_LOAD.update)
     staged = stage_fact(warehouse, PROFIT_LOSS, incoming, EARNINGS_LOAD.update, read)
     commit_loads(warehouse, [staged])

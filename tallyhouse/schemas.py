@@ -132,6 +132,11 @@ class RawTable:
     def ddl(self) -> str:
         return ", ".join(["row_no bigint", *(f"{name} string" for name in self.cells)])
 
+    def headings(self, cell: str) -> list[str]:
+        """The headings that a cell may come under, in order of preference."""
+        standard = self.amounts.get(cell, cell)
+        return CELL_HEADINGS.get(cell, [standard, cell, *COLUMN_ALIASES.get(standard, [])])
+
 
 def _unchanged(*names: str) -> dict[str, str]:
     return {name: name for name in names}
@@ -195,3 +200,12 @@ COLUMN_ALIASES = {
     "operating_cash_flow": ["operating_activity"],
     "investing_cash_flow": ["investing_activity"],
 }
+# The same for those raw cells that the standard aliases do not cover.
+CELL_HEADINGS = {
+    "id": ["symbol", *COLUMN_ALIASES["symbol"]],
+    "company_id": ["symbol", *COLUMN_ALIASES["symbol"]],
+    "company_name": ["company_name", "name"],
+    "sector": ["sector", "sector_name"],
+    "year": ["year", "period_name"],
+    "dividend_payout": ["dividend_payout", "dividend_payout_pct", "dividend_pct"],
+}

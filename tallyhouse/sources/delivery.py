@@ -4,36 +4,26 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checkpoints import checkpoint
 from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.operators.ranking import with_positions
-from tallyhouse.schemas import COLUMN_ALIASES, RAW_STATEMENTS, RawTable
+from tallyhouse.schemas import RAW_STATEMENTS, RawTable
 from tallyhouse.session import run_together
+from tallyhouse.sources.csv_files import RECORD_ORDER, read_csv
 from tallyhouse.sources.files import SharedPath
-from tallyhouse.sources.store import CSV_OPTIONS
+from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-_SYMBOL_HEADINGS = ["symbol", *COLUMN_ALIASES["symbol"]]
-# Headings of the raw columns that the standard aliases do not cover, in order of preference.
-_HEADINGS = {
-    "id": _SYMBOL_HEADINGS,
-    "company_id": _SYMBOL_HEADINGS,
-    "company_name": ["company_name", "name"],
-    "sector": ["sector", "sector_name"],
-    "year": ["year", "period_name"],
-    "dividend_payout": ["dividend_payout", "dividend_payout_pct", "dividend_pct"],
-}
-
 
 class Delivery:
     """The raw tables in a folder.
 
     A table such as ``raw_cash_flow`` is read from ``cashflow.csv``, a file or a folder of files
-    with one header, or else from an archived ``raw_cash_flow.parquet``. An absent one is empty.
+    with one header, or else from a Parquet table of its name. An absent one is empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -42,22 +32,30 @@ class Delivery:
         self._tables: dict[RawTable, DataFrame] = {}
         if not self._folder.exists():
             raise FileNotFoundError(f"There is no delivery at {self._folder}")
+        self._archive = TableStore(spark, folder)
 
     def has(self, raw: RawTable) -> bool:
-        return self._csv(raw).exists() or self._archive(raw).exists()
+        return self._csv(raw).exists() or self._archive.has(raw.name)
 
     def read(self, raw: RawTable) -> DataFrame:
-        """``row_no`` and the declared text columns of one raw table."""
-        if raw not in self._tables:
-            self._tables[raw] = self._open(raw)
-        return self._tables[raw]
+        """``row_no`` and the declared text columns; an absent one is 0 if required, else null."""
+        absent = self.absent_cells(raw)
+        filled = {name: F.lit("0" if name in raw.required else None) for name in absent}
+        as_text = {name: value.cast("string") for name, value in filled.items()}
+        return self._sent(raw).withColumns(as_text).select("row_no", *raw.cells)
+
+    def absent_cells(self, raw: RawTable) -> list[str]:
+        """The declared columns that the table was delivered without."""
+        sent = self._sent(raw).columns
+        return [name for name in raw.cells if name not in sent]
 
     def open_all(self, tables: Iterable[RawTable]) -> None:
         """Parse several tables side by side, ahead of reading them."""
-        run_together(self.spark, [partial(self.read, raw) for raw in tables])
+        run_together(self.spark, [partial(self._sent, raw) for raw in tables])
 
     def statements(self) -> DataFrame:
         """The identifying cells of all three statement tables, tagged with ``source_table``."""
+        self.open_all(RAW_STATEMENTS)
         return union_all(
             self.read(raw).select(F.lit(raw.name).alias("source_table"), "row_no", *raw.labels)
             for raw in RAW_STATEMENTS
@@ -66,44 +64,34 @@ class Delivery:
     def _csv(self, raw: RawTable) -> SharedPath:
         return self._folder / f"{raw.file_stem}.csv"
 
-    def _archive(self, raw: RawTable) -> SharedPath:
-        return self._folder / f"{raw.name}.parquet"
+    def _sent(self, raw: RawTable) -> DataFrame:
+        if raw not in self._tables:
+            self._tables[raw] = self._open(raw)
+            for name in sorted(set(raw.required) - set(self._tables[raw].columns)):
+                log.warning("%s lacks the required column %s", raw.file_stem, name)
+        return self._tables[raw]
 
     def _open(self, raw: RawTable) -> DataFrame:
         if self._csv(raw).exists():
             return read_raw_csv(self.spark, str(self._csv(raw)), raw)
-        if self._archive(raw).exists():
-            return self.spark.read.schema(raw.ddl).parquet(str(self._archive(raw)))
+        if self._archive.has(raw.name):
+            return self._archive.read(raw.name)
         log.warning("%s is absent and counts as empty", self._csv(raw))
         return literal_table(self.spark, [], raw.ddl)
 
 
 def read_raw_csv(spark: SparkSession, path: str, raw: RawTable) -> DataFrame:
-    """Read CSV with a header into a raw table's declared columns, accepting their aliases.
+    """Read those of a raw table's declared columns that the CSV has, under any of their headings.
 
     Rows are numbered by file name and position unless the files carry ``row_no`` themselves.
-    Cells may hold line breaks, so a file cannot be split: large tables should come as many
-    files. They are parsed once and checkpointed.
+    They are parsed once and checkpointed.
     """
-    rows = spark.read.csv(path, enforceSchema=False, **CSV_OPTIONS)
-    headings = ["_".join(name.lower().replace(".", "").split()) for name in rows.columns]
-    rows = rows.toDF(*(f"_{position}" for position in range(len(headings))))
-    cells = [_declared_cell(raw, name, headings).alias(name) for name in raw.cells]
+    records = read_csv(spark, path)
+    headings = ["_".join(name.lower().replace(".", "").split()) for name in records.headings]
+    found = {name: [h for h in raw.headings(name) if h in headings] for name in raw.cells}
+    cells = [f"_{headings.index(hits[0])} AS {name}" for name, hits in found.items() if hits]
     if "row_no" in headings:
-        row_no = F.col(f"_{headings.index('row_no')}").cast("bigint").alias("row_no")
-        return checkpoint(rows.select(row_no, *cells)).rows
-    placed = rows.select(
-        F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_place"), *cells
-    )
-    return with_positions(placed, ["_file", "_place"], "row_no").select("row_no", *raw.cells)
-
-
-def _declared_cell(raw: RawTable, name: str, headings: list[str]) -> Column:
-    standard = raw.amounts.get(name, name)
-    for heading in _HEADINGS.get(name, [standard, name, *COLUMN_ALIASES.get(standard, [])]):
-        if heading in headings:
-            return F.col(f"_{headings.index(heading)}")
-    if name in raw.required:
-        log.warning("%s.csv lacks the required column %s; using 0", raw.file_stem, name)
-        return F.lit("0")
-    return F.lit(None).cast("string")
+        row_no = f"bigint(_{headings.index('row_no')}) AS row_no"
+        return checkpoint(records.rows.selectExpr(row_no, *cells)).rows
+    placed = records.rows.selectExpr(*RECORD_ORDER, *cells)
+    return with_positions(placed, RECORD_ORDER, "row_no").drop(*RECORD_ORDER)

@@ -23,10 +23,12 @@ def read_lines(
     ``landing_path`` is a text file, a folder tree of them, or a ``.parquet`` archive that holds
     such lines already. An unreadable file is an error unless ``skip_unreadable`` is set.
     """
-    if str(landing_path).endswith(".parquet"):
+    if is_archive(landing_path):
         archive = spark.read.schema(LINES_DDL).parquet(str(landing_path))
         return archive.where(F.col("file_path").endswith(ending))
-    return _read_text_files(spark, SharedPath(spark, landing_path), ending, skip_unreadable)
+    return read_text_files(
+        spark, landing_path, pathGlobFilter=f"*{ending}", ignoreCorruptFiles=skip_unreadable
+    )
 
 
 def read_named_files(spark: SparkSession, landing_path: str, name: str) -> DataFrame:
@@ -39,6 +41,10 @@ def landing_archive(data_dir: str) -> str:
     return f"{data_dir}/landing_lines.parquet"
 
 
+def is_archive(landing_path: str) -> bool:
+    return str(landing_path).endswith(".parquet")
+
+
 def with_header_flag(lines: DataFrame) -> DataFrame:
     """Add ``is_header``, true on the first line of each file."""
     first_lines = lines.groupBy("file_path").agg(F.min("line_no").alias("_first_line"))
@@ -46,17 +52,21 @@ def with_header_flag(lines: DataFrame) -> DataFrame:
     return joined.withColumn("is_header", F.expr("line_no = _first_line")).drop("_first_line")
 
 
-def _read_text_files(
-    spark: SparkSession, root: SharedPath, ending: str, skip_unreadable: bool
-) -> DataFrame:
-    """Large files are read in parallel splits; a line's number adds up the splits before it."""
+def scan_files(spark: SparkSession, path: str, file_format: str, **options: object) -> DataFrame:
+    """Read a file or a folder tree, adding each row's ``file_path`` below the folder."""
+    root = SharedPath(spark, path)
     folder = str(root).rpartition("/")[0] if root.is_file() else str(root)
     full_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    reader = spark.read.option("ignoreCorruptFiles", skip_unreadable)
-    text = reader.text(str(root), recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
+    rows = spark.read.load(str(root), file_format, recursiveFileLookup=True, **options)
+    return rows.withColumn("file_path", F.substr(full_path, F.lit(len(folder) + 2)))
+
+
+def read_text_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """Large files are read in parallel splits; a line's number adds up the splits before it."""
+    text = scan_files(spark, path, "text", **options)
     lines = checkpoint(
         text.select(
-            F.substr(full_path, F.lit(len(folder) + 2)).alias("file_path"),
+            "file_path",
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line_text"),

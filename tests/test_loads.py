@@ -166,6 +166,23 @@ def test_a_failing_table_does_not_stop_a_partial_load(spark, trial, tmp_path):
     assert (row.eps, row.revenue) == (2, None)
 
 
+def test_a_partial_load_keeps_the_columns_that_a_file_lacks(spark, tmp_path):
+    earnings = [{"company_id": 1, "year_id": 2024, "revenue": 50, "net_profit": 1, "eps": 3}]
+    members = {"dim_company": [company(1, "A", industry="Tools")], "dim_year": march(2024)}
+    folder = write_tables(tmp_path / "warehouse", **members, fact_profit_loss=earnings)
+    files = {
+        "companies.csv": "id,name,industry\nA,Renamed,",
+        "profitandloss.csv": "company_id,year,pat\nA,Mar 2024,5",
+    }
+    assert not partial.run_partial_load(spark, write_files(tmp_path, files), folder).failed
+
+    warehouse = Warehouse(spark, folder)
+    (renamed,) = warehouse.companies("company_name", "sector_name", "industry").collect()
+    assert renamed == (1, "Renamed", "Tech", None)
+    (row,) = warehouse.table(PROFIT_LOSS).collect()
+    assert (row.revenue, row.net_profit, row.eps, row.net_profit_margin_pct) == (50, 5, 3, 10)
+
+
 def test_a_partial_load_can_be_repeated(spark, awkward_dir, trial):
     partial.run_partial_load(spark, awkward_dir, trial.folder)
     first = stored_rows(trial)
