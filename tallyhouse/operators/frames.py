@@ -50,3 +50,9 @@ def join_null_safe(
     matches = (F.col(name).eqNullSafe(F.col(renamed)) for name, renamed in renames.items())
     joined = left.join(right.withColumnsRenamed(renames), reduce(operator.and_, matches), how)
     return joined.drop(*renames.values())
+
+
+def first_position(names: str, candidates: Iterable[str]) -> Column:
+    """The position from 1, in the array column ``names``, of the first candidate that it holds."""
+    found = (f"array_position({names}, '{candidate}')" for candidate in candidates)
+    return F.expr(f"int(get(array_remove(array({', '.join(found)}), 0), 0))")

@@ -81,8 +81,8 @@ def estimated_column_quantiles(spark: SparkSession, warehouse_dir: str) -> DataF
 
 def correlations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The Pearson matrix of five key figures, each pair over the rows where both are known."""
-    pairs = [f"'{a}', '{b}', {a}, {b}" for a, b in combinations_with_replacement(CORRELATED, 2)]
-    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (first, second, x, y)"
+    pairs = list(enumerate(combinations_with_replacement(CORRELATED, 2)))
+    values = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in pairs)
     # Comparing the extremes tells a constant figure exactly; its variance may hold rounding noise.
     correlation = """
         IF(min(x) < max(x) AND min(y) < max(y),
@@ -90,18 +90,14 @@ def correlations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """
     half = (
         _numbers(spark, warehouse_dir)
-        .selectExpr(stacked)
+        .selectExpr(f"stack({len(pairs)}, {values}) AS (pair, x, y)")
         .dropna()
-        .groupBy("first", "second")
+        .groupBy("pair")
         .agg(F.count("*").alias("pair_count"), F.expr(correlation).alias("correlation"))
     )
-    cells = literal_table(
-        spark,
-        ((a, b, *sorted([a, b], key=CORRELATED.index)) for a in CORRELATED for b in CORRELATED),
-        "metric_a string, metric_b string, first string, second string",
-    )
-    matrix = cells.join(half, ["first", "second"], "left").drop("first", "second")
-    return matrix.fillna({"pair_count": 0})
+    both_ways = sorted({(n, *pair[::step]) for n, pair in pairs for step in (1, -1)})
+    cells = literal_table(spark, both_ways, "pair int, metric_a string, metric_b string")
+    return cells.join(half, "pair", "left").drop("pair").fillna({"pair_count": 0})
 
 
 def top_revenue_companies(spark: SparkSession, warehouse_dir: str, count: int = 10) -> DataFrame:

@@ -8,17 +8,17 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checkpoints import checkpoint
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import first_position, named
 from tallyhouse.operators.ranking import with_positions
 from tallyhouse.plans.clean.sheets import PERIOD_HEADINGS, sheet_period
 from tallyhouse.plans.extract.dump_tables import DUMP_NAME, TUPLE_ORDER, EmptyDumpError, dumped_rows
 from tallyhouse.schemas import RAW_TABLES, RawTable
 from tallyhouse.session import run_together
-from tallyhouse.sources.dumps import insert_tuples
+from tallyhouse.sources.dumps import insert_tuples, listed_columns
 from tallyhouse.sources.landing import read_named_files
 from tallyhouse.sources.sheets import Sheets, cell_of, has_column, read_sheets, sheet_kind
 from tallyhouse.sources.store import TableStore, Version
@@ -33,14 +33,15 @@ def run_delivery_from_dumps(
 ) -> dict[str, int]:
     """Write the dumped companies and statements as a delivery; return the rows per table.
 
-    A tuple of the wrong width has shifted cells, so it is left out with a warning.
+    Cells follow their statement's column list, or else the declared order. A tuple of the wrong
+    width has shifted cells, so it is left out with a warning.
     """
     counts = {raw.name: F.count_if(F.col("table_name") == raw.file_stem) for raw in RAW_TABLES}
     tuples = checkpoint(insert_tuples(read_named_files(spark, dump_path, dump_name)), **counts)
     if not any(tuples.observed.values()):
         raise EmptyDumpError(f"No {dump_name} with a company or a statement in {dump_path}")
 
-    tables = {raw: dumped_rows(tuples.rows, raw).where("fits").drop("fits") for raw in RAW_TABLES}
+    tables = {raw: _tuple_rows(tuples.rows, raw) for raw in RAW_TABLES}
     written = _deliver(spark, delivery_dir, tables, TUPLE_ORDER)
     for name, dumped in tuples.observed.items():
         if misfits := dumped - written[name]:
@@ -60,13 +61,24 @@ def run_delivery_from_workbooks(
     return _deliver(spark, delivery_dir, dict(zip(RAW_TABLES, tables, strict=True)), LINE_ORDER)
 
 
+def _tuple_rows(tuples: DataFrame, raw: RawTable) -> DataFrame:
+    own = tuples.where(F.col("table_name") == raw.file_stem).withColumn("names", listed_columns())
+    by_position = dumped_rows(own.where("names IS NULL"), raw).where("fits").drop("fits")
+    cells = {
+        name: F.try_element_at("cells", first_position("names", raw.headings(name)))
+        for name in raw.cells
+    }
+    by_name = own.where("size(names) = size(cells)").select(*TUPLE_ORDER, *named(cells))
+    return by_position.unionByName(by_name)
+
+
 def _sheet_rows(sheets: Sheets, raw: RawTable) -> DataFrame:
     resolved = sheets.resolved({name: raw.headings(name) for name in raw.cells} | PERIOD_HEADINGS)
     of_kind = sheet_kind() == raw.file_stem
     anywhere = {name: F.bool_or(has_column(name)) for name in raw.cells}
     found = resolved.layouts.rows.where(of_kind).agg(*named(anywhere)).first()
 
-    cells: dict[str, Column] = {name: cell_of(name) for name in raw.cells if found[name]}
+    cells = {name: cell_of(name) for name in raw.cells if found[name]}
     if "year" in raw.cells:
         cells["year"] = sheet_period()
     return resolved.rows().where(of_kind).select(*LINE_ORDER, *named(cells))

@@ -37,11 +37,12 @@ class Records:
 def read_csv(spark: SparkSession, path: str) -> Records:
     """Read a file or a folder of files. Reading the rows fails if the files' headers differ."""
     files = spark.read.load(path, "binaryFile")
+    file_count, largest = files.agg(F.count("*"), F.max("length")).first()
     # Spark's comparison of headers would also refuse a lone file for an unnamed column.
-    whole = spark.read.csv(path, enforceSchema=len(files.inputFiles()) == 1, **CSV_OPTIONS)
+    whole = spark.read.csv(path, enforceSchema=file_count == 1, **CSV_OPTIONS)
     headings = whole.columns
     cells = [f"_{position}" for position in range(len(headings))]
-    if files.where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+    if (largest or 0) <= WHOLE_FILE_BYTES:
         origin = {"file_path": F.input_file_name(), "place": F.monotonically_increasing_id()}
         return Records(headings, whole.toDF(*cells).withColumns(origin))
     records = _joined_lines(read_text_files(spark, path, lineSep="\n"))

@@ -66,6 +66,12 @@ def insert_tuples(lines: DataFrame) -> DataFrame:
     )
 
 
+def listed_columns() -> Column:
+    """The lower-case names in the column list of a tuple's ``head``; null if it has none."""
+    listed = F.regexp_substr("head", F.lit(r"(?<=\()[^)]*+"))
+    return F.split(F.lower(F.regexp_replace(listed, r'[`"\s]', "")), ",")
+
+
 def _cell(value: Column) -> Column:
     """A trimmed SQL value as text: strings lose their quotes; NULL and empty values are null."""
     inside = F.replace(value.substr(F.lit(2), F.length(value) - 2), F.lit("''"), F.lit("'"))

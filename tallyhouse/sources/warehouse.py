@@ -68,6 +68,7 @@ class Warehouse(TableStore):
 
         A join would partition the rows by company and period. Stacked, they are shuffled by
         company alone, which also serves the join with the companies and any company's history.
+        No company is hot, since it has at most one row per fact and period.
         """
         stacked = union_all(
             self.table(fact).selectExpr(*FACT_KEY, f"{1 << place} AS _fact", *names)
@@ -97,17 +98,16 @@ class Warehouse(TableStore):
 
         For a small batch this is a plain scan, where an outer join would shuffle the whole table.
         """
-        keys = Lookup.of(rows.select(*table.key)).hinted
-        return self.table_or_empty(table).join(keys, table.key, "left_semi")
+        return _with_keys_of(Lookup.of(rows.select(*table.key)), self.table_or_empty(table))
 
-    def files_holding(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+    def files_holding(self, table: Table, keys: Lookup) -> tuple[DataFrame, list[str]]:
         """All rows of the files that hold any of the keys, and the paths of the other files.
 
         The files are found by one scan of the key columns.
         """
         stored = self.table(table)
         located = stored.select(*table.key, "_metadata.file_path")
-        hits = located.join(keys, table.key, "left_semi").select("file_path").distinct()
+        hits = _with_keys_of(keys, located).select("file_path").distinct()
         touched = {path_of(hit.file_path) for hit in hits.collect()}
         others = sorted(set(map(path_of, stored.inputFiles())) - touched)
         if not touched:
@@ -126,9 +126,18 @@ class Warehouse(TableStore):
         """
         if not self.has(table.name):
             return self.stage_append(table, changes)
-        keys = Lookup.of(changes.select(*table.key)).hinted
+        keys = Lookup.of(changes.select(*table.key))
         affected, untouched = self.files_holding(table, keys)
-        unchanged = affected.join(keys, table.key, "left_anti")
+        unchanged = affected.join(keys.hinted, table.key, "left_anti")
         rows = changes.select(*table.columns).unionByName(unchanged)
         patched = self.stage(table.name, rows).keeping(untouched)
         return replace(patched, adopted=self.version(table.name).adopted)
+
+
+def _with_keys_of(keys: Lookup, stored: DataFrame) -> DataFrame:
+    """The keys' ranges reach the scan, so a batch of recent rows skips the older row groups."""
+    kinds = dict(keys.rows.dtypes)
+    ends = (F.expr(f"array(string(min({name})), string(max({name})))") for name in kinds)
+    for name, pair in zip(kinds, keys.rows.agg(*ends).first(), strict=True):
+        stored = stored.where(F.col(name).between(*(F.lit(end).cast(kinds[name]) for end in pair)))
+    return stored.join(keys.hinted, list(kinds), "left_semi")

@@ -78,6 +78,14 @@ def test_a_warehouse_can_be_built_from_sheets_alone(spark, tmp_path):
     assert dict(rows.collect()) == {"Mar 2023": 8, "Mar 2024": 12}
 
 
+def test_dumped_cells_follow_their_column_list(spark, tmp_path, caplog):
+    dump = "INSERT INTO profitandloss (`PAT`, id, year,ticker) VALUES (5, 1, 'TTM', 'A'), (6, 2);"
+    run_delivery_from_dumps(spark, write_files(tmp_path / "in", {"dump.sql": dump}), tmp_path)
+    (row,) = Delivery(spark, tmp_path).read(RAW_PROFIT_LOSS).collect()
+    assert (row.company_id, row.year, row.sales, row.net_profit) == ("A", "TTM", None, "5")
+    assert "1 tuples for raw_profit_loss" in caplog.text
+
+
 def test_dumps_without_companies_or_statements_deliver_nothing(spark, tmp_path):
     landed = write_files(tmp_path / "in", {"dump.sql": "INSERT INTO notes VALUES (1);"})
     with pytest.raises(EmptyDumpError):

@@ -97,6 +97,12 @@ def test_rows_of_a_folder_of_csv_files_are_numbered_in_name_order(spark, tmp_pat
     assert [row.company_id for row in rows] == sorted(row.company_id for row in rows)
 
 
+@pytest.mark.parametrize("content", ["", "company_id,year\n"])
+def test_a_csv_file_without_rows_is_an_empty_table(spark, tmp_path, content):
+    rows = Delivery(spark, write_files(tmp_path, {"cashflow.csv": content})).read(RAW_CASH_FLOW)
+    assert rows.isEmpty() and rows.columns == ["row_no", *RAW_CASH_FLOW.cells]
+
+
 def test_a_mistyped_delivery_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_nightly_load(spark, tmp_path / "absent", tmp_path)

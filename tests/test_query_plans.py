@@ -82,6 +82,12 @@ def test_a_small_batch_finds_its_stored_rows_without_a_shuffle(large, plan_of, s
     assert shuffle_keys(plan_of(Warehouse(large, sample_dir).matching(PROFIT_LOSS, batch))) == []
 
 
+def test_a_batchs_key_ranges_reach_the_scan(large, plan_of, sample_dir):
+    batch = large.range(70, 73).selectExpr("id AS company_id", "id AS year_id")
+    plan = plan_of(Warehouse(large, sample_dir).matching(PROFIT_LOSS, batch))
+    assert "GreaterThanOrEqual(year_id,70), LessThanOrEqual(year_id,72)" in plan
+
+
 def test_all_features_are_ranked_after_one_shuffle(large, plan_of, sample_dir):
     plan = plan_of(sector_pillar_scores(large, sample_dir))
     assert shuffle_keys(plan) == ["sector_name, year_id"]
