@@ -20,7 +20,8 @@ from tallyhouse.operators.sizing import small_group_rows
 from tallyhouse.sources.landing import read_text_files, with_header_flag
 from tallyhouse.sources.store import CSV_OPTIONS
 
-WHOLE_FILE_BYTES = 256 << 20
+# Reading in splits takes several passes, so it pays only where one task would need minutes.
+WHOLE_FILE_BYTES = 1 << 30
 # No cell is this long. Its closing quote is lost, and it would swallow the rest of the file.
 MOST_LINES_PER_RECORD = 10_000
 RECORD_ORDER = ["file_path", "place"]
