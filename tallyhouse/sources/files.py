@@ -63,11 +63,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, content: str) -> None:
+        self.create_bytes(content.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._path):
