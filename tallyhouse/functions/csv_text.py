@@ -40,3 +40,14 @@ def join_csv(cells: Column | str) -> Column:
 def ends_inside_cell(line: Column, starts_inside: bool = False) -> Column:
     """Whether a quoted cell is still open at the line's end, and so goes on in the next line."""
     return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_UNCLOSED)
+
+
+def closes_badly(line: Column) -> Column:
+    """Whether a line that starts inside a quoted cell has more text right after its closing."""
+    return line.rlike(rf'^{_INSIDE_QUOTES}"[^,]')
+
+
+def breaks_outside_cells(record: Column) -> Column:
+    """Whether a record has a line break that no quotes enclose."""
+    cell = rf'(?:"{_INSIDE_QUOTES}")?+[^,\r\n]*+'
+    return record.rlike(rf"^(?:{cell},)*+{cell}[\r\n]")

@@ -1,32 +1,34 @@
 """CSV files with a header, whose quoted cells may hold line breaks.
 
-Spark gives such a file to a single task, because a split might begin inside a cell. So if any
-file is large, all are read as lines in parallel splits, and the few lines that belong together
-are found by blockwise scans and joined.
+Spark gives such a file to a single task, and lets a lost quote swallow the rows after it. So files
+of any size are read as lines in parallel splits. If a cell does go on past a line's end, the lines
+that belong together are found by blockwise scans, checked and joined.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import ends_inside_cell
+from tallyhouse.functions.csv_text import breaks_outside_cells, closes_badly, ends_inside_cell
 from tallyhouse.operators.checkpoints import checkpoint
 from tallyhouse.operators.frames import ordered_list
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.scans import with_preceding_max, with_preceding_sum
 from tallyhouse.operators.sizing import small_group_rows
+from tallyhouse.sources.files import SharedPath, path_of
 from tallyhouse.sources.landing import read_text_files, with_header_flag
 from tallyhouse.sources.store import CSV_OPTIONS
 
-# Reading in splits takes several passes, so it pays only where one task would need minutes.
-WHOLE_FILE_BYTES = 1 << 30
-# No cell is this long. Its closing quote is lost, and it would swallow the rest of the file.
-MOST_LINES_PER_RECORD = 10_000
 RECORD_ORDER = ["file_path", "place"]
 
 
+class MalformedCsvError(ValueError):
+    """A file cannot be told apart into records without losing some."""
+
+
 @dataclass(frozen=True)
 class Records:
     """The files' ``headings``, and ``rows`` of ``RECORD_ORDER`` and text cells ``_0``, ``_1``..."""
@@ -36,30 +38,47 @@ class Records:
 
 
 def read_csv(spark: SparkSession, path: str) -> Records:
-    """Read a file or a folder of files. Reading the rows fails if the files' headers differ."""
-    files = spark.read.load(path, "binaryFile")
-    file_count, largest = files.agg(F.count("*"), F.max("length")).first()
+    """Read a file or a folder of files, whose lines end in LF, CRLF or CR.
+
+    A lost quote raises ``MalformedCsvError``, and reading the rows fails if the headers differ.
+    """
+    file_count = spark.read.load(path, "binaryFile").count()
+    unfinished = spark.read.text(path).where(ends_inside_cell(F.col("value")))
+    example = unfinished.select("_metadata.file_path").first()
     # Spark's comparison of headers would also refuse a lone file for an unnamed column.
-    whole = spark.read.csv(path, enforceSchema=file_count == 1, **CSV_OPTIONS)
-    headings = whole.columns
+    options = CSV_OPTIONS | {"enforceSchema": file_count == 1, "multiLine": bool(example)}
+    parsed = spark.read.csv(path, **options)
+    headings = parsed.columns
     cells = [f"_{position}" for position in range(len(headings))]
-    if (largest or 0) <= WHOLE_FILE_BYTES:
-        origin = {"file_path": F.input_file_name(), "place": F.monotonically_increasing_id()}
-        return Records(headings, whole.toDF(*cells).withColumns(origin))
-    records = _joined_lines(read_text_files(spark, path, lineSep="\n"))
-    return Records(headings, _parsed(records, headings, cells))
+    if not example:
+        place = F.struct(F.input_file_block_start(), F.monotonically_increasing_id())
+        origin = {"file_path": F.input_file_name(), "place": place}
+        return Records(headings, parsed.toDF(*cells).withColumns(origin))
+
+    line_end = _line_end(SharedPath(spark, path_of(example.file_path)))
+    lines = read_text_files(spark, path, lineSep=line_end)
+    bare = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    return Records(headings, _parsed(_joined_lines(bare), headings, cells))
+
+
+def _line_end(file: SharedPath) -> str:
+    """CR if that alone ends the header. In any other file, a CR inside a cell is plain text."""
+    return "\r" if re.match(rb'(?:[^"\r\n]++|"[^"]*+")*+\r(?!\n)', file.head(1 << 16)) else "\n"
 
 
 def _parsed(records: DataFrame, headings: Sequence[str], cells: Sequence[str]) -> DataFrame:
     text = F.col("line_text")
-    plain = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r(?=\n|\z)", "")).otherwise(text)
-    filled = checkpoint(records.withColumn("line_text", plain).where(text != "")).rows
+    torn = F.min(F.when(breaks_outside_cells(text), F.expr("line_no || ' of ' || file_path")))
+    saved = checkpoint(records.where(text.rlike(r"[^\x00-\x20]")), torn=torn)
+    if place := saved.observed["torn"]:
+        raise MalformedCsvError(f"Mixed line ends in line {place}")
     ddl = ", ".join(f"{name} string" for name in cells)
-    parsed = with_header_flag(filled).withColumn("cells", F.from_csv(text, ddl, {"escape": '"'}))
+    split = F.from_csv(text, ddl, {"escape": '"'})
+    parsed = with_header_flag(saved.rows).withColumn("cells", split)
 
     (alike,) = parsed.where("is_header").agg(F.expr("min(cells) <=> max(cells)")).first()
     if not alike:
-        raise ValueError(f"Not every file has the header {list(headings)}")
+        raise MalformedCsvError(f"Not every file has the header {list(headings)}")
     return parsed.where("NOT is_header").selectExpr("cells.*", "file_path", "line_no AS place")
 
 
@@ -71,18 +90,17 @@ def _scanned(scan: Callable[..., DataFrame], lines: DataFrame, **values: Column)
 def _joined_lines(lines: DataFrame) -> DataFrame:
     """The text of each record, under the number of its first line."""
     line_no, opens = F.col("line_no"), F.col("opens")
+    edges = Lookup.of(_record_edges(lines))
+    _refuse_lost_quotes(edges.rows)
     marked = _scanned(
         with_preceding_max,
-        lines.join(Lookup.of(_record_edges(lines)).hinted, ["file_path", "line_no"], "left"),
+        lines.join(edges.hinted, ["file_path", "line_no"], "left"),
         last_open=F.when(opens, line_no),
         last_close=F.when(~opens, line_no),
     ).selectExpr(
         *lines.columns,
-        f"""CASE WHEN opens THEN line_no
-                 WHEN last_open IS NULL OR last_open < last_close THEN NULL
-                 WHEN line_no - last_open < {MOST_LINES_PER_RECORD} THEN last_open
-                 ELSE raise_error('Unclosed quote in line ' || last_open || ' of ' || file_path)
-            END AS first_line""",
+        "CASE WHEN opens THEN line_no"
+        " WHEN last_close IS NULL OR last_close < last_open THEN last_open END AS first_line",
     )
     joined = (
         marked.where("first_line IS NOT NULL")
@@ -93,6 +111,20 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     return marked.where("first_line IS NULL").drop("first_line").unionByName(joined)
 
 
+def _refuse_lost_quotes(edges: DataFrame) -> None:
+    """A cell has lost its quote if it runs to the file's end or into another cell's opening."""
+    files = edges.groupBy("file_path").agg(
+        F.max_by("opens", "line_no").alias("ends_open"),
+        F.min(F.when(F.col("is_bad"), F.col("line_no"))).alias("bad_line"),
+    )
+    if broken := files.where("ends_open OR bad_line IS NOT NULL").orderBy("file_path").first():
+        openings = edges.where(F.col("opens") & (F.col("file_path") == broken.file_path))
+        if broken.bad_line:
+            openings = openings.where(F.col("line_no") < broken.bad_line)
+        (line_no,) = openings.agg(F.max("line_no")).first()
+        raise MalformedCsvError(f"Unclosed quote in line {line_no} of {broken.file_path}")
+
+
 def _record_edges(lines: DataFrame) -> DataFrame:
     """The first (``opens``) and last lines of the records that span several lines.
 
@@ -105,11 +137,14 @@ def _record_edges(lines: DataFrame) -> DataFrame:
         "line_no",
         ends_inside_cell(text).alias("from_outside"),
         ends_inside_cell(text, starts_inside=True).alias("from_inside"),
+        closes_badly(text).alias("closes_badly"),
     )
     flips = F.expr("int(from_outside AND NOT from_inside)")
     flipped = _scanned(with_preceding_sum, checkpoint(quoted).rows, flips=flips)
     settles = "IF(from_outside = from_inside, struct(line_no, from_inside, flips), NULL)"
     settled = _scanned(with_preceding_max, checkpoint(flipped).rows, settled=F.expr(settles))
     inside = F.expr("(flips + coalesce(int(settled.from_inside) - settled.flips, 0)) % 2 = 1")
-    edges = settled.where(F.when(inside, ~F.col("from_inside")).otherwise(F.col("from_outside")))
-    return edges.select("file_path", "line_no", (~inside).alias("opens"))
+    is_edge = F.when(inside, ~F.col("from_inside")).otherwise(F.col("from_outside"))
+    is_bad = inside & F.col("closes_badly")
+    edges = settled.where(is_edge | is_bad)
+    return edges.select("file_path", "line_no", (~inside).alias("opens"), is_bad.alias("is_bad"))

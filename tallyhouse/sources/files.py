@@ -62,6 +62,14 @@ class SharedPath:
         finally:
             stream.close()
 
+    def head(self, size: int) -> bytes:
+        """The first bytes of a file."""
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create_text(self, content: str) -> None:
         self.create_bytes(content.encode())
 

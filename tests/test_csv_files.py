@@ -5,19 +5,16 @@ import io
 import random
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import SMALL_GROUP_SETTING
-from tallyhouse.sources import csv_files
-from tallyhouse.sources.csv_files import RECORD_ORDER, read_csv
+from tallyhouse.sources.csv_files import RECORD_ORDER, MalformedCsvError, read_csv
 from tests.tables import write_files
 
 
 @pytest.fixture
-def splitting(spark, monkeypatch):
-    """A session in which every file is large, and a split or a block holds only a few lines."""
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+def splitting(spark):
+    """A session in which a split or a block holds only a few lines."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 900)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -70,8 +67,21 @@ def test_a_large_file_is_shared_by_many_tasks(splitting, tmp_path):
     assert max(size for _, size in sizes) < 250
 
 
-def test_a_lost_closing_quote_fails_with_its_place(splitting, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MOST_LINES_PER_RECORD", 20)
-    folder = write_files(tmp_path, {"a.csv": 'a,b\n1,2\n3,"four' + "\n5,6" * 30})
-    with pytest.raises(PySparkException, match="line 3 of a.csv"):
-        read_csv(splitting, folder)
+@pytest.mark.parametrize("rest", ["", "\n5,6" * 30, '\n5,6\n7,"eight"\n9,"ten"'])
+def test_a_lost_closing_quote_fails_with_its_place(either_session, tmp_path, rest):
+    folder = write_files(tmp_path, {"a.csv": f'a,b\n1,"x\ny"\n3,"four{rest}'})
+    with pytest.raises(MalformedCsvError, match="line 4 of a.csv"):
+        read_csv(either_session, folder)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("cell", ["x, y", "x\ny"])
+def test_all_line_ends_give_the_same_rows(splitting, tmp_path, line_end, cell):
+    text = "a,b\n" + "".join(f'{n},"{cell}"\n \n' for n in range(200))
+    folder = write_files(tmp_path, {"a.csv": text.replace("\n", line_end)})
+    assert cells_in_order(splitting, folder) == [[str(n), cell] for n in range(200)]
+
+
+def test_mixed_line_ends_beside_cells_of_several_lines_are_refused(spark, tmp_path):
+    with pytest.raises(MalformedCsvError, match="line 4 of a.csv"):
+        read_csv(spark, write_files(tmp_path, {"a.csv": 'a,b\n1,"x\ny"\n2,3\r4,5'}))
