@@ -8,14 +8,19 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checkpoints import checkpoint
 from tallyhouse.operators.frames import first_position, named
 from tallyhouse.operators.ranking import with_positions
 from tallyhouse.plans.clean.sheets import PERIOD_HEADINGS, sheet_period
-from tallyhouse.plans.extract.dump_tables import DUMP_NAME, TUPLE_ORDER, EmptyDumpError, dumped_rows
+from tallyhouse.plans.extract.dump_tables import (
+    DUMP_NAME,
+    TUPLE_ORDER,
+    EmptyDumpError,
+    dumped_cells,
+)
 from tallyhouse.schemas import RAW_TABLES, RawTable
 from tallyhouse.session import run_together
 from tallyhouse.sources.dumps import insert_tuples, listed_columns
@@ -26,6 +31,7 @@ from tallyhouse.sources.store import TableStore, Version
 log = logging.getLogger(__name__)
 
 LINE_ORDER = ["file_path", "line_no"]
+MISFIT_TUPLES = "misfit_tuples"
 
 
 def run_delivery_from_dumps(
@@ -34,19 +40,25 @@ def run_delivery_from_dumps(
     """Write the dumped companies and statements as a delivery; return the rows per table.
 
     Cells follow their statement's column list, or else the declared order. A tuple of the wrong
-    width has shifted cells, so it is left out with a warning.
+    width has shifted cells, so it is set aside in ``misfit_tuples`` and delivered as an empty row,
+    which a load counts as read and dropped.
     """
-    counts = {raw.name: F.count_if(F.col("table_name") == raw.file_stem) for raw in RAW_TABLES}
-    tuples = checkpoint(insert_tuples(read_named_files(spark, dump_path, dump_name)), **counts)
-    if not any(tuples.observed.values()):
+    dumped = insert_tuples(read_named_files(spark, dump_path, dump_name))
+    is_of = {raw: F.col("table_name") == raw.file_stem for raw in RAW_TABLES}
+    declared = F.coalesce(*(F.when(is_of[raw], F.lit(dumped_cells(raw))) for raw in RAW_TABLES))
+    names = F.coalesce(listed_columns(), declared)
+    misfits = {raw.name: F.count_if(is_of[raw] & ~_fits()) for raw in RAW_TABLES}
+    tuples = checkpoint(dumped.where(declared.isNotNull()).withColumn("names", names), **misfits)
+    if not tuples.count:
         raise EmptyDumpError(f"No {dump_name} with a company or a statement in {dump_path}")
+    for name, count in tuples.observed.items():
+        if count:
+            log.warning("%d tuples for %s have the wrong number of cells", count, name)
 
-    tables = {raw: _tuple_rows(tuples.rows, raw) for raw in RAW_TABLES}
-    written = _deliver(spark, delivery_dir, tables, TUPLE_ORDER)
-    for name, dumped in tuples.observed.items():
-        if misfits := dumped - written[name]:
-            log.warning("%d tuples for %s have the wrong number of cells", misfits, name)
-    return written
+    store = TableStore(spark, delivery_dir)
+    set_aside = tuples.rows.where(~_fits()).select(*TUPLE_ORDER, "table_name", "cells")
+    tables = {raw: _tuple_rows(tuples.rows.where(is_of[raw]), raw) for raw in RAW_TABLES}
+    return _deliver(store, tables, TUPLE_ORDER, store.stage(MISFIT_TUPLES, set_aside))
 
 
 def run_delivery_from_workbooks(
@@ -58,18 +70,18 @@ def run_delivery_from_workbooks(
     """
     sheets = read_sheets(spark, landing_path, [raw.file_stem for raw in RAW_TABLES])
     tables = run_together(spark, [partial(_sheet_rows, sheets, raw) for raw in RAW_TABLES])
-    return _deliver(spark, delivery_dir, dict(zip(RAW_TABLES, tables, strict=True)), LINE_ORDER)
+    store = TableStore(spark, delivery_dir)
+    return _deliver(store, dict(zip(RAW_TABLES, tables, strict=True)), LINE_ORDER)
+
+
+def _fits() -> Column:
+    return F.size("names") == F.size("cells")
 
 
 def _tuple_rows(tuples: DataFrame, raw: RawTable) -> DataFrame:
-    own = tuples.where(F.col("table_name") == raw.file_stem).withColumn("names", listed_columns())
-    by_position = dumped_rows(own.where("names IS NULL"), raw).where("fits").drop("fits")
-    cells = {
-        name: F.try_element_at("cells", first_position("names", raw.headings(name)))
-        for name in raw.cells
-    }
-    by_name = own.where("size(names) = size(cells)").select(*TUPLE_ORDER, *named(cells))
-    return by_position.unionByName(by_name)
+    places = {name: first_position("names", raw.headings(name)) for name in raw.cells}
+    cells = {name: F.when(_fits(), F.try_element_at("cells", at)) for name, at in places.items()}
+    return tuples.select(*TUPLE_ORDER, *named(cells))
 
 
 def _sheet_rows(sheets: Sheets, raw: RawTable) -> DataFrame:
@@ -85,14 +97,13 @@ def _sheet_rows(sheets: Sheets, raw: RawTable) -> DataFrame:
 
 
 def _deliver(
-    spark: SparkSession, folder: str, tables: Mapping[RawTable, DataFrame], order: Sequence[str]
+    store: TableStore, tables: Mapping[RawTable, DataFrame], order: Sequence[str], *extra: Version
 ) -> dict[str, int]:
     """All tables appear in one commit, so a load never sees half a delivery."""
-    store = TableStore(spark, folder)
 
     def stage(raw: RawTable) -> Version:
         return store.stage(raw.name, with_positions(tables[raw], order, "row_no").drop(*order))
 
-    staged = run_together(spark, [partial(stage, raw) for raw in tables])
-    store.commit(*staged)
+    staged = run_together(store.spark, [partial(stage, raw) for raw in tables])
+    store.commit(*staged, *extra)
     return {version.name: version.rows_written for version in staged}

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import join_csv, split_csv
+from tallyhouse.operators.checkpoints import Checkpoint, checkpoint
 from tallyhouse.schemas import RAW_COMPANIES, SOURCE_TABLES, RawTable
-from tallyhouse.session import new_scratch_folder
+from tallyhouse.session import new_scratch_folder, run_together
 from tallyhouse.sources.dumps import insert_tuples
 from tallyhouse.sources.landing import landing_archive, read_named_files
 from tallyhouse.sources.store import TableStore
@@ -16,7 +16,8 @@ from tallyhouse.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 DUMP_NAME = "dump.sql"
-# Holds one folder of CSV lines per source table: file_path, line_no, tuple_no, then the cells.
+# Holds a folder of CSV files per source table. Their columns are the tuple's origin, its cell_count
+# and cell_1, cell_2 and so on, as many as the widest tuple of any table has.
 DUMP_TABLES = "dump_tables"
 TUPLE_ORDER = ["file_path", "line_no", "tuple_no"]
 
@@ -34,12 +35,10 @@ def run_dump_extract(
     earlier extract in place.
     """
     store = TableStore(spark, raw_dir)
-    tuples = insert_tuples(read_named_files(spark, dump_path, dump_name))
-    staged = store.stage(DUMP_TABLES, _csv_lines(tuples), "text", ["table_name"])
-    if not staged.rows_written:
+    tuples = _measured(insert_tuples(read_named_files(spark, dump_path, dump_name)))
+    if not tuples.count:
         raise EmptyDumpError(f"No {dump_name} with an INSERT statement in {dump_path}")
-    store.commit(staged)
-    return _rows_per_table(store)
+    return _write_tables(store, tuples)
 
 
 def run_listed_table_extract(
@@ -61,8 +60,7 @@ def run_listed_table_extract(
         .where(F.col("head").isin(heads))
         .withColumn("cells", F.expr("transform(cells, cell -> IF(cell = 'NULL', '', cell))"))
     )
-    store.commit(store.stage(DUMP_TABLES, _csv_lines(tuples), "text", ["table_name"]))
-    counts = _rows_per_table(store)
+    counts = _write_tables(store, _measured(tuples))
     for table in tables:
         if table.lower() not in counts:
             log.warning("The dumps hold no rows for %s", table)
@@ -71,26 +69,24 @@ def run_listed_table_extract(
 
 def read_dump_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The extracted tuples with their origin and ``table_name``. A null cell reads as empty."""
-    lines = TableStore(spark, raw_dir).read(DUMP_TABLES)
-    return lines.select("table_name", split_csv("value").alias("fields")).selectExpr(
-        "fields[0] AS file_path",
-        "CAST(fields[1] AS bigint) AS line_no",
-        "CAST(fields[2] AS int) AS tuple_no",
-        "table_name",
-        "slice(fields, 4, size(fields)) AS cells",
-    )
+    rows = TableStore(spark, raw_dir).read(DUMP_TABLES)
+    origin = [*TUPLE_ORDER, "table_name"]
+    cells = (F.coalesce(name, F.lit("")) for name in rows.drop(*origin, "cell_count").columns)
+    return rows.select(*origin, F.slice(F.array(*cells), 1, F.col("cell_count")).alias("cells"))
 
 
-def dumped_rows(tuples: DataFrame, raw: RawTable) -> DataFrame:
-    """A raw table's tuples with their origin, named cells and whether their width ``fits``.
+def dumped_cells(raw: RawTable) -> list[str]:
+    """What a tuple without a column list holds. A statement starts with the source's own id."""
+    return raw.cells if raw is RAW_COMPANIES else ["source_id", *raw.cells]
 
-    A dumped statement starts with the source system's own id, which is left out.
-    """
-    skipped = 0 if raw is RAW_COMPANIES else 1
+
+def dumped_rows(tuples: DataFrame, raw: RawTable) -> DataFrame:
+    """A raw table's tuples with their origin, named cells and whether their width ``fits``."""
+    names = dumped_cells(raw)
     return tuples.where(F.col("table_name") == raw.file_stem).selectExpr(
         *TUPLE_ORDER,
-        f"size(cells) = {skipped + len(raw.cells)} AS fits",
-        *(f"get(cells, {place}) AS {name}" for place, name in enumerate(raw.cells, skipped)),
+        f"size(cells) = {len(names)} AS fits",
+        *(f"get(cells, {names.index(name)}) AS {name}" for name in raw.cells),
     )
 
 
@@ -109,13 +105,21 @@ def preview_listed_table_extract(spark: SparkSession, data_dir: str) -> DataFram
     return read_dump_tables(spark, raw_dir)
 
 
-def _csv_lines(tuples: DataFrame) -> DataFrame:
-    origin = F.expr("array(file_path, string(line_no), string(tuple_no))")
-    return tuples.select(join_csv(F.concat(origin, "cells")).alias("value"), "table_name")
+def _measured(tuples: DataFrame) -> Checkpoint:
+    return checkpoint(tuples.drop("head"), width=F.max(F.size("cells")))
 
 
-def _rows_per_table(store: TableStore) -> dict[str, int]:
-    """One count per folder that was written."""
-    counts = dict(sorted(store.read(DUMP_TABLES).groupBy("table_name").count().collect()))
+def _write_tables(store: TableStore, tuples: Checkpoint) -> dict[str, int]:
+    """Return one count per folder that was written."""
+    width = tuples.observed["width"] or 1
+    cells = (f"get(cells, {place}) AS cell_{place + 1}" for place in range(width))
+    rows = tuples.rows.selectExpr(*TUPLE_ORDER, "size(cells) AS cell_count", *cells, "table_name")
+    steps = [
+        lambda: store.stage(DUMP_TABLES, rows, "csv", ["table_name"]),
+        rows.groupBy("table_name").count().collect,
+    ]
+    staged, sizes = run_together(store.spark, steps)
+    store.commit(staged)
+    counts = dict(sorted(sizes))
     log.info("Rows extracted per table: %s", counts)
     return counts

@@ -36,7 +36,7 @@ def run_workbook_extract(spark: SparkSession, landing_path: str, raw_dir: str) -
     """Find each sheet's header, drop what is not data, and write the sheet as CSV.
 
     Sheets are independent: one that is absent, unreadable or without a usable column is warned
-    about and the others are still written.
+    about and the others are still written. An unreadable one is reported without a header line.
     """
     store = TableStore(spark, raw_dir)
     sheets = read_sheets(spark, landing_path)

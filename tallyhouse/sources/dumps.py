@@ -2,11 +2,12 @@
 
 A statement opens on a line that starts with INSERT INTO and closes on the next line that ends in
 a semicolon. Neither a file nor a statement has to fit in one task: lines find their statement
-through blockwise scans, and a statement with very many lines is taken apart tuple by tuple.
+through blockwise scans, and running counts of quotes and parentheses take it apart tuple by tuple.
+A small statement whose lines hold only whole tuples without inner parentheses needs no counting,
+and is taken apart by a pattern.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +20,14 @@ from tallyhouse.operators.scans import with_preceding_max, with_preceding_sum
 from tallyhouse.operators.sizing import small_group_rows
 
 STATEMENT = ["file_path", "opened_at"]
-# How deeply a value such as ``f(g(1))`` may nest parentheses.
-DEEPEST_CALL = 16
+# A statement is small if it has at most this many bytes for each row of a small group.
+BYTES_PER_ROW = 64
 
 # Possessive quantifiers keep these patterns linear and off the stack on very long lines.
 _STRING = r"'[^']*+'"
-_BALANCED = reduce(
-    lambda inner, _: rf"(?:[^()']++|{_STRING}|\({inner}\))*+", range(DEEPEST_CALL + 1), ""
-)
-_NEXT_TUPLE = rf"\G(?:[^(']++|{_STRING})*+\(({_BALANCED})\)"
-_VALUE_AFTER_COMMA = rf",((?:[^,(']++|{_STRING}|\({_BALANCED}\))*+)"
+_UNTIL_OPENING = rf"(?:[^(']++|{_STRING})*+"
+_FLAT_TUPLE = rf"{_UNTIL_OPENING}\(((?:[^()']++|{_STRING})*+)\)"
+_VALUE_AFTER_COMMA = rf",((?:[^,']++|{_STRING})*+)"
 _OPENING = r"(?i)^INSERT\s+INTO"
 _TABLE = rf"{_OPENING}\s*+((?:`[^`]*+`\.?)++|[^\s(]++)"
 _HEAD = rf"{_TABLE}\s*+(?:\([^)]*+\)\s*+)?VALUES\b"
@@ -42,27 +41,26 @@ def insert_tuples(lines: DataFrame) -> DataFrame:
     tuples yield nothing.
     """
     block_lines = small_group_rows(lines.sparkSession)
-    reach = F.col("line_no") - F.col("opened_at")
-    assigned = checkpoint(_statement_lines(lines, block_lines), reach=F.max(reach))
-
-    if (assigned.observed["reach"] or 0) < block_lines:
-        tuples = _tuples_of_short_statements(assigned.rows)
-    else:
-        far_lines = assigned.rows.where(reach >= block_lines)
-        long = Lookup.of(far_lines.groupBy(*STATEMENT).agg(F.max("closes").alias("finished")))
-        marked = long.joined_to(assigned.rows, STATEMENT, "left")
-        tuples = _tuples_of_short_statements(marked.where("finished IS NULL")).unionByName(
-            _tuples_of_long_statements(marked.where("finished"))
+    assigned = checkpoint(_statement_lines(lines, block_lines)).rows
+    is_flat = _after_table().rlike(rf"^(?:{_FLAT_TUPLE})*+{_UNTIL_OPENING}\z")
+    is_large = F.sum(F.octet_length("text")) > block_lines * BYTES_PER_ROW
+    is_hard = F.max("closes") & (is_large | ~F.bool_and(is_flat))
+    hard = checkpoint(assigned.groupBy(*STATEMENT).agg(is_hard.alias("is_hard")).where("is_hard"))
+
+    if hard.count:
+        marked = Lookup.of(hard.rows).joined_to(assigned, STATEMENT, "left")
+        tuples = _tuples_by_pattern(marked.where("is_hard IS NULL")).unionByName(
+            _tuples_by_counting(marked.where("is_hard"))
         )
-
-    values = F.regexp_extract_all(F.concat(F.lit(","), "tuple"), F.lit(_VALUE_AFTER_COMMA), 1)
+    else:
+        tuples = _tuples_by_pattern(assigned)
     return tuples.select(
         "file_path",
         F.col("opened_at").alias("line_no"),
         (F.col("tuple_index") + 1).cast("int").alias("tuple_no"),
         "head",
         "table_name",
-        F.transform(F.transform(values, trimmed), _cell).alias("cells"),
+        F.transform(F.transform("values", trimmed), _cell).alias("cells"),
     )
 
 
@@ -117,47 +115,77 @@ def _concatenated(order: list[str], separator: str = "") -> Column:
     return F.array_join(ordered_list("text", *order), separator).alias("text")
 
 
-def _tuples_in(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_NEXT_TUPLE), 1)
+def _up_to_table() -> Column:
+    """An opening line up to its table's name, in which quotes and parentheses mean nothing."""
+    opening = F.when(F.col("line_no") == F.col("opened_at"), F.regexp_substr("text", F.lit(_TABLE)))
+    return F.coalesce(opening, F.lit(""))
 
 
-def _parsed(statements: DataFrame) -> DataFrame:
-    """Split the text of statements into ``head``, ``table_name`` and the list of ``tuples``."""
+def _after_table() -> Column:
+    return F.substr("text", F.length(_up_to_table()) + 1)
+
+
+def _headed(statements: DataFrame) -> DataFrame:
+    """Add the ``head`` and ``table_name`` that a statement's text starts with."""
     headed = statements.withColumn("head", F.regexp_substr("text", F.lit(_HEAD)))
-    return headed.select(
-        *STATEMENT,
-        "head",
-        F.lower(F.translate(F.regexp_extract("head", _TABLE, 1), "`", "")).alias("table_name"),
-        _tuples_in(F.substr("text", F.length("head") + 1)).alias("tuples"),
-    )
+    name = F.lower(F.translate(F.regexp_extract("head", _TABLE, 1), "`", ""))
+    return headed.withColumn("table_name", name)
 
 
-def _exploded(parsed: DataFrame) -> DataFrame:
-    each_tuple = F.posexplode("tuples").alias("tuple_index", "tuple")
-    return parsed.select(*STATEMENT, "head", "table_name", each_tuple)
+def _between_commas(inside_tuple: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), inside_tuple), F.lit(_VALUE_AFTER_COMMA), 1)
 
 
-def _tuples_of_short_statements(lines: DataFrame) -> DataFrame:
-    statements = lines.groupBy(*STATEMENT).agg(
-        _concatenated(["line_no"], " "), F.max("closes").alias("closes")
-    )
-    return _exploded(_parsed(statements.where("closes")))
+def _parentheses(text: Column) -> tuple[Column, Column]:
+    """How many parentheses a text opens and closes outside its strings."""
+    unquoted = F.regexp_replace(text, r"'[^']*+'?", "")
+    return F.regexp_count(unquoted, F.lit(r"\(")), F.regexp_count(unquoted, F.lit(r"\)"))
+
+
+def _calls_rejoined(parts: Column) -> Column:
+    """Undo the cuts at those commas that lie inside a value such as ``f(1, 2)``."""
+
+    def add(values: Column, part: Column) -> Column:
+        last = F.try_element_at(values, F.lit(-1))
+        openings, closings = _parentheses(last)
+        earlier = F.slice(values, 1, F.size(values) - 1)
+        longer = F.array_append(earlier, F.concat_ws(",", last, part))
+        return F.when(openings > closings, longer).otherwise(F.array_append(values, part))
 
+    return F.aggregate(parts, F.array().cast("array<string>"), add)
 
-def _tuples_of_long_statements(lines: DataFrame) -> DataFrame:
-    """The first two pieces hold the head and any column list; each later piece is one tuple."""
+
+def _tuples_by_pattern(lines: DataFrame) -> DataFrame:
+    # An unfinished statement yields nothing and may be of any size, so it is not gathered.
+    finished = lines.join(lines.where("closes").select(*STATEMENT), STATEMENT, "left_semi")
+    statements = _headed(finished.groupBy(*STATEMENT).agg(_concatenated(["line_no"], " ")))
+    body = F.substr("text", F.length("head") + 1)
+    each_tuple = F.posexplode(F.regexp_extract_all(body, F.lit(rf"\G{_FLAT_TUPLE}"), 1))
+    origin = [*STATEMENT, "head", "table_name"]
+    tuples = statements.select(*origin, each_tuple.alias("tuple_index", "tuple"))
+    return tuples.select(*origin, "tuple_index", _between_commas("tuple").alias("values"))
+
+
+def _tuples_by_counting(lines: DataFrame) -> DataFrame:
+    """Each closed piece ends with a tuple, except that the first may end with a column list."""
     pieces = checkpoint(_pieces(lines)).rows
-    heads = _parsed(pieces.where("piece < 2").groupBy(*STATEMENT).agg(_concatenated(["piece"])))
-    starts = Lookup.of(heads.where("size(tuples) > 0"))
-    later = starts.joined_to(pieces.where("piece >= 2"), STATEMENT)
-    return _exploded(starts.rows).unionByName(
-        later.select(
-            *STATEMENT,
-            "head",
-            "table_name",
-            F.expr("size(tuples) + piece - 2 AS tuple_index"),
-            F.explode(_tuples_in("text")).alias("tuple"),
-        )
+    starts = pieces.where("piece < 2").groupBy(*STATEMENT)
+    starts = starts.agg(F.max("lead").alias("lead"), _concatenated(["piece"]))
+    heads = _headed(starts.withColumn("text", F.concat("lead", "text"))).selectExpr(
+        *STATEMENT,
+        "head",
+        "table_name",
+        "int(contains(substr(head, length(lead) + 1), '(')) AS first_piece",
+    )
+    headed = Lookup.of(heads).joined_to(pieces.where("is_closed"), STATEMENT)
+    inside = F.regexp_extract("text", rf"(?s)^{_UNTIL_OPENING}\((.*)\)\z", 1)
+    parts = _between_commas(inside)
+    return headed.where("piece >= first_piece").select(
+        *STATEMENT,
+        "head",
+        "table_name",
+        F.expr("piece - first_piece AS tuple_index"),
+        F.when(inside.contains("("), _calls_rejoined(parts)).otherwise(parts).alias("values"),
     )
 
 
@@ -172,15 +200,14 @@ def _pieces(lines: DataFrame) -> DataFrame:
     def scanned(scan: Callable[..., DataFrame], rows: DataFrame, **values: Column) -> DataFrame:
         return scan(checkpoint(rows).rows, STATEMENT, "block", order, **values)
 
-    after_each_closing = F.split(F.concat("text", F.lit(" ")), r"(?<=\))")
-    parts = lines.select(
-        *STATEMENT, "block", "line_no", F.posexplode(after_each_closing).alias("part_no", "text")
-    )
+    after_each_closing = F.split(F.concat(_after_table(), F.lit(" ")), r"(?<=\))")
+    each_part = F.posexplode(after_each_closing).alias("part_no", "text")
+    led = lines.withColumn("lead", _up_to_table())
+    parts = led.select(*STATEMENT, "block", "line_no", "lead", each_part)
 
     parts = scanned(with_preceding_sum, parts, quotes_before=F.regexp_count("text", F.lit("'")))
     reopened = F.expr("""IF(quotes_before % 2 = 1, "'" || text, text)""")
-    unquoted = F.regexp_replace(reopened, r"'[^']*+'?", "")
-    openings, closings = (F.regexp_count(unquoted, F.lit(rf"\{bracket}")) for bracket in "()")
+    openings, closings = _parentheses(reopened)
     parts = parts.withColumns({"closings": closings, "deepening": openings - closings})
 
     parts = scanned(with_preceding_sum, parts, depth_before=F.col("deepening"))
@@ -189,4 +216,6 @@ def _pieces(lines: DataFrame) -> DataFrame:
     parts = scanned(with_preceding_max, parts, strays=F.greatest(-depth, F.lit(0)))
     ends_piece = (F.col("closings") > 0) & (depth + or_zero("strays") == 0)
     parts = scanned(with_preceding_sum, parts, piece=ends_piece.cast("int"))
-    return parts.groupBy(*STATEMENT, "piece").agg(_concatenated(order))
+    return parts.groupBy(*STATEMENT, "piece").agg(
+        _concatenated(order), F.max("lead").alias("lead"), F.max(ends_piece).alias("is_closed")
+    )

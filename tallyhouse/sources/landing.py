@@ -21,14 +21,15 @@ def read_lines(
     """``file_path``, ``line_no`` and ``line_text`` of the landed files whose names end as given.
 
     ``landing_path`` is a text file, a folder tree of them, or a ``.parquet`` archive that holds
-    such lines already. An unreadable file is an error unless ``skip_unreadable`` is set.
+    such lines already. A file that cannot be read to its end is an error or, with
+    ``skip_unreadable``, gives no lines at all.
     """
     if is_archive(landing_path):
         archive = spark.read.schema(LINES_DDL).parquet(str(landing_path))
         return archive.where(F.col("file_path").endswith(ending))
-    return read_text_files(
-        spark, landing_path, pathGlobFilter=f"*{ending}", ignoreCorruptFiles=skip_unreadable
-    )
+    if skip_unreadable:
+        return _read_intact_files(spark, landing_path, ending)
+    return read_text_files(spark, landing_path, pathGlobFilter=f"*{ending}")
 
 
 def read_named_files(spark: SparkSession, landing_path: str, name: str) -> DataFrame:
@@ -61,18 +62,45 @@ def scan_files(spark: SparkSession, path: str, file_format: str, **options: obje
     return rows.withColumn("file_path", F.substr(full_path, F.lit(len(folder) + 2)))
 
 
+def list_files(spark: SparkSession, path: str, *endings: str) -> DataFrame:
+    """The ``file_path`` and ``length`` of the files with one of the endings. None is opened."""
+    files = scan_files(spark, path, "binaryFile", pathGlobFilter=f"*{{{','.join(endings)}}}")
+    return files.select("file_path", "length")
+
+
 def read_text_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """Large files are read in parallel splits; a line's number adds up the splits before it."""
+    """The numbered lines of text files. Large files are read in parallel splits."""
     text = scan_files(spark, path, "text", **options)
-    lines = checkpoint(
-        text.select(
-            "file_path",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        )
-    ).rows
+    return _numbered(_placed(text.withColumnRenamed("value", "line_text")))
+
+
+def _read_intact_files(spark: SparkSession, path: str, ending: str) -> DataFrame:
+    """Spark keeps what it read before an error, so the bytes read are held against the listing.
+
+    Its own choice of line ends would hide how many bytes they take. So it cuts at LF alone.
+    """
+    options = {"pathGlobFilter": f"*{ending}", "lineSep": "\n", "ignoreCorruptFiles": True}
+    each_line = F.posexplode(F.split(F.regexp_replace("value", r"\r\z", ""), "\r"))
+    size = F.octet_length("value") + 1
+    text = scan_files(spark, path, "text", **options).withColumn("size", size)
+    cut = text.select("file_path", "_metadata", "size", each_line.alias("cut_no", "line_text"))
+    lines = _placed(cut, F.expr("IF(cut_no = 0, size, 0) AS size"))
+
+    read = lines.groupBy("file_path").agg(F.sum("size").alias("size"))
+    compared = read.join(list_files(spark, path, ending), "file_path")
+    # The last line may lack its LF, and a byte order mark of three bytes is not passed on.
+    intact = compared.where("length - size IN (-1, 0, 2, 3)").select("file_path")
+    return _numbered(Lookup.of(intact).joined_to(lines, ["file_path"], "left_semi"))
+
+
+def _placed(text: DataFrame, *others: Column) -> DataFrame:
+    split = F.col("_metadata.file_block_start").alias("split")
+    place = F.monotonically_increasing_id().alias("place")
+    return checkpoint(text.select("file_path", split, place, "line_text", *others)).rows
+
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A line's number adds up the lines of the splits before its own."""
     splits = lines.groupBy("file_path", "split").agg(
         F.count("*").alias("line_count"), F.max("place").alias("last_place")
     )

@@ -10,6 +10,7 @@ from tallyhouse.plans.load.keys import with_names
 from tallyhouse.schemas import PROFIT_LOSS, RAW_COMPANIES, RAW_PROFIT_LOSS, RAW_TABLES, RawTable
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.landing import landing_archive
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.comparing import assert_matches_sql
@@ -19,8 +20,8 @@ from tests.tables import write_files, write_tables
 def from_dumps(folder: str, raw: RawTable):
     for *_, table, cells, _ in brute_force.dump_tuples(folder):
         values = cells if raw is RAW_COMPANIES else cells[1:]
-        if table == raw.file_stem and len(values) == len(raw.cells):
-            yield dict(zip(raw.cells, values, strict=True))
+        if table == raw.file_stem:
+            yield dict(zip(raw.cells, values, strict=True)) if len(values) == len(raw.cells) else {}
 
 
 def from_sheets(folder: str, raw: RawTable):
@@ -81,9 +82,10 @@ def test_a_warehouse_can_be_built_from_sheets_alone(spark, tmp_path):
 def test_dumped_cells_follow_their_column_list(spark, tmp_path, caplog):
     dump = "INSERT INTO profitandloss (`PAT`, id, year,ticker) VALUES (5, 1, 'TTM', 'A'), (6, 2);"
     run_delivery_from_dumps(spark, write_files(tmp_path / "in", {"dump.sql": dump}), tmp_path)
-    (row,) = Delivery(spark, tmp_path).read(RAW_PROFIT_LOSS).collect()
+    row, misfit = sorted(Delivery(spark, tmp_path).read(RAW_PROFIT_LOSS).collect())
     assert (row.company_id, row.year, row.sales, row.net_profit) == ("A", "TTM", None, "5")
-    assert "1 tuples for raw_profit_loss" in caplog.text
+    assert "1 tuples for raw_profit_loss" in caplog.text and not any(misfit[1:])
+    assert TableStore(spark, tmp_path).read("misfit_tuples").first().cells == ["6", "2"]
 
 
 def test_dumps_without_companies_or_statements_deliver_nothing(spark, tmp_path):

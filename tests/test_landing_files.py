@@ -13,6 +13,7 @@ from tallyhouse.plans.clean import remarks, sheets
 from tallyhouse.plans.extract import csv_datasets, dump_tables, workbooks
 from tallyhouse.plans.load import from_dumps
 from tallyhouse.schemas import COLUMN_ALIASES, PROFIT_LOSS, SOURCE_TABLES
+from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.landing import landing_archive, read_lines
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
@@ -102,9 +103,22 @@ def test_a_dump_file_becomes_one_csv_table_per_name(spark, tmp_path, caplog):
     counts = dump_tables.run_listed_table_extract(spark, dump, tmp_path, ["companies", "cashflow"])
     assert counts == {"companies": 3}
     assert "no rows for cashflow" in caplog.text
-    written = tmp_path.glob("dump_tables/*/table_name=companies/part-*")
-    rows = [row for file in written for row in csv.reader(file.read_text().splitlines())]
-    assert ["dump.sql", "6", "1", "A", "it's (x), y", "", ""] in rows
+    (written,) = tmp_path.glob("dump_tables/*/table_name=companies")
+    table = spark.read.csv(f"{written}/*.csv", header=True)
+    assert table.columns[:5] == ["file_path", "line_no", "tuple_no", "cell_count", "cell_1"]
+    assert ("dump.sql", "6", "1", "4", "A", "it's (x), y", None, None) in table.collect()
+
+
+@pytest.mark.parametrize("sizes", ["spark", "tiny_tasks"])
+def test_a_deeply_nested_value_comes_out_with_all_its_neighbours(spark, request, tmp_path, sizes):
+    request.getfixturevalue(sizes)
+    deep = "f(1, " * 100 + "')'" + ")" * 100
+    dump = f"INSERT INTO `it's(1)` (a, b) VALUES (1, 'x'),\n(2, {deep}), (3, 'y');\n"
+    landed = write_files(tmp_path / "in", {"dump.sql": f"{dump}INSERT INTO t VALUES (4);"})
+    assert dump_tables.run_dump_extract(spark, landed, tmp_path) == {"it's(1)": 3, "t": 1}
+    tuples = dump_tables.read_dump_tables(spark, tmp_path).select("tuple_no", "cells")
+    expected = [(1, ["1", "x"]), (2, ["2", deep]), (3, ["3", "y"]), (1, ["4"])]
+    assert_same_rows(tuples.collect(), expected)
 
 
 @pytest.mark.parametrize("files", [{"a.txt": "INSERT INTO t VALUES (1);"}, {"dump.sql": "-- x"}])
@@ -177,6 +191,18 @@ def test_an_unreadable_sheet_does_not_stop_the_others(spark, tmp_path):
     ]
 
 
+def test_a_sheet_that_fails_half_way_gives_no_rows_and_is_reported(spark, tmp_path, caplog):
+    landed = write_files(tmp_path / "in", {"good.sheet.csv": "\ufeffa,b\r\n1,2\r3,4\n"})
+    (SharedPath(spark, landed) / "bad.sheet.csv").create_text("a,b" + "\n1,2" * 50_000)
+    # The damage is made up: one byte no longer matches the checksum that was written with it.
+    with open(f"{landed}/bad.sheet.csv", "r+b") as file:
+        file.seek(150_000)
+        file.write(b"9")
+    run = workbooks.run_workbook_extract(spark, landed, tmp_path)
+    assert sorted(run.report.collect()) == [("bad.sheet.csv", None, 0), ("good.sheet.csv", 1, 2)]
+    assert (run.unusable_count, run.row_count) == (1, 2) and "bad.sheet.csv" in caplog.text
+
+
 def test_column_aliases(spark, folder):
     expected = set()
     for path, _, headings, _ in statement_sheet_rows(folder):
