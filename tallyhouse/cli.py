@@ -96,8 +96,8 @@ def _reading(annotation) -> dict:
         Mapping: {"type": json.loads, "metavar": "JSON"},
         Feed: {
             "type": lambda text: Feed(**json.loads(text)),
-            "help": "JSON with path and progress_dir, and optionally file_format, files_per_batch"
-            " and poll_seconds",
+            "help": "JSON with path and progress_dir, and optionally file_format, files_per_batch,"
+            " poll_seconds and max_file_age",
         },
         Database: {"metavar": "FILE", "help": "a JSON file with url and optionally properties"},
     }

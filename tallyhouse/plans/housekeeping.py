@@ -1,28 +1,10 @@
-"""Keep a folder of tables tidy after many commits."""
-
-from collections.abc import Sequence
-from dataclasses import replace
+"""Find what a folder of tables no longer needs after many commits."""
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.store import TableStore
-
-
-def run_compaction(spark: SparkSession, folder: str, table: str, order_by: Sequence[str]) -> int:
-    """Rewrite a Parquet table into well-sized files in the given order; return its row count.
-
-    Streams add small files with every batch. Ordering by what they mostly change, such as
-    ``year_id`` or ``interval_start``, also lets later batches rewrite fewer files.
-    """
-    store = TableStore(spark, folder)
-    rows = store.read(table)
-    # The other columns break ties, so that a single period can span many files.
-    order = list(dict.fromkeys([*order_by, *rows.columns]))
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    compacted = replace(store.stage(table, ordered), adopted=store.version(table).adopted)
-    store.commit(compacted)
-    return compacted.rows_written
+from tallyhouse.sources.warehouse import is_part
 
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -33,7 +15,9 @@ def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
     store, root = TableStore(spark, folder), SharedPath(spark, folder)
     unused = []
     for name in store.committed_names():
-        paths = store.version(name).paths
-        in_use = {*paths, *(path.rpartition("/")[0] for path in paths)}
-        unused += [path for path in (root / name).children() if path not in in_use]
+        in_use = set(store.version(name).paths)
+        partly_in_use = {path.rpartition("/")[0] for path in in_use}
+        for write in (root / name).children():
+            parts = filter(is_part, SharedPath(spark, write).children())
+            unused += sorted(set(parts if write in partly_in_use else [write]) - in_use)
     return unused

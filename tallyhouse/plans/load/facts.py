@@ -56,25 +56,32 @@ def stage_fact(
     read: DataFrame,
     on_zero: float | None = None,
 ) -> StagedLoad:
-    """Merge keyed rows into a fact, rewriting only the files that hold one of their keys.
+    """Merge keyed rows into a fact, reading and rewriting only the periods that they belong to.
 
-    A fact that was adopted from elsewhere is rewritten whole once, to add its derived figures.
+    Figures are derived for the delivered rows alone, so other rows keep what another load gave
+    them. A fact that was adopted from elsewhere is rewritten whole once, to add those it lacks.
     """
     numbered = with_new_ids(incoming, fact.key, "id", warehouse.highest_id("id", [fact]))
-    stored, bystanders, untouched = warehouse.table_or_empty(fact), [], []
-    if warehouse.has(fact.name) and not warehouse.version(fact.name).adopted:
+    is_adopted = warehouse.has(fact.name) and warehouse.version(fact.name).adopted
+    stored, bystanders, touched = warehouse.table_or_empty(fact), [], None
+    if warehouse.is_in_parts(fact) and not is_adopted:
         numbered = checkpoint(numbered).rows
         keys = Lookup.of(numbered.select(*fact.key))
-        stored, untouched = warehouse.files_holding(fact, keys)
+        touched = warehouse.portion(fact, keys.rows)
+        stored = touched.rows
         if keys.is_small:
-            # Rows that merely share a file with a delivered key are copied without a shuffle.
+            # Rows that merely share a period with a delivered key bypass the outer join.
             others = stored.join(keys.hinted, fact.key, "left_anti")
             bystanders = [others.withColumn("load_action", F.lit(KEPT))]
             stored = stored.join(keys.hinted, fact.key, "left_semi")
-    # Joining by period first leaves each file in period order, so reads of one period skip pages.
-    merged = union_all([upsert(stored, numbered, ["year_id", "company_id"], update), *bystanders])
-    derived = merged.withColumns(derived_figures(fact, on_zero))
-    return stage_merged(warehouse, fact, derived, read, untouched)
+    merged = union_all([upsert(stored, numbered, fact.key, update), *bystanders])
+
+    is_delivered = F.col("load_action") != KEPT
+    derived = {
+        name: F.when(is_delivered | F.isnull(name) & is_adopted, figure).otherwise(F.col(name))
+        for name, figure in derived_figures(fact, on_zero).items()
+    }
+    return stage_merged(warehouse, fact, merged.withColumns(derived), read, touched)
 
 
 def load_facts(
@@ -143,6 +150,7 @@ def _preview(spark: SparkSession, data_dir: str, fact: Table) -> DataFrame:
     trial = Warehouse(spark, data_dir).scratch_copy()
     run_fact_load(spark, data_dir, trial.folder, fact.name)
     loaded = trial.reopened()
+    derived = named(derived_figures(fact, on_zero=0.0))
     return with_names(loaded.audited(fact), loaded).select(
-        "symbol", *PERIOD_KEY, *_replaced_figures(fact), *derived_figures(fact), "load_action"
+        "symbol", *PERIOD_KEY, *_replaced_figures(fact), *derived, "load_action"
     )

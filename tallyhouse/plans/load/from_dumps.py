@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import fiscal_year
+from tallyhouse.functions.ratios import margin_pct
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.merge import last_per_key
 from tallyhouse.plans.clean.statements import identified, typed_amounts
@@ -91,5 +92,5 @@ def preview_dump_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Warehouse(spark, data_dir).scratch_copy()
     raw_dir, clean_dir = new_scratch_folder(spark), new_scratch_folder(spark)
     run_dump_to_warehouse(spark, landing_archive(data_dir), raw_dir, clean_dir, trial.folder)
-    figures = [*RAW_PROFIT_LOSS.stored_amounts, "net_profit_margin_pct"]
+    figures = [*RAW_PROFIT_LOSS.stored_amounts, margin_pct().alias("net_profit_margin_pct")]
     return trial.reopened().audited(PROFIT_LOSS).select(*FACT_KEY, *figures, "load_action")

@@ -1,7 +1,7 @@
 """What all loads share: writing a merged table, accounting for its rows, and committing."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from tallyhouse.operators.merge import INSERTED, UPDATED
 from tallyhouse.schemas import Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Version
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Portion, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +41,9 @@ def stage_merged(
     table: Table,
     merged: DataFrame,
     read: DataFrame,
-    untouched: Sequence[str] = (),
+    replaced: Portion | None = None,
 ) -> StagedLoad:
-    """Write an upsert's result beside any ``untouched`` files, and account for all rows ``read``.
+    """Write an upsert's result in place of a table or a portion, and account for the rows read.
 
     ``merged`` says in ``copies`` how many read rows each delivered key stands for. The figures
     are observed during the write, so they take no further pass over the table.
@@ -54,12 +54,9 @@ def stage_merged(
         "inserted": F.count_if(action == INSERTED),
         "updated": F.count_if(action == UPDATED),
     }
-    version, rows_read = run_together(
-        warehouse.spark, [lambda: warehouse.stage(table.name, merged, **metrics), read.count]
-    )
+    steps = [lambda: warehouse.stage_portion(table, merged, replaced, **metrics), read.count]
+    version, rows_read = run_together(warehouse.spark, steps)
     loadable, inserted, updated = (version.observed[name] for name in metrics)
-    kept_files = Version(table.name, untouched, table.ddl)
-    rows_untouched = warehouse.read_version(kept_files).count() if untouched else 0
     report = LoadReport(
         table_name=table.name,
         rows_read=rows_read,
@@ -67,9 +64,9 @@ def stage_merged(
         rows_duplicate=loadable - inserted - updated,
         rows_inserted=inserted,
         rows_updated=updated,
-        rows_after=version.rows_written + rows_untouched,
+        rows_after=version.row_count,
     )
-    return StagedLoad(version.keeping(untouched), report)
+    return StagedLoad(version, report)
 
 
 def commit_loads(warehouse: Warehouse, loads: Iterable[StagedLoad]) -> list[LoadReport]:

@@ -17,11 +17,15 @@ PERIOD_KEY = ["fiscal_year", "period_name"]
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table: its name, the columns that identify a row, and every column's SQL type."""
+    """A stored table: its name, the columns that identify a row, and every column's SQL type.
+
+    With ``part_by``, SQL over the key, it is stored as one folder for each value of that.
+    """
 
     name: str
     key: list[str]
     columns: Mapping[str, str]
+    part_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -33,7 +37,8 @@ def _amounts(*names: str) -> dict[str, str]:
 
 
 def _fact(name: str, figures: Mapping[str, str]) -> Table:
-    return Table(name, FACT_KEY, dict.fromkeys(["id", *FACT_KEY], "bigint") | dict(figures))
+    columns = dict.fromkeys(["id", *FACT_KEY], "bigint") | dict(figures)
+    return Table(name, FACT_KEY, columns, part_by="year_id")
 
 
 DIM_SECTOR = Table("dim_sector", ["sector_name"], {"sector_id": "bigint", "sector_name": "string"})

@@ -40,6 +40,7 @@ class Version:
     """Where one state of a table lies, and the aggregates observed while it was written.
 
     An ``adopted`` table holds rows as another system left them, so it may lack derived columns.
+    If its ``paths`` are parts of several writes, ``latest_write`` is the folder of the last one.
     """
 
     name: str
@@ -48,14 +49,16 @@ class Version:
     file_format: str = "parquet"
     observed: Mapping[str, Any] = field(default_factory=dict)
     adopted: bool = False
+    latest_write: str | None = None
+    rows_untouched: int = 0
 
     @property
     def rows_written(self) -> int:
         return self.observed["row_count"]
 
-    def keeping(self, earlier_paths: Sequence[str]) -> Self:
-        """This write together with earlier files that stay part of the table."""
-        return replace(self, paths=[*earlier_paths, *self.paths])
+    @property
+    def row_count(self) -> int:
+        return self.rows_written + self.rows_untouched
 
 
 class TableStore:

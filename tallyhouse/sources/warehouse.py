@@ -1,7 +1,11 @@
-"""The star warehouse: a table store whose tables have declared columns."""
+"""The star warehouse: a table store whose tables have declared columns.
+
+Large tables are partitioned, the facts by period. A change rewrites the parts that it touches, and
+its commit names those folders beside the ones that stay.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +15,25 @@ from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.merge import KEPT
 from tallyhouse.schemas import DIM_COMPANY, DIM_YEAR, FACT_KEY, TTM_YEAR, WAREHOUSE_TABLES, Table
-from tallyhouse.sources.files import SharedPath, path_of
+from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.store import TableStore, Version
 
 SMALL_DIMENSION_BYTES = 2 << 20
+PART = "part"
+# Every write records the greatest value of these, so that giving out new ids scans no fact.
+ID_COLUMNS = ["id", *FACT_KEY]
+
+
+def is_part(path: str) -> bool:
+    return path.rpartition("/")[2].startswith(f"{PART}=")
+
+
+@dataclass(frozen=True)
+class Portion:
+    """The stored ``rows`` of some parts of a table, and the folders of all other parts."""
+
+    rows: DataFrame
+    other_paths: Sequence[str] = ()
 
 
 class Warehouse(TableStore):
@@ -36,7 +55,8 @@ class Warehouse(TableStore):
     def audited(self, table: Table) -> DataFrame:
         """A table with what its latest load did to each row, and from which delivered row."""
         rows = self.read(table.name, f"{table.ddl}, load_action string, row_no bigint")
-        latest_write = self.version(table.name).paths[-1].rpartition("/")[2]
+        version = self.version(table.name)
+        latest_write = (version.latest_write or version.paths[-1]).rpartition("/")[2]
         rewritten = F.col("_metadata.file_path").contains(latest_write)
         action = F.when(rewritten, F.col("load_action")).otherwise(KEPT)
         return rows.withColumn("load_action", action)
@@ -80,12 +100,20 @@ class Warehouse(TableStore):
         return aligned.where("_complete").drop("_complete")
 
     def highest_id(self, column: str, tables: Iterable[Table] = WAREHOUSE_TABLES) -> Column:
-        """A subquery for the greatest value of an id column in any of the tables, at least 0."""
-        holders = [table for table in tables if column in table.columns and self.has(table.name)]
-        if not holders:
-            return F.lit(0)
-        ids = union_all(self.table(table).select(column) for table in holders)
-        return ids.agg(F.greatest(F.max(column), F.lit(0))).scalar()
+        """The greatest value of an id column in any of the tables, at least 0.
+
+        Only a table for which no write has recorded it is scanned, by a subquery.
+        """
+        highest = F.lit(0)
+        for table in tables:
+            if column in table.columns and self.has(table.name):
+                recorded = self.version(table.name).observed
+                if f"highest_{column}" in recorded:
+                    own = F.lit(recorded[f"highest_{column}"]).cast(table.columns[column])
+                else:
+                    own = self.table(table).agg(F.max(column)).scalar()
+                highest = F.greatest(highest, own)
+        return highest
 
     def scratch_copy(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> Self:
         """A disposable warehouse for dry runs. It refers to this one's files and copies no rows."""
@@ -93,44 +121,73 @@ class Warehouse(TableStore):
         copy.commit(*(self.version(table.name) for table in tables if self.has(table.name)))
         return copy
 
-    def matching(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of ``rows``, which should be checkpointed.
+    def portion(self, table: Table, rows: DataFrame) -> Portion:
+        """The parts that the keys of ``rows`` belong to; all of a table that has no parts yet."""
+        if not self.is_in_parts(table):
+            return Portion(self.table_or_empty(table))
+        wanted = {f"{PART}={row[0]}" for row in rows.selectExpr(table.part_by).distinct().collect()}
+        paths = self.version(table.name).paths
+        others = [path for path in paths if path.rpartition("/")[2] not in wanted]
+        if own := sorted(set(paths) - set(others)):
+            return Portion(self.read_version(Version(table.name, own, table.ddl)), others)
+        return Portion(literal_table(self.spark, [], table.ddl), others)
 
-        For a small batch this is a plain scan, where an outer join would shuffle the whole table.
-        """
-        return _with_keys_of(Lookup.of(rows.select(*table.key)), self.table_or_empty(table))
+    def is_in_parts(self, table: Table) -> bool:
+        return self.has(table.name) and all(map(is_part, self.version(table.name).paths))
 
-    def files_holding(self, table: Table, keys: Lookup) -> tuple[DataFrame, list[str]]:
-        """All rows of the files that hold any of the keys, and the paths of the other files.
+    def matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``, which should be checkpointed.
 
-        The files are found by one scan of the key columns.
+        For a small batch this is a plain scan of its own parts, without a shuffle.
         """
-        stored = self.table(table)
-        located = stored.select(*table.key, "_metadata.file_path")
-        hits = _with_keys_of(keys, located).select("file_path").distinct()
-        touched = {path_of(hit.file_path) for hit in hits.collect()}
-        others = sorted(set(map(path_of, stored.inputFiles())) - touched)
-        if not touched:
-            return stored.limit(0), others
-        return self.read_version(Version(table.name, sorted(touched), table.ddl)), others
-
-    def stage_append(self, table: Table, rows: DataFrame) -> Version:
-        """Stage the table with more rows, writing only those."""
-        earlier = self.version(table.name).paths if self.has(table.name) else []
-        return self.stage(table.name, rows.select(*table.columns)).keeping(earlier)
+        keys = Lookup.of(rows.select(*table.key))
+        return _with_keys_of(keys, self.portion(table, keys.rows).rows)
+
+    def stage(self, name: str, rows: DataFrame, /, *layout, **options) -> Version:
+        """As for any table store, but recording the highest ids as well."""
+        highest = {f"highest_{ids}": F.max(ids) for ids in ID_COLUMNS if ids in rows.columns}
+        return super().stage(name, rows, *layout, **options, **highest)
+
+    def stage_portion(
+        self, table: Table, rows: DataFrame, replaced: Portion | None = None, **metrics: Column
+    ) -> Version:
+        """Stage the table with ``rows`` in place of a portion of it, by default of all of it."""
+        if not table.part_by:
+            return self.stage(table.name, rows, **metrics)
+        by_part = rows.withColumn(PART, F.expr(table.part_by)).hint("rebalance", PART)
+        in_order = by_part.sortWithinPartitions(PART, *table.key)
+        written = self.stage(table.name, in_order, partition_by=[PART], **metrics)
+
+        (folder,) = written.paths
+        parts = list(filter(is_part, SharedPath(self.spark, folder).children()))
+        staged = replace(written, paths=parts or [folder], ddl=table.ddl, latest_write=folder)
+        if not (replaced and replaced.other_paths):
+            return staged
+        earlier = self.version(table.name)
+        highest = {
+            name: max(written.observed[name] or 0, earlier.observed[name] or 0)
+            for name in written.observed
+            if name.startswith("highest_")
+        }
+        return replace(
+            staged,
+            paths=[*replaced.other_paths, *parts],
+            observed=written.observed | highest,
+            rows_untouched=earlier.row_count - replaced.rows.count(),
+        )
 
     def stage_patch(self, table: Table, changes: DataFrame) -> Version:
-        """Stage the table with whole rows replaced or added, rewriting only the files they touch.
+        """Stage the table with whole rows replaced or added, rewriting only the parts they touch.
 
-        ``changes`` is read twice and should be checkpointed.
+        ``changes`` is read several times and should be checkpointed.
         """
+        changes = changes.select(*table.columns)
         if not self.has(table.name):
-            return self.stage_append(table, changes)
+            return self.stage_portion(table, changes)
         keys = Lookup.of(changes.select(*table.key))
-        affected, untouched = self.files_holding(table, keys)
-        unchanged = affected.join(keys.hinted, table.key, "left_anti")
-        rows = changes.select(*table.columns).unionByName(unchanged)
-        patched = self.stage(table.name, rows).keeping(untouched)
+        touched = self.portion(table, keys.rows)
+        unchanged = touched.rows.join(keys.hinted, table.key, "left_anti")
+        patched = self.stage_portion(table, changes.unionByName(unchanged), touched)
         return replace(patched, adopted=self.version(table.name).adopted)
 
 

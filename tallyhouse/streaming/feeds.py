@@ -1,5 +1,6 @@
 """Following a folder of arriving files."""
 
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.store import CSV_OPTIONS
 
+REPORTS_WHILE_POLLING = 100
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -24,6 +27,9 @@ class Feed:
     Each job that follows a feed needs its own ``progress_dir`` on shared storage. A run takes all
     files that have arrived, in batches of ``files_per_batch``, and then stops. With
     ``poll_seconds`` it instead looks for new files at that interval until it is stopped.
+
+    Spark remembers each file's name for ``max_file_age`` and passes over a file that is older than
+    that when it arrives. Shorten it for a long-running feed whose files cannot be that late.
     """
 
     path: str
@@ -31,20 +37,23 @@ class Feed:
     file_format: str = "parquet"
     files_per_batch: int = 1000
     poll_seconds: int | None = None
+    max_file_age: str = "36500d"
 
     def stream(self, spark: SparkSession, ddl: str) -> DataFrame:
-        # By default Spark silently passes over a late file that is a week older than the newest.
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": self.max_file_age}
         if self.file_format == "csv":
             options |= {**CSV_OPTIONS, "enforceSchema": False}
         return spark.readStream.load(self.path, self.file_format, ddl, **options)
 
     def drain(self, rows: DataFrame, on_batch: Callable[[DataFrame], Batch]) -> list[Batch]:
-        """Hand over each new batch. After a stop a batch may come again, which must do no harm."""
-        reports = []
+        """Hand over each new batch. After a stop a batch may come again, which must do no harm.
+
+        A polled feed has no end, so only the reports of its latest batches are kept.
+        """
+        reports = deque(maxlen=None if self.poll_seconds is None else REPORTS_WHILE_POLLING)
         writer = rows.writeStream.foreachBatch(lambda batch, _: reports.append(on_batch(batch)))
         self._follow(writer)
-        return reports
+        return list(reports)
 
     def append(self, rows: DataFrame, table_path: str) -> None:
         """Append each new batch to a Parquet table exactly once, through Spark's file sink."""

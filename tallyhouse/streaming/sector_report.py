@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import or_zero
 from tallyhouse.functions.ratios import margin_pct, ratio
-from tallyhouse.operators.lookups import Lookup
+from tallyhouse.operators.frames import union_all
 from tallyhouse.schemas import AMOUNT_SUM, DIM_COMPANY, PROFIT_LOSS, RAW_PROFIT_LOSS, Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Version
@@ -31,6 +31,7 @@ TOTALS = SUMS | dict.fromkeys([*(f"{name}_count" for name in SUMS), "company_cou
 SECTOR_REPORT = Table(
     "sector_report", ["sector_name"], {"sector_name": "string"} | FIGURES | TOTALS
 )
+COUNTED_COMPANIES = Table("counted_companies", ["company_id"], {"company_id": "bigint"})
 
 
 def run_sector_report_stream(spark: SparkSession, feed: Feed, warehouse_dir: str) -> list[Batch]:
@@ -46,16 +47,17 @@ def run_sector_report_stream(spark: SparkSession, feed: Feed, warehouse_dir: str
             steps = [
                 lambda: warehouse.stage_patch(PROFIT_LOSS, changes),
                 lambda: _stage_report(warehouse, _differences(warehouse, changes)),
+                lambda: _stage_counted(warehouse, changes),
             ]
-            fact, report = run_together(spark, steps)
-            warehouse.commit(fact, report, notes=_basis(warehouse, fact))
+            fact, *report = run_together(spark, steps)
+            warehouse.commit(fact, *report, notes=_basis(warehouse, fact))
         return outcome
 
     outcomes = feed.drain(feed.stream(spark, RAW_PROFIT_LOSS.ddl), merge)
     warehouse = Warehouse(spark, warehouse_dir)
     if not _is_current(warehouse):
         basis = _basis(warehouse, warehouse.version(PROFIT_LOSS.name))
-        warehouse.commit(_stage_report(warehouse), notes=basis)
+        warehouse.commit(_stage_report(warehouse), _stage_counted(warehouse), notes=basis)
     return outcomes
 
 
@@ -79,7 +81,7 @@ def _basis(warehouse: Warehouse, fact: Version) -> dict[str, str]:
 
 def _is_current(warehouse: Warehouse) -> bool:
     basis = _basis(warehouse, warehouse.version(PROFIT_LOSS.name))
-    return basis.items() <= warehouse.notes.items()
+    return basis.items() <= warehouse.notes.items() and warehouse.has(COUNTED_COMPANIES.name)
 
 
 def _totals_so_far(warehouse: Warehouse) -> DataFrame:
@@ -90,16 +92,25 @@ def _totals_so_far(warehouse: Warehouse) -> DataFrame:
     return totals.drop("company_id")
 
 
+def _counted(warehouse: Warehouse) -> DataFrame:
+    """The companies that have a row in the fact. They are stored, so that no batch scans it."""
+    if _is_current(warehouse):
+        return warehouse.table(COUNTED_COMPANIES)
+    return warehouse.table(PROFIT_LOSS).select("company_id").distinct()
+
+
+def _stage_counted(warehouse: Warehouse, *arriving: DataFrame) -> Version:
+    companies = union_all(rows.select("company_id") for rows in [_counted(warehouse), *arriving])
+    return warehouse.stage(COUNTED_COMPANIES.name, companies.distinct())
+
+
 def _differences(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """What a batch adds to the totals. A company counts when its first row arrives."""
     in_and_out = "stack(2, 1, revenue, net_profit, -1, replaces.revenue, replaces.net_profit)"
     signed = changes.selectExpr("company_id", f"{in_and_out} AS (sign, revenue, net_profit)")
-    arriving = Lookup.of(changes.select("company_id").distinct()).hinted
-    stored = warehouse.table(PROFIT_LOSS).select("company_id")
-    known = stored.join(arriving, "company_id", "left_semi").distinct()
     return (
         _per_company(warehouse, signed)
-        .join(known.withColumn("company_count", F.lit(0)), "company_id", "left")
+        .join(_counted(warehouse).withColumn("company_count", F.lit(0)), "company_id", "left")
         .fillna({"company_count": 1})
         .drop("company_id")
     )

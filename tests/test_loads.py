@@ -4,7 +4,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.plans.clean.statements import run_statement_cleaning
-from tallyhouse.plans.load import backcast, dimensions, expected_sql, facts, partial
+from tallyhouse.plans.load import backcast, dimensions, expected_sql, facts, from_dumps, partial
 from tallyhouse.plans.load.keys import run_key_mapping, with_names
 from tallyhouse.plans.load.nightly import run_nightly_load
 from tallyhouse.plans.load.reload import run_full_reload
@@ -144,6 +144,32 @@ def test_later_loads_rewrite_only_the_files_they_change(spark, awkward_dir, tria
     assert fact.count() == last.rows_after
 
 
+def test_a_restatement_spares_other_periods_files_and_undelivered_rows(spark, tmp_path):
+    earnings = [f"C{n},Mar {year},{n % 2},5" for n in range(20) for year in (2022, 2023, 2024)]
+    night = {
+        "companies.csv": "id,name" + "".join(f"\nC{n},Firm" for n in range(20)),
+        "profitandloss.csv": "\n".join(["company_id,year,sales,pat", *earnings]),
+    }
+    later = {
+        "profitandloss.csv": "company_id,year,pat" + "".join(f"\nC{n},Mar-23,7" for n in range(8)),
+        "dump.sql": "INSERT INTO profitandloss VALUES (1, 'C9', 'Mar 2023', 2, 1, 1, 0, 1, 1, 0);",
+    }
+    later_dir, warehouse = write_files(tmp_path / "later", later), Warehouse(spark, tmp_path / "w")
+    run_nightly_load(spark, write_files(tmp_path / "night", night), warehouse.folder)
+    before = warehouse.reopened().table(PROFIT_LOSS)
+    assert before.where("revenue = 0 AND net_profit_margin_pct = 0").count() == 30
+
+    partial.run_partial_load(spark, later_dir, warehouse.folder)
+    assert warehouse.reopened().table(PROFIT_LOSS).exceptAll(before).count() == 8
+    from_dumps.run_dump_to_warehouse(spark, later_dir, tmp_path, tmp_path, warehouse.folder)
+    after = warehouse.reopened().table(PROFIT_LOSS)
+    assert (after.exceptAll(before).count(), after.count()) == (9, 60)
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
+    highest = spark.range(1).select(warehouse.reopened().highest_id("id", [PROFIT_LOSS]))
+    assert highest.first() == after.selectExpr("max(id)").first()
+    assert "subquery" not in highest.columns[0].lower()
+
+
 def test_unmapped_rows_are_counted_per_table(spark, awkward_dir):
     sql = f"SELECT source_table, count(*) FROM ({expected_sql.MAPPED_KEYS}) WHERE NOT is_mapped"
     expected = dict(sql_result(awkward_dir, f"{sql} GROUP BY 1")[1])

@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.operators.frames import literal_table
-from tallyhouse.plans.housekeeping import run_compaction, superseded_folders
+from tallyhouse.plans.housekeeping import superseded_folders
 from tallyhouse.schemas import Table
 from tallyhouse.session import new_scratch_folder, run_together, shared_folder
 from tallyhouse.sources.store import ConcurrentCommitError, TableStore
 from tallyhouse.sources.warehouse import Warehouse
 
-PAIRS = Table("pairs", ["k"], {"k": "int", "v": "string"})
+PAIRS = Table("pairs", ["k"], {"k": "int", "v": "string"}, part_by="k DIV 10")
 
 
 def test_staged_tables_appear_together_on_commit(spark, tmp_path):
@@ -78,30 +78,28 @@ def test_csv_tables_keep_every_character(spark, tmp_path):
     assert set(store.read("texts").collect()) == set(rows)
 
 
-def test_a_patch_rewrites_only_the_files_it_touches(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path / "with space %")
-    for rows in [(1, "a"), (2, "b")], [(3, "c"), (4, "d")]:
-        one_file = literal_table(spark, rows, PAIRS.ddl).coalesce(1)
-        warehouse.commit(warehouse.stage_append(PAIRS, one_file))
-    before = set(warehouse.table(PAIRS).inputFiles())
+def patched(warehouse: Warehouse, *rows: tuple) -> set[str]:
+    warehouse.commit(warehouse.stage_patch(PAIRS, literal_table(warehouse.spark, rows, PAIRS.ddl)))
+    return set(warehouse.reopened().table(PAIRS).inputFiles())
+
 
-    changes = literal_table(spark, [(3, None), (5, "e")], PAIRS.ddl)
-    warehouse.commit(warehouse.stage_patch(PAIRS, changes))
-    patched = warehouse.reopened().table(PAIRS)
-    assert sorted(patched.collect()) == [(1, "a"), (2, "b"), (3, None), (4, "d"), (5, "e")]
-    assert len(before & set(patched.inputFiles())) == 1
-    assert len(superseded_folders(spark, warehouse.folder)) == 1
+def test_a_patch_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "with space %")
+    before = patched(warehouse, (1, "a"), (2, "b"), (13, "c"), (14, "d"))
+    after = patched(warehouse, (13, None), (25, "e"))
+    rows = sorted(warehouse.reopened().table(PAIRS).collect())
+    assert rows == [(1, "a"), (2, "b"), (13, None), (14, "d"), (25, "e")]
+    assert len(before & after) == 1 and warehouse.reopened().version(PAIRS.name).row_count == 5
+    assert [Path(path).name for path in superseded_folders(spark, warehouse.folder)] == ["part=1"]
+    assert patched(warehouse) == after
 
 
-def test_compaction_keeps_the_rows_and_supersedes_the_small_files(spark, tmp_path):
+def test_many_patches_leave_one_folder_and_no_small_files_per_part(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    for key in (3, 1, 2):
-        one_row = literal_table(spark, [(key, "v")], PAIRS.ddl)
-        warehouse.commit(warehouse.stage_patch(PAIRS, one_row))
-    assert superseded_folders(spark, tmp_path) == []
-    assert run_compaction(spark, tmp_path, PAIRS.name, ["k"]) == 3
+    assert [len(patched(warehouse, (key, "v"))) for key in (3, 1, 2)] == [1, 1, 1]
+    assert len(warehouse.version(PAIRS.name).paths) == 1
     assert [row.k for row in warehouse.reopened().table(PAIRS).collect()] == [1, 2, 3]
-    assert len(superseded_folders(spark, tmp_path)) == 3
+    assert len(superseded_folders(spark, tmp_path)) == 2
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

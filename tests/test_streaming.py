@@ -140,6 +140,29 @@ def test_quote_snapshots_in_a_zone_that_skips_their_hour(
     assert_matches_sql(snapshots, awkward_dir, expected_sql.QUOTE_SNAPSHOTS)
 
 
+def test_a_batch_with_a_very_old_repeat_reads_only_its_own_days(spark, feed, tmp_path):
+    def send(name: str, *ids_and_days: tuple[int, int]) -> None:
+        rows = [
+            {"quote_id": quote_id, "symbol": "A", "quoted_at": datetime(2025, 6, day), "price": 1}
+            for quote_id, day in ids_and_days
+        ]
+        write_table(Path(feed.path) / f"{name}.parquet", "quotes", rows)
+        quotes.run_quote_snapshot_stream(spark, feed, tmp_path)
+
+    send("history", (1, 1), (2, 2), (3, 3))
+    # The day in between is made unreadable for the time of the next batch.
+    between = {file: file.read_bytes() for file in tmp_path.glob("*/*/part=2025-06-02/*.parquet")}
+    for file in between:
+        file.write_bytes(b"damaged")
+    send("late", (1, 1), (4, 3))
+    for file, content in between.items():
+        file.write_bytes(content)
+
+    snapshots = Warehouse(spark, tmp_path).table(quotes.SNAPSHOTS).collect()
+    assert {row.interval_start.day: row.quote_count for row in snapshots} == {1: 1, 2: 1, 3: 2}
+    assert len(between) == 2
+
+
 def test_arriving_margins_score_like_stored_ones(spark, sample_dir):
     stored = preview_margin_anomalies(spark, sample_dir).collect()
     score_of = {row.margin_pct: row.anomaly_score for row in stored}
