@@ -1,7 +1,8 @@
 """Evaluate measures in a context.
 
 Only the facts that the measures use are read. They are stacked rather than joined, so each
-measure sees all rows of its own fact, and one aggregation computes all of them.
+measure sees all rows of its own fact, and one aggregation computes all of them. A comparison that
+sees past some of the filters gets an aggregation of its own, which is joined back to the cells.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import derived_figures
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import join_null_safe, union_all
+from tallyhouse.operators.lookups import Lookup
 from tallyhouse.plans.measures.library import MEASURES
 from tallyhouse.plans.measures.model import (
     LEVEL_ATTRIBUTES,
@@ -33,22 +35,31 @@ def evaluate(warehouse: Warehouse, names: Sequence[str], context: Context) -> Da
     if not aggregates:
         raise ValueError("At least one measure must aggregate a fact")
 
-    # Filters that a comparison must see past are applied to the finished cells instead.
-    ignored = {a for m in measures.values() if isinstance(m, Comparison) for a in m.ignores}
-    late = {a: values for a, values in context.filters.items() if a in ignored & context.fixed}
     used = [a for m in measures.values() for a in m.attributes if a in context.fixed]
-    grouping = list(dict.fromkeys([*context.by, *used, *late]))
+    grouping = list(dict.fromkeys([*context.by, *used]))
 
-    cells = _aggregated(warehouse, aggregates, context, grouping, late)
+    cells = _aggregated(warehouse, aggregates, context, grouping)
     for name, measure in measures.items():
-        if isinstance(measure, Formula):
-            attributes = (F.col(a) if a in grouping else F.lit(None) for a in measure.attributes)
-            cells = cells.withColumn(name, measure.compute(*map(F.col, measure.needs), *attributes))
-        elif isinstance(measure, Comparison) and context.fixed.intersection(measure.attributes):
-            cells = measure.add(cells, grouping, name)
-        elif isinstance(measure, Comparison):
-            cells = cells.withColumn(name, F.lit(None).cast(measure.sql_type))
-    return _filtered(cells, late).select(*context.by, *names)
+        match measure:
+            case Formula():
+                values = (F.col(a) if a in grouping else F.lit(None) for a in measure.attributes)
+                cells = cells.withColumn(name, measure.compute(*map(F.col, measure.needs), *values))
+            case Comparison(attributes=needed) if needed and context.fixed.isdisjoint(needed):
+                cells = cells.withColumn(name, F.lit(None).cast(measure.sql_type))
+            case Comparison() if context.filters.keys().isdisjoint(measure.ignores):
+                cells = measure.add(cells, grouping, name)
+            case Comparison():
+                wider = _aggregated(warehouse, aggregates, context, grouping, measure.ignores)
+                cells = _attached(cells, measure.add(wider, grouping, name), grouping, name)
+    return cells.select(*context.by, *names)
+
+
+def _attached(cells: DataFrame, others: DataFrame, grouping: Sequence[str], name: str) -> DataFrame:
+    """Give each cell a measure of the other cell that has the same attributes."""
+    own = others.select(*grouping, name)
+    if not grouping:
+        return cells.withColumn(name, own.scalar())
+    return join_null_safe(cells, own, grouping, "left")
 
 
 def _with_inputs(names: Iterable[str]) -> dict[str, Measure]:
@@ -66,18 +77,25 @@ def _aggregated(
     aggregates: Mapping[str, Aggregate],
     context: Context,
     grouping: Sequence[str],
-    late: Mapping[str, Sequence],
+    ignored: Collection[str] = (),
 ) -> DataFrame:
     facts = dict.fromkeys(aggregate.fact for aggregate in aggregates.values())
     latest = {a.latest: a.fact for a in aggregates.values() if a.latest}
     attributes = {*grouping, *context.filters, *latest}
-    early = {name: values for name, values in context.filters.items() if name not in late}
-    rows = _filtered(_fact_rows(warehouse, facts, attributes, context.all_periods), early)
+    heeded = {name: values for name, values in context.filters.items() if name not in ignored}
+    rows = _filtered(_fact_rows(warehouse, facts, attributes, context.all_periods), heeded)
 
     for column, fact in latest.items():
-        own_rows = _fact_rows(warehouse, [fact], attributes, context.all_periods)
-        greatest = _filtered(own_rows, context.filters).agg(F.max(column)).scalar()
-        rows = rows.withColumn(f"latest_{column}", greatest)
+        scope, per = context.filters, []
+        if column in PERIOD_ATTRIBUTES:
+            scope = {name: values for name, values in scope.items() if name in PERIOD_ATTRIBUTES}
+            per = [name for name in grouping if name in PERIOD_ATTRIBUTES]
+        own = _fact_rows(warehouse, [fact], {*scope, column}, context.all_periods)
+        greatest = _filtered(own, scope).groupBy(*per).agg(F.max(column).alias(f"latest_{column}"))
+        if per:
+            rows = Lookup.of(greatest).joined_to(rows, per, "left")
+        else:
+            rows = rows.withColumn(f"latest_{column}", greatest.scalar())
     return rows.groupBy(*grouping).agg(*(F.expr(f"{a.sql} AS {n}") for n, a in aggregates.items()))
 
 

@@ -60,6 +60,15 @@ def _revenue_years_back(years: int) -> Aggregate:
     return _total(PROFIT_LOSS, revenue, latest="fiscal_year")
 
 
+def _past_year_filter(measure: str) -> Comparison:
+    """The measure over all fiscal years, whichever of them the filters allow."""
+
+    def add(cells: DataFrame, grouping: Sequence[str], name: str) -> DataFrame:
+        return cells.withColumn(name, F.col(measure))
+
+    return Comparison([measure], add, [], ["fiscal_year"], AMOUNT_SUM)
+
+
 def _year_before(measure: str) -> Comparison:
     """The measure in exactly the previous fiscal year. The window spans one cell per year."""
 
@@ -140,7 +149,10 @@ MEASURES: dict[str, Measure] = {
     ),
     "current_year": Aggregate(PROFIT_LOSS, "max(latest_fiscal_year)", "fiscal_year"),
     "current_revenue": _revenue_years_back(0),
-    "previous_revenue": _revenue_years_back(1),
+    "shown_previous_revenue": _revenue_years_back(1),
+    "spanned_previous_revenue": _past_year_filter("shown_previous_revenue"),
+    # A cell of several years spans its previous year. For a cell of one year it is another cell.
+    "previous_revenue": Formula(["spanned_previous_revenue", "year_before_revenue"], F.coalesce),
     # Debt
     "avg_debt_to_equity": _mean(BALANCE_SHEET, "debt_to_equity"),
     "avg_interest_coverage": _mean(ANALYSIS, "interest_coverage"),

@@ -47,7 +47,8 @@ class Aggregate:
     """A SQL aggregate over the rows of one fact.
 
     With ``latest``, the SQL may use ``latest_<column>``: that column's greatest value among all
-    the fact's rows within the filters.
+    the fact's rows within the filters. For a period attribute it is the greatest among the periods
+    of the cell, whichever companies are chosen.
     """
 
     fact: Table
@@ -74,7 +75,7 @@ class Comparison:
     """A measure that looks at other cells, even at those hidden by filters that it ``ignores``.
 
     ``add`` gets the cells, the attributes they are grouped by and the name of the column to add.
-    The measure is blank, of type ``sql_type``, unless one of its ``attributes`` is fixed.
+    The measure is blank, of type ``sql_type``, if it has ``attributes`` and none of them is fixed.
     """
 
     needs: Sequence[str]
