@@ -11,16 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checkpoints import Checkpoint, checkpoint
-from tallyhouse.operators.sizing import rows_per_task
+from tallyhouse.operators.sizing import MOST_TASKS
 from tallyhouse.session import run_together
 
 type Point = Sequence[float]
 
 # Seeding steps and stopping distance of each attempt. A few far outliers can use up the seeding
 # and leave MLlib short of centres, or dwarf the other rows so that it stops too early. Such a fit
-# is repeated with the next, costlier pair.
+# is repeated with the next, costlier pair, and after the last one it is mended step by step.
 ATTEMPTS = ((2, 5e-3), (8, 1e-4), (32, 0.0))
 MAX_ITERATIONS = 300
+ROWS_PER_TASK = 50_000
 # A fit has settled if moving its centres to their means would save at most this share of its cost.
 SETTLED_SHARE = 5e-5
 
@@ -57,12 +58,12 @@ def fit_clusterings(
     """One clustering per wanted number of clusters, fitted side by side.
 
     With no more distinct points than clusters, each point is its own cluster. Rows are laid out
-    by ``key`` first, because MLlib's seeding depends on their order.
+    by ``key`` and their number alone, because MLlib's seeding depends on their order and tasks.
     """
     if not saved.count:
         return [Clustering([], [], 0.0) for _ in cluster_counts]
     spark = saved.rows.sparkSession
-    tasks = math.ceil(saved.count / rows_per_task(spark, saved.count))
+    tasks = min(MOST_TASKS, math.ceil(saved.count / ROWS_PER_TASK))
     laid_out = saved.rows.repartition(tasks, key).sortWithinPartitions(key)
     points = checkpoint(laid_out.select(*features)).rows
     distinct = sorted(map(list, points.distinct().take(max(cluster_counts) + 1)))
@@ -85,7 +86,20 @@ def _fit_with_mllib(points: DataFrame, features: Sequence[str], k: int, seed: in
         clustering = _measured(points, features, centres)
         if len(clustering.centres) == k and clustering.settled:
             break
-    return clustering
+    return _mended(points, features, clustering, k)
+
+
+def _mended(points: DataFrame, features: Sequence[str], fit: Clustering, k: int) -> Clustering:
+    """Seed each missing centre at the farthest row, and move centres until they have settled."""
+    for _ in range(k + MAX_ITERATIONS):
+        if len(fit.centres) == k and fit.settled:
+            return fit
+        centres = fit.means
+        if len(centres) < k:
+            distance = F.array_min(squared_distances(features, centres))
+            centres = [*centres, list(points.orderBy(distance.desc(), *features).first())]
+        fit = _measured(points, features, sorted(centres))
+    raise RuntimeError(f"{k} clusters did not settle")
 
 
 def _measured(points: DataFrame, features: Sequence[str], centres: list[Point]) -> Clustering:
