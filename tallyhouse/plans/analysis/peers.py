@@ -23,7 +23,7 @@ PEER_GROUP = ["sector_name", "metric"]
 
 
 def peer_comparison(
-    spark: SparkSession, warehouse_dir: str, symbol: str | None = None
+    spark: SparkSession, warehouse_dir: str, symbol: str | None = None, period: str | None = None
 ) -> DataFrame:
     """Per company and metric: its value, the sector's average, its rank and its percentile.
 
@@ -31,7 +31,7 @@ def peer_comparison(
     all peers with a smaller value. With a ``symbol``, only that company's sector is ranked, and
     an unknown symbol raises ``SymbolNotFound``.
     """
-    profiles = latest_profiles(Warehouse(spark, warehouse_dir))
+    profiles = latest_profiles(Warehouse(spark, warehouse_dir), period)
     if symbol is None:
         return _compared(profiles)
     chosen = for_symbol(profiles, symbol)
@@ -39,12 +39,13 @@ def peer_comparison(
     return sector.join(chosen, "company_id", "left_semi")
 
 
-def peer_radar(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def peer_radar(spark: SparkSession, warehouse_dir: str, period: str | None = None) -> DataFrame:
     """Each company and its sector's average on a scale from the sector's lowest to its highest.
 
     Where all peers are equal there is no scale, and both are drawn half way out.
     """
-    values = checkpoint(_metric_rows(latest_profiles(Warehouse(spark, warehouse_dir)), RADAR_AXES))
+    profiles = latest_profiles(Warehouse(spark, warehouse_dir), period)
+    values = checkpoint(_metric_rows(profiles, RADAR_AXES))
     value, low, high = F.col("metric_value"), F.col("low"), F.col("high")
     sectors = values.rows.groupBy(*PEER_GROUP).agg(
         F.min(value).alias("low"), F.max(value).alias("high"), F.avg(value).alias("mean")
@@ -62,9 +63,11 @@ def peer_radar(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     )
 
 
-def sector_leaders(spark: SparkSession, warehouse_dir: str, count: int = 10) -> DataFrame:
+def sector_leaders(
+    spark: SparkSession, warehouse_dir: str, count: int = 10, period: str | None = None
+) -> DataFrame:
     """The most valuable companies of every sector, with their return and margin."""
-    profiles = latest_profiles(Warehouse(spark, warehouse_dir))
+    profiles = latest_profiles(Warehouse(spark, warehouse_dir), period)
     order = [F.desc_nulls_last("market_cap"), "symbol"]
     figures = ["market_cap", "roce_pct", "net_profit_margin_pct"]
     return top_rows_per_group(profiles, ["sector_name"], order, count).select(

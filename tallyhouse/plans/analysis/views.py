@@ -26,13 +26,19 @@ def company_periods(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def latest_profiles(warehouse: Warehouse) -> DataFrame:
+def latest_profiles(warehouse: Warehouse, period: str | None = None) -> DataFrame:
     """``company_periods`` of the newest dated period with earnings: one row per company.
 
-    The period is looked up first, so that it reaches all three scans as a plain filter.
+    With a ``period`` such as ``Mar 2024`` it is the newest of that name, which must exist. The
+    period is looked up first, so that it reaches all three scans as a plain filter.
     """
-    reported = warehouse.table(PROFIT_LOSS).join(warehouse.dated_periods(), "year_id", "left_semi")
+    periods = warehouse.dated_periods()
+    if period is not None:
+        periods = warehouse.periods("period_name").where(F.col("period_name") == period)
+    reported = warehouse.table(PROFIT_LOSS).join(periods, "year_id", "left_semi")
     (latest,) = reported.agg(F.max("year_id")).first()
+    if latest is None and period is not None:
+        raise LookupError(f"No earnings are stored for the period {period!r}")
     return company_periods(warehouse).where(F.col("year_id") == latest)
 
 

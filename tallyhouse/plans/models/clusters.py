@@ -1,4 +1,7 @@
-"""Group companies by financial profile rather than by the sector they are filed under."""
+"""Group companies by financial profile rather than by the sector they are filed under.
+
+Every report takes a ``period`` such as ``Mar 2024``, and by default uses the latest.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +28,25 @@ PROFILE = {
 FEATURES = list(PROFILE)
 
 
-def standardised_profiles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def standardised_profiles(
+    spark: SparkSession, warehouse_dir: str, period: str | None = None
+) -> DataFrame:
     """Each company's five ratios in the latest period as standard scores, so that all weigh alike.
 
     Companies that lack one of the ratios are left out.
     """
-    return _profiles(spark, warehouse_dir).rows.select("company_id", *FEATURES)
+    return _profiles(spark, warehouse_dir, period).rows.select("company_id", *FEATURES)
 
 
 def company_clusters(
-    spark: SparkSession, warehouse_dir: str, k: int = CLUSTER_COUNT, seed: int = SEED
+    spark: SparkSession,
+    warehouse_dir: str,
+    k: int = CLUSTER_COUNT,
+    seed: int = SEED,
+    period: str | None = None,
 ) -> DataFrame:
     """Each company's k-means cluster and its squared distance from that cluster's mean."""
-    clustered = _clustered(spark, warehouse_dir, k, seed)
+    clustered = _clustered(_profiles(spark, warehouse_dir, period), k, seed)
     return clustered.select("company_id", "symbol", "cluster_no", "squared_distance")
 
 
@@ -47,9 +56,10 @@ def cluster_profiles(
     k: int = CLUSTER_COUNT,
     seed: int = SEED,
     example_count: int = 5,
+    period: str | None = None,
 ) -> DataFrame:
     """Each cluster's size, its mean ratios in their own units, and its first members' names."""
-    clustered = _clustered(spark, warehouse_dir, k, seed)
+    clustered = _clustered(_profiles(spark, warehouse_dir, period), k, seed)
     averages = clustered.groupBy("cluster_no").agg(
         F.count("*").alias("company_count"),
         *(F.expr(f"avg(double({name})) AS avg_{name}") for name in PROFILE.values()),
@@ -60,14 +70,20 @@ def cluster_profiles(
 
 
 def elbow_curve(
-    spark: SparkSession, warehouse_dir: str, max_k: int = 10, seed: int = SEED
+    spark: SparkSession,
+    warehouse_dir: str,
+    max_k: int = 10,
+    seed: int = SEED,
+    period: str | None = None,
 ) -> DataFrame:
     """The within-cluster sum of squares and the centres for each number of clusters.
 
-    The number at which the curve stops falling steeply is a good choice of ``k``.
+    The number at which the curve stops falling steeply is a good choice of ``k``. The curve ends
+    early only if there are fewer distinct profiles than ``max_k``.
     """
     counts = range(1, max_k + 1)
-    fits = fit_clusterings(_profiles(spark, warehouse_dir), "company_id", FEATURES, counts, seed)
+    profiles = _profiles(spark, warehouse_dir, period)
+    fits = fit_clusterings(profiles, "company_id", FEATURES, counts, seed)
     curve = [
         (k, fit.wcss, fit.centres)
         for k, fit in zip(counts, fits, strict=True)
@@ -76,9 +92,11 @@ def elbow_curve(
     return literal_table(spark, curve, "k int, wcss double, centres array<array<double>>")
 
 
-def principal_components(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def principal_components(
+    spark: SparkSession, warehouse_dir: str, period: str | None = None
+) -> DataFrame:
     """Each profile on the two axes of greatest variance, for plotting, with the variance kept."""
-    profiles = _profiles(spark, warehouse_dir).rows
+    profiles = _profiles(spark, warehouse_dir, period).rows
     axes = dict(enumerate(principal_axes(profiles, FEATURES)[:2], 1))
     return profiles.select(
         "company_id",
@@ -90,16 +108,15 @@ def principal_components(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     )
 
 
-def _profiles(spark: SparkSession, warehouse_dir: str) -> Checkpoint:
-    latest = latest_profiles(Warehouse(spark, warehouse_dir))
+def _profiles(spark: SparkSession, warehouse_dir: str, period: str | None) -> Checkpoint:
+    latest = latest_profiles(Warehouse(spark, warehouse_dir), period)
     ratios = latest.withColumnRenamed("net_profit_margin_pct", "margin_pct").select(
         "company_id", "symbol", "company_name", *PROFILE.values()
     )
     return standardised(ratios.dropna(), PROFILE)
 
 
-def _clustered(spark: SparkSession, warehouse_dir: str, k: int, seed: int) -> DataFrame:
-    profiles = _profiles(spark, warehouse_dir)
+def _clustered(profiles: Checkpoint, k: int, seed: int) -> DataFrame:
     (fit,) = fit_clusterings(profiles, "company_id", FEATURES, [k], seed)
     assigned = profiles.rows.withColumn("cluster_no", nearest(FEATURES, fit.centres))
     to_own_mean = F.get(squared_distances(FEATURES, fit.means), "cluster_no")

@@ -17,6 +17,9 @@ from tallyhouse.plans.reports.lookup import for_symbol
 from tallyhouse.plans.scoring.health import current_assessment
 from tallyhouse.schemas import ANALYSIS, BALANCE_SHEET, PROFIT_LOSS, TTM_YEAR
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.quote_board import quote_board
+
+ANALYSIS_HISTORY = ["roe_pct", "roce_pct", "stock_pe", "market_cap", "dividend_yield"]
 
 
 def company_deep_dive(
@@ -43,6 +46,26 @@ def company_deep_dive(
     return pages.select(*(name for name in pages.columns if name != "peers"), "peers")
 
 
+def company_market_page(
+    spark: SparkSession,
+    warehouse_dir: str,
+    symbol: str | None = None,
+    quotes_dir: str | None = None,
+) -> DataFrame:
+    """A company's line of the quote board, and its returns and valuation in time order."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    entry = F.struct("fiscal_year", "period_name", *ANALYSIS_HISTORY)
+    history = (
+        warehouse.table(ANALYSIS)
+        .join(warehouse.periods("period_name"), "year_id")
+        .groupBy("company_id")
+        .agg(ordered_list(entry, "fiscal_year", "year_id").alias("analysis"))
+    )
+    companies = for_symbol(warehouse.companies("symbol", "company_name"), symbol)
+    quoted = companies.join(quote_board(spark, warehouse_dir, quotes_dir), "symbol")
+    return _assembled(quoted, history)
+
+
 def chart_series(spark: SparkSession, warehouse_dir: str, symbol: str | None = None) -> DataFrame:
     """Aligned lists of period names, revenues and profits, oldest first; unknown figures are 0."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -125,6 +125,13 @@ SELECT company_id, symbol, fiscal_year, year_id, probability_score, health_label
 FROM scores
 """
 
+SECTOR_LISTING = """
+SELECT row_number() OVER (ORDER BY sector_name) AS sector_id, sector_name,
+       count(*) AS company_count, sector_id AS list_position, (sector_id + 19) // 20 AS page_no,
+       count(*) OVER () AS match_count
+FROM dim_company WHERE sector_name IS NOT NULL GROUP BY sector_name
+"""
+
 COMPANY_DIRECTORY = """
 SELECT *, row_number() OVER (ORDER BY symbol) AS list_position,
        (list_position + 19) // 20 AS page_no, count(*) OVER () AS match_count

@@ -61,3 +61,14 @@ SELECT symbol, NULL, CASE symbol WHEN '^ALPHA' THEN 24500 WHEN '^OMEGA' THEN 800
        if(is_index, 120.5, 0), if(is_index, 0.52, 0), if(is_index, NULL, 0), 'INR', true
 FROM board ANTI JOIN fresh USING (symbol)
 """
+
+COMPANY_MARKET_PAGES = f"""
+SELECT company_id, symbol, company_name, board.* EXCLUDE (symbol), coalesce(entries, []) AS analysis
+FROM dim_company JOIN ({QUOTE_BOARD}) board USING (symbol)
+LEFT JOIN (
+    SELECT company_id,
+           list(struct_pack(fiscal_year, period_name, roe_pct, roce_pct, stock_pe, market_cap,
+                            dividend_yield) ORDER BY fiscal_year, year_id) AS entries
+    FROM fact_analysis JOIN dim_year USING (year_id) GROUP BY company_id
+) USING (company_id)
+"""
