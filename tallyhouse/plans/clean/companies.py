@@ -12,6 +12,7 @@ from tallyhouse.plans.clean.statements import identified, typed_amounts
 from tallyhouse.schemas import (
     AMOUNT,
     ANALYSIS,
+    DIM_COMPANY,
     DIM_SECTOR,
     PERIOD_KEY,
     RAW_COMPANIES,
@@ -67,6 +68,12 @@ def run_sector_dimension_build(spark: SparkSession, delivery_dir: str, clean_dir
     return TableStore(spark, clean_dir).write(DIM_SECTOR.name, numbered, "csv").rows_written
 
 
+def run_company_dimension_build(spark: SparkSession, delivery_dir: str, clean_dir: str) -> int:
+    """Write the rows of ``clean_company_text`` as the clean company table; return their number."""
+    companies = clean_company_text(spark, delivery_dir).withColumnRenamed("sector", "sector_name")
+    return TableStore(spark, clean_dir).write(DIM_COMPANY.name, companies, "csv").rows_written
+
+
 def run_company_snapshot(spark: SparkSession, delivery_dir: str, clean_dir: str) -> int:
     """Write the clean analysis table from companies' static figures; return its number of rows.
 
