@@ -64,10 +64,12 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._forget()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        # White space before a special token is encoded as at the end of a text, so it is not cut.
+        self._opens_word = _OPENS_WORD & ~np.isin(_BYTES, [token.encode()[0] for token in added])
         # A tokenizer that looks across words, such as one that marks the start of each text,
         # fails this trial and is given whole texts.
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([" ".join([_PROBE, *added, _PROBE]).encode()])
+        probe = pa.array(["\n\n".join([_PROBE, *added, _PROBE]).encode()])
         self._cuts_words = True
         by_word, _ = self.encode(probe)
         self._cuts_words = by_word.tolist() == self._encode_each(probe)[0].as_py()
@@ -79,7 +81,7 @@ class _WordEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         if self._cuts_words:
-            found = _word_cuts(data)
+            found = _word_cuts(data, self._opens_word)
             # A text's last byte must not be judged by the first byte of the next text.
             is_cut[found[~is_cut[found + 1]]] = True
         cuts = np.flatnonzero(is_cut)
@@ -114,11 +116,11 @@ class _WordEncoder:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
     """The positions of the last space before each word, and of punctuation after a letter."""
     at = np.flatnonzero(data[1:-1] < ord("A")) + 1
     before, byte, after = data[at - 1], data[at], data[at + 1]
-    return at[_IS_SPACE[byte] & _OPENS_WORD[after] | _IS_LETTER[before] & _IS_STOP[byte]]
+    return at[_IS_SPACE[byte] & opens_word[after] | _IS_LETTER[before] & _IS_STOP[byte]]
 
 
 @lru_cache(maxsize=1)

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -51,6 +51,7 @@ def assert_encodes_like_the_library(vocabulary, texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300, database=None)
 @given(texts=TEXTS)
+@example(texts=["\n\n", ".", "\n\n<|endoftext|>", "a  <|endoftext|>"])
 def test_encoding_by_words_equals_encoding_whole_texts(name, texts):
     assert_encodes_like_the_library(Vocabulary(definition(name), 2), texts)
 
