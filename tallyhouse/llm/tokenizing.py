@@ -22,6 +22,7 @@ from tallyhouse.sources.files import SharedPath
 
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_BYTES = 96 << 20
+REMEMBERED_CHUNKS = 1000
 ENCODED_AT_ONCE = 10_000
 
 _ID_LISTS = pa.list_(pa.uint32())
@@ -55,6 +56,7 @@ class Vocabulary:
         """The ids of all texts in a row, each text's followed by the end id, and their counts."""
         ids, bounds = _encoder(self.definition, self.specials_as_text).encode(texts)
         ended = np.insert(ids, bounds[1:], self.end_id)
+        pa.default_memory_pool().release_unused()
         return ended.astype(TOKEN_ID, copy=False), np.diff(bounds) + 1
 
 
@@ -92,20 +94,22 @@ class _WordEncoder:
         return ids.flatten().to_numpy(), bounds.astype(np.int64)
 
     def _ids_of(self, distinct: pa.BinaryArray) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+        """The memory grows by chunks and is only ever scanned, so it is never copied."""
+        size = self._words.nbytes + self._ids.nbytes
+        if size > REMEMBERED_BYTES or self._ids.num_chunks > REMEMBERED_CHUNKS:
             self._forget()
         wanted_at = pc.index_in(self._words, distinct)
-        places = np.full(len(distinct), -1)
-        places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid())
-
-        is_new = places < 0
-        new_words = distinct.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        portions = range(0, len(new_words), ENCODED_AT_ONCE)
-        new_ids = [self._encode_each(new_words.slice(at, ENCODED_AT_ONCE)) for at in portions]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(places)
+        known, known_ids = wanted_at.drop_null().to_numpy(), self._ids.filter(wanted_at.is_valid())
+
+        new = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(new)
+        portions = [new_words[at:][:ENCODED_AT_ONCE] for at in range(0, len(new), ENCODED_AT_ONCE)]
+        new_ids = list(map(self._encode_each, portions))
+        self._words = pa.chunked_array([*self._words.chunks, *portions], pa.binary())
+        self._ids = pa.chunked_array([*self._ids.chunks, *new_ids], _ID_LISTS)
+
+        gathered = pa.chunked_array([*known_ids.chunks, *new_ids], _ID_LISTS).combine_chunks()
+        return gathered.take(np.argsort(np.append(known, new)))
 
     def _encode_each(self, texts: pa.BinaryArray) -> pa.ListArray:
         decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
@@ -113,7 +117,7 @@ class _WordEncoder:
         return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
+        self._words, self._ids = pa.chunked_array([], pa.binary()), pa.chunked_array([], _ID_LISTS)
 
 
 def _word_cuts(data: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
