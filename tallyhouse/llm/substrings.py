@@ -69,29 +69,43 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
 
 class PassageAutomaton:
-    """Finds passages in texts. Its alphabet is the passages' words, and 0 for all others."""
+    """Finds passages in texts, with each word spelled as a code of two letters.
+
+    The library searches a node's edges one by one, so a letter per word would make the root slow.
+    First and second letters differ, so a match cannot begin inside a code.
+    """
+
+    _FIRST_LETTERS = 32
+    _OTHER_WORD = "\0\0"
 
     def __init__(self, passages: Iterable[tuple[bytes, int]]):
         """Compile passages, each given with the ``doc_id`` of a document that has it."""
-        self._letters = {}
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         earliest = dict(sorted(passages, key=lambda passage: -passage[1]))
+        words = set().union(*map(bytes.split, earliest))
+        self._codes = {word: self._code(number) for number, word in enumerate(words)}
+        self._automaton = ahocorasick.Automaton()
         for passage, source_id in earliest.items():
-            words = passage.split()
-            key = tuple(self._letters.setdefault(word, len(self._letters) + 1) for word in words)
-            self._automaton.add_word(key, (len(key), source_id))
+            key = self._spelled(passage.split())
+            self._automaton.add_word(key, (len(key) // 2, source_id))
         self._automaton.make_automaton()
 
     def covered(self, words: list[bytes], doc_id: int | None) -> np.ndarray:
         """Which of a document's words lie in a passage of an earlier document."""
         is_covered = np.zeros(len(words), bool)
-        if self._letters and words and doc_id is not None:
-            letters = tuple(map(self._letters.get, words, repeat(0)))
-            for last, (length, source_id) in self._automaton.iter(letters):
+        if self._codes and doc_id is not None:
+            for last_letter, (length, source_id) in self._automaton.iter(self._spelled(words)):
                 if source_id < doc_id:
-                    is_covered[last + 1 - length : last + 1] = True
+                    end = last_letter // 2 + 1
+                    is_covered[end - length : end] = True
         return is_covered
 
+    def _code(self, number: int) -> str:
+        second, first = divmod(number, self._FIRST_LETTERS)
+        return chr(1 + first) + chr(1 + self._FIRST_LETTERS + second)
+
+    def _spelled(self, words: list[bytes]) -> str:
+        return "".join(map(self._codes.get, words, repeat(self._OTHER_WORD)))
+
 
 def _fetch_passages(texts: DataFrame, runs: DataFrame, window_words: int) -> DataFrame:
     """The words of each run as its source has them, once for each shard that needs them."""
