@@ -1,6 +1,7 @@
 """Python steps inside Spark tasks: getting the code there, and working in bounded slices."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -23,6 +24,9 @@ SLICE_BYTES = 4 << 20
 BATCH_ROWS = 256
 SHIPPED_ARCHIVE = "tallyhouse-tasks.zip"
 
+# Spark refuses a second file of the same name, which two threads might otherwise add.
+_SHIPPING = threading.Lock()
+
 
 def map_batches(
     rows: DataFrame, step: Callable[[Batches], Batches], schema: pa.Schema | str
@@ -36,10 +40,11 @@ def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, unless it came as an archive that they have as well."""
     context = spark.sparkContext
     is_folder = Path(tallyhouse.__file__).is_file()
-    if is_folder and not any(name.endswith(SHIPPED_ARCHIVE) for name in context.listFiles):
-        archive = SharedPath(spark, new_scratch_folder(spark)) / SHIPPED_ARCHIVE
-        archive.create_bytes(_zipped_package())
-        context.addPyFile(str(archive))
+    with _SHIPPING:
+        if is_folder and not any(name.endswith(SHIPPED_ARCHIVE) for name in context.listFiles):
+            archive = SharedPath(spark, new_scratch_folder(spark)) / SHIPPED_ARCHIVE
+            archive.create_bytes(_zipped_package())
+            context.addPyFile(str(archive))
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
