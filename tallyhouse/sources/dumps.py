@@ -44,13 +44,16 @@ def insert_tuples(lines: DataFrame) -> DataFrame:
     assigned = checkpoint(_statement_lines(lines, block_lines)).rows
     is_flat = _after_table().rlike(rf"^(?:{_FLAT_TUPLE})*+{_UNTIL_OPENING}\z")
     is_large = F.sum(F.octet_length("text")) > block_lines * BYTES_PER_ROW
-    is_hard = F.max("closes") & (is_large | ~F.bool_and(is_flat))
-    hard = checkpoint(assigned.groupBy(*STATEMENT).agg(is_hard.alias("is_hard")).where("is_hard"))
+    finished = F.max("closes")
+    statements = assigned.groupBy(*STATEMENT).agg(
+        finished.alias("finished"), (is_large | finished & ~F.bool_and(is_flat)).alias("is_hard")
+    )
+    hard = checkpoint(statements.where("is_hard").drop("is_hard"))
 
     if hard.count:
         marked = Lookup.of(hard.rows).joined_to(assigned, STATEMENT, "left")
-        tuples = _tuples_by_pattern(marked.where("is_hard IS NULL")).unionByName(
-            _tuples_by_counting(marked.where("is_hard"))
+        tuples = _tuples_by_pattern(marked.where("finished IS NULL")).unionByName(
+            _tuples_by_counting(marked.where("finished"))
         )
     else:
         tuples = _tuples_by_pattern(assigned)
@@ -156,9 +159,10 @@ def _calls_rejoined(parts: Column) -> Column:
 
 
 def _tuples_by_pattern(lines: DataFrame) -> DataFrame:
-    # An unfinished statement yields nothing and may be of any size, so it is not gathered.
-    finished = lines.join(lines.where("closes").select(*STATEMENT), STATEMENT, "left_semi")
-    statements = _headed(finished.groupBy(*STATEMENT).agg(_concatenated(["line_no"], " ")))
+    gathered = lines.groupBy(*STATEMENT).agg(
+        _concatenated(["line_no"], " "), F.max("closes").alias("closes")
+    )
+    statements = _headed(gathered.where("closes"))
     body = F.substr("text", F.length("head") + 1)
     each_tuple = F.posexplode(F.regexp_extract_all(body, F.lit(rf"\G{_FLAT_TUPLE}"), 1))
     origin = [*STATEMENT, "head", "table_name"]
