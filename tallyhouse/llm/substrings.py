@@ -11,7 +11,7 @@ never remove a word; at worst it hides a single window.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import compress, repeat
 
@@ -49,21 +49,18 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     and the ``removed`` stretches as first word (from 0) and number of words.
 
     Every row comes back. A null text stays null and has no words. Rows that share a ``doc_id`` take
-    nothing from each other, and a row without one neither loses words nor causes a loss.
+    nothing from each other, and a row without one neither loses words nor causes a loss. Rows with
+    the same id and text are searched once, however many there are.
     """
     if window_words < 1:
         raise ValueError("A window needs a word")
     size = F.sum(F.length(text_bytes("row.text")) + _ROW_OVERHEAD_BYTES)
     corpus = saved(boxed(docs, row_id=F.monotonically_increasing_id()), size=size)
     shard_bits = ((corpus.observed["size"] or 0) // SHARD_BYTES).bit_length()
-    shard = F.pmod(F.xxhash64("row_id"), F.lit(1 << shard_bits))
-
-    doc_id, text = F.col("row.doc_id").cast("long"), text_bytes("row.text")
-    texts = corpus.rows.select("row_id", doc_id.alias("doc_id"), text.alias("text")).dropna()
-    runs = recurring_runs(texts, window_words, shard_bits).withColumn("shard", shard)
-    passages = saved(_fetch_passages(texts, runs, window_words)).rows
+    trim = partial(_trim_rows, window_words=window_words, shard_bits=shard_bits)
 
-    trimmed = _trim_shards(corpus.rows.select("row", shard.alias("shard")), passages)
+    shared_ids = corpus.rows.groupBy("row.doc_id").count().where("count > 1").dropna()
+    trimmed = trim(corpus.rows) if shared_ids.isEmpty() else _once_per_repeat(corpus.rows, trim)
     rewritten = trimmed.withColumn("text", F.coalesce(F.col("trimmed").cast("string"), "row.text"))
     return unboxed(rewritten, "text", "n_words", "n_removed", "removed")
 
@@ -107,6 +104,33 @@ class PassageAutomaton:
         return "".join(map(self._codes.get, words, repeat(self._OTHER_WORD)))
 
 
+def _trim_rows(rows: DataFrame, window_words: int, shard_bits: int) -> DataFrame:
+    """Each ``row`` of a saved table that has a unique ``row_id``, with its results."""
+    shard = F.pmod(F.xxhash64("row_id"), F.lit(1 << shard_bits))
+    doc_id, text = F.col("row.doc_id").cast("long"), text_bytes("row.text")
+    texts = rows.select("row_id", doc_id.alias("doc_id"), text.alias("text")).dropna()
+    runs = recurring_runs(texts, window_words, shard_bits).withColumn("shard", shard)
+    passages = saved(_fetch_passages(texts, runs, window_words)).rows
+    return _trim_shards(rows.select("row", shard.alias("shard")), passages)
+
+
+def _once_per_repeat(rows: DataFrame, trim: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Trim the first of the rows that share an id and a text, and give the others its results.
+
+    No such row is earlier than another, so all their windows would travel to the same few groups.
+    """
+    identity = {"doc_id": F.col("row.doc_id"), "digest": F.sha2(text_bytes("row.text"), 256)}
+    key, keyed = list(identity), rows.withColumns(identity)
+    groups = keyed.groupBy(*key).agg(F.min("row_id").alias("first_row"), F.count("*").alias("rows"))
+    repeated = Lookup.of(groups.where(F.col("rows") > 1))
+    marked = saved(repeated.joined_to(keyed, key, "left")).rows
+
+    firsts = saved(trim(marked.where("first_row IS NULL OR row_id = first_row"))).rows
+    results = repeated.joined_to(firsts.withColumns(identity).drop("row"), key, "left_semi")
+    others = Lookup.of(results).joined_to(marked.where("row_id > first_row"), key)
+    return firsts.union(others.select(*firsts.columns))
+
+
 def _fetch_passages(texts: DataFrame, runs: DataFrame, window_words: int) -> DataFrame:
     """The words of each run as its source has them, once for each shard that needs them."""
     wanted = F.collect_set(F.struct("shard", "start", "windows")).alias("wanted")

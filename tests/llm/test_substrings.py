@@ -7,6 +7,8 @@ from tallyhouse.llm import recurrences, substrings
 from tallyhouse.llm.expected_sql import PASSAGE_REMOVALS
 from tallyhouse.llm.queries import repeated_passage_removals
 from tallyhouse.llm.substrings import PassageAutomaton, remove_repeated_passages
+from tallyhouse.operators import lookups
+from tallyhouse.operators.frames import literal_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -77,6 +79,28 @@ def test_odd_rows_long_copies_and_a_passage_that_most_share(spark, tiny_tasks):
     assert {(row.doc_id, row.text) for row in rows if not row.n_removed} <= set(docs)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, lookups.BROADCAST_BYTES])
+def test_a_row_that_is_repeated_many_times_is_searched_once(spark, monkeypatch, broadcast_bytes):
+    searched = []
+
+    def counting(texts, *settings):
+        searched.append(texts.count())
+        return recurrences.recurring_runs(texts, *settings)
+
+    monkeypatch.setattr(substrings, "recurring_runs", counting)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    repeated = f"{prose(20, 1)}\n{prose(30, 2)}"
+    docs = [(1, prose(20, 1)), (2, prose(30, 2)), (3, repeated), *[(2, repeated)] * 90]
+    docs += [(4, None), (4, None), (4, ""), (None, repeated), (None, repeated)]
+    numbered = [(*doc, number) for number, doc in enumerate(docs)]
+    table = literal_table(spark, numbered, "doc_id long, text string, original long")
+    rows = remove_repeated_passages(table.repartition(3)).orderBy("original").collect()
+    assert_trimmed_exactly(rows, docs, 13)
+    assert [(row.doc_id, row.original) for row in rows] == [row[::2] for row in numbered]
+    assert [row.text for row in rows[-5:]] == [text for _, text in docs[-5:]]
+    assert searched == [5]
+
+
 def test_only_exact_passages_of_earlier_documents_are_covered():
     automaton = PassageAutomaton([(b"a b c", 9), (b"a b c", 1), (b"x y z", 1), (b"c d e", 5)])
     covered = automaton.covered(b"a b c d e x y zz a b c".split(), doc_id=5)
