@@ -43,7 +43,9 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> N
     folder = task_files.new_folder(docs.sparkSession, folder)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows may be parted by where they come from, so no row's repeats crowd one file.
+    ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ordered = ranged.drop("origin").sortWithinPartitions(*order)
     write = partial(_write_file, vocabulary=vocabulary, folder=folder)
     files = map_batches(ordered, write, "part long, file string, documents long, tokens long")
     task_files.commit_manifest(files, folder)

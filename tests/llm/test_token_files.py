@@ -141,6 +141,15 @@ def test_files_give_random_access_and_only_listed_ones_count(spark, tmp_path):
         write_token_files(documents(spark, []), vocabulary, str(tmp_path))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_many_repeats_of_a_row_are_spread_over_files(spark, tmp_path, uncoalesced, doc_id):
+    vocabulary = Vocabulary.load(spark, "word_bpe_49k.json", 2)
+    write_token_files(documents(spark, [(doc_id, "same")] * 400, 4), vocabulary, str(tmp_path))
+    files = [TokenFile(pa.BufferReader(path.read_bytes())) for path in tmp_path.glob("*.s8b")]
+    sizes = [len(file.doc_ids) for file in files]
+    assert sum(sizes) == 400 and max(sizes) < 150
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     vocabulary = Vocabulary.load(spark, "word_bpe_49k.json", 2)
     write_token_files(documents(spark, []), vocabulary, str(tmp_path))
