@@ -20,6 +20,7 @@ from tallyhouse.operators.ranking import with_ranks
 
 SEGMENT_TURNS = 256
 
+_SEGMENT = ["conv_id", "segment", "is_split"]
 _TURN_ORDER = ["has_no_turn", "turn", "role", "text"]
 _MARKER = re.compile(r"[<\[][^<>\[\]\\]+[>\]]")
 
@@ -86,7 +87,8 @@ def format_conversations(
 
     The result has ``conv_id``, ``segment``, the ``formatted`` text and its ``loss_spans``, each a
     ``start`` (from 0) and ``length`` in code points. A conversation is one row, with segment 0. One
-    of more than ``segment_turns`` turns goes on in further rows, so no row grows without bound.
+    of more than ``segment_turns`` turns ``is_split`` and goes on in further rows, so no row grows
+    without bound.
 
     A null text or role is an empty one. Every row is a turn, also a repeated one. Equal turn
     numbers are ordered by role and text, turns without a number come last, and turns without a
@@ -97,11 +99,11 @@ def format_conversations(
     filled = {name: F.coalesce(name, F.lit("")) for name in ("role", "text")}
     plain = turns.select("conv_id", F.isnull("turn").alias("has_no_turn"), "turn", *named(filled))
     in_order = ordered_list(F.struct("role", "text"), "has_no_turn", "turn").alias("turns")
-    segments = _segmented(plain, segment_turns).groupBy("conv_id", "segment").agg(in_order)
+    segments = _segmented(plain, segment_turns).groupBy(*_SEGMENT).agg(in_order)
 
     wrapped = F.transform(_messages(F.col("turns")), lambda message: _fragments(message, template))
     fragments = F.array_prepend(F.flatten(wrapped), _fragment(F.lit(template.begin)))
-    return segments.select("conv_id", "segment", F.inline(F.array(let(fragments, _concatenated))))
+    return segments.select(*_SEGMENT, F.inline(F.array(let(fragments, _concatenated))))
 
 
 def parse_turns(formatted: Column, template: Template = TEMPLATE) -> Column:
@@ -134,17 +136,22 @@ def loss_text(formatted: Column, loss_spans: Column, template: Template = TEMPLA
 
 
 def _segmented(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Add ``segment``. Only long conversations are ranked, in ranges that fit a task."""
+    """Add ``segment`` and ``is_split``. Only long conversations are ranked, in bounded ranges.
+
+    ``is_split`` is a constant on either side of the union, so a filter on it skips the other side.
+    """
+    whole = {"segment": F.lit(0).cast("long"), "is_split": F.lit(False)}
     sizes = checkpoint(turns.groupBy("conv_id").count().where(F.col("count") > segment_turns))
     if not sizes.count:
-        return turns.withColumn("segment", F.lit(0).cast("long"))
+        return turns.withColumns(whole)
 
     long = Lookup.of(sizes.rows.select("conv_id"))
-    short_turns = long.joined_to(turns, ["conv_id"], "left_anti").withColumn("segment", F.lit(0))
+    short_turns = long.joined_to(turns, ["conv_id"], "left_anti").withColumns(whole)
     long_turns = long.joined_to(turns, ["conv_id"], "left_semi")
     told_apart = checkpoint(long_turns.withColumn("row_id", F.monotonically_increasing_id()))
     ranked = with_ranks(told_apart, [*_TURN_ORDER, "row_id"], ["conv_id"])
-    return short_turns.union(ranked.selectExpr(*turns.columns, f"rows_before DIV {segment_turns}"))
+    split_turns = ranked.selectExpr(*turns.columns, f"rows_before DIV {segment_turns}", "true")
+    return short_turns.union(split_turns)
 
 
 def _messages(turns: Column) -> Column:

@@ -80,21 +80,24 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and digest the turns and the loss text as read back from the result.
 
     SHA-256 cannot be computed in parts, so this report, unlike the formatting itself, needs each
-    whole conversation to fit in a row.
+    whole conversation to fit in a row. Only those that were split are shuffled again for that.
     """
     formatted = F.col("formatted")
     segments = format_conversations(turns).select(
         "conv_id",
         "segment",
+        "is_split",
         parse_turns(formatted).alias("turns"),
         loss_text(formatted, F.col("loss_spans")).alias("loss"),
-        F.length(formatted).alias("chars"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
     )
-    whole = segments.groupBy("conv_id").agg(
+    split = segments.where("is_split").groupBy("conv_id")
+    rejoined = split.agg(
         F.flatten(ordered_list("turns", "segment")).alias("turns"),
         F.array_join(ordered_list("loss", "segment"), "").alias("loss"),
-        F.sum("chars").alias("formatted_chars"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
+    whole = segments.where("NOT is_split").select(*rejoined.columns).union(rejoined)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return whole.select(
         "conv_id",

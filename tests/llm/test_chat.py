@@ -54,7 +54,7 @@ def test_adjacent_turns_of_a_role_share_one_message(spark):
     rows = [(1, turn, *message) for turn, message in enumerate([*said, ("tool", "7")])]
     formatted = format_conversations(turns_table(spark, rows))
     text = "<s>[SYS]Be brief.[/SYS][INST]Hi[MORE]<\\/s>?[/INST][REPLY]Yes 😀</s>"
-    expected = (1, 0, f"{text}[ROLE]tool[TEXT]7[/ROLE]", [(text.index("Yes"), 5)])
+    expected = (1, 0, False, f"{text}[ROLE]tool[TEXT]7[/ROLE]", [(text.index("Yes"), 5)])
     assert formatted.collect() == [expected] and not runs_python(formatted)
 
 
@@ -71,6 +71,7 @@ def test_a_long_conversation_goes_on_in_bounded_segments(spark, tiny_tasks):
     assert [len(segment.turns) for segment in segments] == [10] * 9 + [5]
     assert [turn for segment in segments for turn in segment.turns] == in_order(rows)[1]
     assert (short.segment, short.turns) == (0, [("user", "x")])
+    assert all(segment.is_split for segment in segments) and not short.is_split
 
 
 def test_another_template_can_train_on_its_closing_marker(spark):
