@@ -18,6 +18,8 @@ from tallyhouse.session import new_scratch_folder
 from tallyhouse.sources.files import SharedPath
 
 COMMITS = "_commits"
+# Later commits lie in subfolders of this many, so that opening a store never lists them all.
+COMMITS_PER_FOLDER = 1000
 # Doubled quotes, line breaks inside quotes and untouched padding, as spreadsheets write CSV.
 CSV_OPTIONS = {
     "header": True,
@@ -74,7 +76,7 @@ class TableStore:
         self._commit_number = 0
         self._versions: dict[str, Version] = {}
         self.notes: dict[str, Any] = {}
-        if latest := self._root.last_match(f"{COMMITS}/*.json"):
+        if latest := self._latest_commit():
             state = json.loads(latest.read_text())
             self._commit_number, self.notes = state["number"], state["notes"]
             for entry in state["tables"]:
@@ -139,7 +141,7 @@ class TableStore:
         number = self._commit_number + 1
         state = json.dumps({"number": number, "tables": tables, "notes": all_notes}, indent=1)
         try:
-            (self._root / f"{COMMITS}/{number:012d}.json").create_text(state)
+            self._commit_file(number).create_text(state)
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.folder} changed while this job ran") from error
         self._commit_number, self._versions, self.notes = number, versions, all_notes
@@ -151,3 +153,15 @@ class TableStore:
         version = self.stage(name, rows, file_format, **metrics)
         self.commit(version)
         return version
+
+    def _commit_file(self, number: int) -> SharedPath:
+        first = number - number % COMMITS_PER_FOLDER
+        folder = f"{COMMITS}/later/{first:012d}" if first else COMMITS
+        return self._root / f"{folder}/{number:012d}.json"
+
+    def _latest_commit(self) -> SharedPath | None:
+        """The newest folder has none if its first commit was interrupted."""
+        commits = self._root / COMMITS
+        newest_first = [*reversed((commits / "later").children()), str(commits)]
+        found = (SharedPath(self.spark, folder).last_match("*.json") for folder in newest_first)
+        return next(filter(None, found), None)

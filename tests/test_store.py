@@ -1,4 +1,5 @@
 import shutil
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -33,6 +34,22 @@ def test_the_latest_of_many_commits_is_found(spark, tmp_path):
     assert store.reopened().notes == {"number": 17}
 
 
+def test_a_long_history_is_kept_in_folders_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.store.COMMITS_PER_FOLDER", 4)
+    store = TableStore(spark, tmp_path)
+    for number in range(1, 12):
+        stale = store.reopened()
+        store.commit(notes={"number": number})
+        assert store.reopened().notes == {"number": number}
+        with pytest.raises(ConcurrentCommitError):
+            stale.commit()
+    assert sorted(Counter(file.parent for file in tmp_path.rglob("*.json")).values()) == [3, 4, 4]
+
+    # A writer that stopped during the next commit left its folder behind.
+    (tmp_path / "_commits/later/000000000012").mkdir()
+    assert store.reopened().notes == {"number": 11}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.write("a", spark.range(2))
