@@ -9,7 +9,7 @@ from tallyhouse.functions.cells import or_zero
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.operators.quantiles import Distribution, estimated_quantiles
 from tallyhouse.operators.ranking import top_rows, with_positions
-from tallyhouse.plans.analysis.views import company_periods, of_latest_year
+from tallyhouse.plans.analysis.views import company_periods, view_of_latest_year
 from tallyhouse.schemas import FACT_KEY
 from tallyhouse.session import new_scratch_folder
 from tallyhouse.sources.store import TableStore
@@ -103,7 +103,7 @@ def correlations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def top_revenue_companies(spark: SparkSession, warehouse_dir: str, count: int = 10) -> DataFrame:
     """The largest revenues in the view's latest fiscal year."""
     order = [F.desc_nulls_last("revenue"), "symbol", "year_id"]
-    largest = top_rows(of_latest_year(master_view(spark, warehouse_dir)), order, count)
+    largest = top_rows(_latest_year(spark, warehouse_dir), order, count)
     return largest.select(
         "list_position", "symbol", "company_name", "fiscal_year", "year_id", "revenue"
     )
@@ -111,7 +111,7 @@ def top_revenue_companies(spark: SparkSession, warehouse_dir: str, count: int =
 
 def market_cap_bubbles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Market value against profit in the latest fiscal year, where both fit a logarithmic axis."""
-    latest = of_latest_year(master_view(spark, warehouse_dir))
+    latest = _latest_year(spark, warehouse_dir)
     labels = ["fiscal_year", "company_name", "sector_name"]
     return latest.where("market_cap > 0 AND net_profit > 0").select(
         *FACT_KEY, *labels, "market_cap", "net_profit", "total_assets"
@@ -145,6 +145,10 @@ def preview_sector_export(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return TableStore(spark, export_dir).read(SECTOR_EXPORT)
 
 
+def _latest_year(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return view_of_latest_year(Warehouse(spark, warehouse_dir), master_view(spark, warehouse_dir))
+
+
 def _numbers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     as_doubles = (f"double({name}) AS {name}" for name in NUMERIC_COLUMNS)
     return master_view(spark, warehouse_dir).selectExpr(*as_doubles)

@@ -4,22 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import debt_to_equity, margin_pct
+from tallyhouse.operators.frames import union_all
 from tallyhouse.schemas import ANALYSIS, BALANCE_SHEET, PROFIT_LOSS, TTM_YEAR
 from tallyhouse.sources.warehouse import Warehouse
 
+_VIEW_FIGURES = {
+    PROFIT_LOSS: ["revenue", "net_profit"],
+    BALANCE_SHEET: ["borrowings", "equity_capital", "reserves", "total_assets"],
+    ANALYSIS: ["market_cap", "stock_pe", "roce_pct", "dividend_yield"],
+}
+
 
 def company_periods(warehouse: Warehouse) -> DataFrame:
     """Earnings, balance sheet and market figures side by side, for companies that have a sector.
 
     A period must be in all three facts. Spark reads only the columns that a caller goes on to use.
     """
-    figures = warehouse.facts(
-        {
-            PROFIT_LOSS: ["revenue", "net_profit"],
-            BALANCE_SHEET: ["borrowings", "equity_capital", "reserves", "total_assets"],
-            ANALYSIS: ["market_cap", "stock_pe", "roce_pct", "dividend_yield"],
-        }
-    )
+    figures = warehouse.facts(_VIEW_FIGURES)
     rows = figures.join(warehouse.companies_with_sector("symbol", "company_name"), "company_id")
     return rows.withColumns(
         {"net_profit_margin_pct": margin_pct(), "debt_to_equity": debt_to_equity()}
@@ -47,6 +48,23 @@ def of_latest_year(rows: DataFrame) -> DataFrame:
 
     The year's few period ids are looked up first, so that they reach the scans as a plain filter.
     """
+    return rows.where(F.col("year_id").isin(_latest_period_ids(rows)))
+
+
+def view_of_latest_year(warehouse: Warehouse, view: DataFrame) -> DataFrame:
+    """``of_latest_year`` for a view of ``company_periods``, without shuffling the older years.
+
+    The newest year that all its facts reach is tried first, which their period ids alone tell.
+    Only if the view has no rows there is all of it searched.
+    """
+    in_each = (warehouse.table(fact).select("year_id").distinct() for fact in _VIEW_FIGURES)
+    in_all = union_all(in_each).groupBy("year_id").count().where(f"count = {len(_VIEW_FIGURES)}")
+    newest_ids = _latest_period_ids(in_all.join(warehouse.periods(), "year_id"))
+    newest = view.where(F.col("year_id").isin(newest_ids))
+    return of_latest_year(view) if newest.isEmpty() else newest
+
+
+def _latest_period_ids(rows: DataFrame) -> list[int]:
     years = rows.where(F.col("fiscal_year") != TTM_YEAR).groupBy("fiscal_year")
     latest = years.agg(F.collect_set("year_id").alias("ids")).orderBy(F.desc("fiscal_year")).first()
-    return rows.where(F.col("year_id").isin(sorted(latest.ids) if latest else []))
+    return sorted(latest.ids) if latest else []
