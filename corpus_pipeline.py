@@ -3,22 +3,28 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage is written as Parquet and read again by the next, so a lost executor costs at most part
-of one stage. All stages but the last return the columns that they were given. Null, empty and
-repeated rows are treated as the stage's operator documents it, and no rows give no rows.
+of one stage. The command keeps those tables in OUTPUT_DIR, and after a stop it goes on with the
+first stage that is missing there.
+
+All stages but the last return the columns that they were given. Null, empty and repeated rows are
+treated as the stage's operator documents it, and no rows give no rows.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyhouse.llm.decontamination import decontaminate
 from tallyhouse.llm.quality import filter_by_quality
 from tallyhouse.llm.queries import pack_for_training
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.substrings import remove_repeated_passages
-from tallyhouse.llm.tables import boxed, read_table, saved, unboxed
+from tallyhouse.llm.tables import boxed, read_table, saved, shuffles_released, unboxed
 from tallyhouse.session import build_session
+from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.store import TableStore, Version
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,14 +40,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what an earlier document already says, and drop a document that loses all its words.
 
-    A column ``n_chars`` is brought up to date where the text changes.
+    A numeric column ``n_chars`` is brought up to date where the text changes.
     """
     rows = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     others = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     trimmed = remove_repeated_passages(others).where("n_removed = 0 OR n_removed < n_words")
-    if "n_chars" not in docs.columns:
+    length_type = docs.schema["n_chars"].dataType if "n_chars" in docs.columns else None
+    if not isinstance(length_type, NumericType):
         return unboxed(trimmed, "text")
-    new_length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    new_length = F.length("text").try_cast(length_type)
     n_chars = F.when(F.col("n_removed") > 0, new_length).otherwise(F.col("row.n_chars"))
     return unboxed(trimmed.withColumn("n_chars", n_chars), "text", "n_chars")
 
@@ -74,9 +81,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, data_dir: str, output_dir: str) -> list[Version]:
+    """Commit each stage's table to a folder, skipping those that an earlier run finished.
+
+    Returns where each table lies and how many rows it has. A folder that was begun from another
+    data folder is refused, and the data must not change between the runs.
+    """
+    store, source = TableStore(spark, output_dir), str(SharedPath(spark, data_dir))
+    if (begun_from := store.notes.get("data_dir", source)) != source:
+        raise ValueError(f"{store.folder} holds stages of {begun_from}, not of {source}")
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        if name not in store.committed_names():
+            rows = stage(spark, docs, data_dir)
+            with shuffles_released(spark):
+                store.commit(store.stage(name, rows), notes={"data_dir": source})
+        docs = spark.read.parquet(*store.version(name).paths)
+    return [store.version(name) for name, _ in STAGES]
+
+
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser = argparse.ArgumentParser(description=run_resumably.__doc__)
     parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    parser.add_argument("output_dir", help="a folder for the tables of all stages")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    for table in run_resumably(build_session(), arguments.data_dir, arguments.output_dir):
+        print(table.name, table.row_count, *table.paths, sep="\t")

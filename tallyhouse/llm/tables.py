@@ -26,7 +26,7 @@ def saved(rows: DataFrame, /, **metrics: Column) -> Checkpoint:
     spark = rows.sparkSession
     path = f"{new_scratch_folder(spark)}/rows"
     watched, observation = observe(rows, metrics)
-    with _shuffles_released(spark):
+    with shuffles_released(spark):
         watched.write.parquet(path, compression="zstd")
     observed = observation.get
     table = spark.read.schema(rows.schema).parquet(path)
@@ -52,7 +52,8 @@ def text_bytes(column: str = "text") -> Column:
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:

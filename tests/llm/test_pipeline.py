@@ -49,3 +49,29 @@ def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path
 def test_a_run_copes_with_next_to_nothing(spark, tmp_path, rows, packed):
     pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
     assert [row.doc_id for row in pieces.collect()] == packed
+
+
+def test_a_column_that_is_only_named_like_the_length_is_left_alone(spark):
+    rows = [(2, DOCUMENTS[2]), (7, DOCUMENTS[7])]
+    docs = documents(spark, rows).selectExpr("*", "array('label') AS n_chars")
+    trimmed = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert sorted(trimmed.collect()) == [(*rows[0], ["label"]), (7, prose(90, 7), ["label"])]
+
+
+def test_a_stopped_run_goes_on_with_its_first_missing_stage(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    folder, output = data_folder(spark, tmp_path, DOCUMENTS.items()), str(tmp_path / "output")
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], *stopping[2:]])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, folder, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stopping[:2], *stages[2:]])
+    *filtered, packed = corpus_pipeline.run_resumably(spark, folder, output)
+    assert [table.row_count for table in filtered] == [7, 5, 4, 3]
+    assert {row.doc_id for row in spark.read.parquet(*packed.paths).collect()} == {1, 2, 7}
+    with pytest.raises(ValueError, match="holds stages of"):
+        corpus_pipeline.run_resumably(spark, f"{folder}/other", output)
