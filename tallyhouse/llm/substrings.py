@@ -59,8 +59,13 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     shard_bits = ((corpus.observed["size"] or 0) // SHARD_BYTES).bit_length()
     trim = partial(_trim_rows, window_words=window_words, shard_bits=shard_bits)
 
-    shared_ids = corpus.rows.groupBy("row.doc_id").count().where("count > 1").dropna()
-    trimmed = trim(corpus.rows) if shared_ids.isEmpty() else _once_per_repeat(corpus.rows, trim)
+    doc_id = F.col("row.doc_id").cast("long")
+    shared_ids = corpus.rows.groupBy(doc_id.alias("doc_id")).count().where("count > 1").dropna()
+    if shared_ids.isEmpty():
+        # Every window travels with both ids, and two equal ones compress to the size of one.
+        trimmed = trim(corpus.rows.withColumn("row_id", F.coalesce(doc_id, "row_id")))
+    else:
+        trimmed = _once_per_repeat(corpus.rows, trim)
     rewritten = trimmed.withColumn("text", F.coalesce(F.col("trimmed").cast("string"), "row.text"))
     return unboxed(rewritten, "text", "n_words", "n_removed", "removed")
 
