@@ -5,12 +5,15 @@ compressed parcels between a power of two of equally large groups. Each shuffle
 of a window's group from its hash, so that a group sends few, full parcels at any scale.
 
 Before each shuffle and after the last, a group *settles* its windows: one that also occurs there
-under a smaller ``doc_id`` becomes a link to that occurrence and travels no further. So a passage
-in a third of all documents reaches any group at most once per sender.
+under a smaller ``doc_id`` becomes a link to that occurrence and travels no further. Many equal
+windows under the smallest id, as in a text that keeps repeating itself, are a *crowd*. It is set
+aside, and one stand-in goes on to look for an earlier document. So no window reaches a group more
+than ``MOST_TIES`` times per sender, even if it makes up a third of the corpus.
 """
 
 from collections.abc import Iterable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +28,40 @@ from tallyhouse.llm.tasks import Batches, map_batches, run_starts, slices
 from tallyhouse.llm.words import hashed_windows
 
 BITS_PER_SHUFFLE = 12
+MOST_TIES = 64
 
-_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("row_id", "<i8"), ("position", "<i4")])
+_OCCURRENCE = {"hash": "<u8", "doc_id": "<i8", "row_id": "<i8", "position": "<i4"}
+_WINDOW = np.dtype([*_OCCURRENCE.items(), ("stands_in", "?")])
 # A run of windows of a row equals the run from ``start`` in a source row, ``shift`` words earlier.
 _LINK = np.dtype([(name, "<i8") for name in ("row_id", "source_row", "shift", "start", "windows")])
-_LINK_DDL = ", ".join(f"{name} long" for name in _LINK.names)
-_PARCELS = pa.schema({"group": pa.int64(), "windows": pa.binary(), "links": pa.binary()})
+_PARCELS = pa.schema(
+    {"group": pa.int64(), "windows": pa.binary(), "links": pa.binary(), "aside": pa.binary()}
+)
+_FINDINGS = pa.schema(dict.fromkeys([*_LINK.names, *_OCCURRENCE], pa.int64()))
 
 
-def recurring_runs(texts: DataFrame, width: int, group_bits: int) -> DataFrame:
+class Recurrences(NamedTuple):
+    """Each recurring window lies in one of the ``runs``, or its row and hash are in ``crowds``.
+
+    A run is a ``row_id``, its ``source_row``, the ``start`` there and the number of ``windows``.
+    ``crowds``, None if there are none, has ``hash``, ``doc_id``, ``row_id`` and ``position`` for
+    each row of a crowd, and for an occurrence in an earlier document if there is one.
+    """
+
+    runs: DataFrame
+    crowds: DataFrame | None
+
+
+class _Settled(NamedTuple):
+    windows: np.ndarray
+    links: np.ndarray
+    aside: np.ndarray
+
+
+def recurring_runs(texts: DataFrame, width: int, group_bits: int) -> Recurrences:
     """The runs of windows whose hashes also occur, in a row, in a text with a smaller ``doc_id``.
 
-    ``texts`` has a unique ``row_id``, a ``doc_id`` and a binary ``text``, none of them null. Each
-    recurring window lies in one run: ``row_id``, ``source_row``, the ``start`` there, ``windows``.
+    ``texts`` has a unique ``row_id``, a ``doc_id`` and a binary ``text``, none of them null.
     """
     groups = 1 << group_bits
     lows = range(0, max(group_bits, 1), BITS_PER_SHUFFLE)
@@ -47,7 +71,10 @@ def recurring_runs(texts: DataFrame, width: int, group_bits: int) -> DataFrame:
     parcels = map_batches(texts, send, _PARCELS)
     for mask in later:
         parcels = _relayed(parcels, mask)
-    links = saved(parcels.groupBy("group").applyInArrow(_deliver, _LINK_DDL)).rows
+    delivered = parcels.groupBy("group").applyInArrow(_deliver, from_arrow_schema(_FINDINGS))
+    findings = saved(delivered, aside=F.count("hash"))
+    links = findings.rows.where("hash IS NULL").select(*_LINK.names)
+    crowds = findings.rows.where("hash IS NOT NULL").select(*_OCCURRENCE)
 
     diagonal = ["row_id", "source_row", "shift"]
     linked_so_far = F.sum("windows").over(Window.partitionBy(*diagonal).orderBy("start"))
@@ -55,51 +82,71 @@ def recurring_runs(texts: DataFrame, width: int, group_bits: int) -> DataFrame:
     skipping = links.withColumn("skipped", F.col("start") + F.col("windows") - linked_so_far)
     runs = skipping.groupBy(*diagonal, "skipped")
     merged = runs.agg(F.min("start").alias("start"), F.sum("windows").alias("windows"))
-    return merged.drop("shift", "skipped")
+    has_crowds = findings.observed["aside"] > 0
+    return Recurrences(merged.drop("shift", "skipped"), crowds if has_crowds else None)
 
 
 def _send_windows(batches: Batches, width: int, groups: int, mask: int) -> Batches:
     for batch in slices(batches):
         found = hashed_windows(map(bytes.split, batch["text"].to_pylist()), width)
-        windows = np.empty(len(found.hashes), _WINDOW)
+        windows = np.zeros(len(found.hashes), _WINDOW)
         windows["hash"], windows["position"] = found.hashes, found.positions
         for name in ("doc_id", "row_id"):
             windows[name] = batch[name].to_numpy()[found.texts]
         group = xxh3_64_intdigest(str(batch["row_id"][0]).encode()) % groups
-        yield from _parcels(*_settled(windows), group, mask).to_batches()
+        yield from _parcels(_settled(windows), group, mask).to_batches()
 
 
 def _relayed(parcels: DataFrame, mask: int) -> DataFrame:
     def relay(arrived: pa.Table) -> pa.Table:
-        return _parcels(*_received(arrived), arrived["group"][0].as_py(), mask)
+        return _parcels(_received(arrived), arrived["group"][0].as_py(), mask)
 
     return parcels.groupBy("group").applyInArrow(relay, from_arrow_schema(_PARCELS))
 
 
 def _deliver(arrived: pa.Table) -> pa.Table:
-    _, links = _received(arrived)
-    return pa.table({name: np.ascontiguousarray(links[name]) for name in _LINK.names})
-
-
-def _received(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that remain of a group's parcels, and the links found there and before."""
-    windows, links = _settled(_unpacked(parcels["windows"].drop_null().to_pylist(), _WINDOW))
-    return windows, np.append(links, _unpacked(parcels["links"].drop_null().to_pylist(), _LINK))
-
-
-def _settled(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's windows with the smallest ``doc_id``, and links from all others to the first."""
+    _, links, aside = _received(arrived)
+    kinds = [
+        pa.table({name: records[name].astype(np.int64) for name in names})
+        for records, names in [(links, _LINK.names), (aside, _OCCURRENCE)]
+    ]
+    return pa.concat_tables(kinds, promote_options="default")
+
+
+def _received(parcels: pa.Table) -> _Settled:
+    """The windows that remain of a group's parcels, and what was found there and before."""
+    windows, links, aside = (
+        _unpacked(parcels[name].drop_null().to_pylist(), kind)
+        for name, kind in [("windows", _WINDOW), ("links", _LINK), ("aside", _WINDOW)]
+    )
+    here = _settled(windows)
+    return _Settled(here.windows, np.append(here.links, links), np.append(here.aside, aside))
+
+
+def _settled(windows: np.ndarray) -> _Settled:
+    """Link each hash's windows of later documents to its first, and set crowds aside."""
     by_hash = np.argsort(windows["hash"])
     is_same = np.diff(windows["hash"][by_hash]) == 0
     shared = np.union1d(by_hash[1:][is_same], by_hash[:-1][is_same])
-    shared = shared[np.lexsort([windows[name][shared] for name in reversed(_WINDOW.names)])]
+    shared = shared[np.lexsort([windows[name][shared] for name in reversed(_OCCURRENCE)])]
 
     starts = run_starts(windows["hash"][shared])
     first = np.arange(len(windows))
     first[shared] = np.repeat(shared[starts], np.diff(starts, append=len(shared)))
     is_later = windows["doc_id"] > windows["doc_id"][first]
-    sources = windows.take(first[is_later])
-    return windows.compress(~is_later), _links(windows.compress(is_later), sources)
+    later, sources = windows.compress(is_later), windows.take(first[is_later])
+
+    tied = shared[~is_later[shared]]
+    leads_a_crowd = np.bincount(first[tied], minlength=len(windows)) > MOST_TIES
+    crowded = tied[leads_a_crowd[first[tied]]]
+    one_per_row = crowded[run_starts(windows["hash"][crowded], windows["row_id"][crowded])]
+    aside = np.append(windows.take(one_per_row), sources.compress(later["stands_in"]))
+
+    goes_on = ~is_later
+    goes_on[crowded] = leads_a_crowd[crowded]
+    onward = windows.compress(goes_on)
+    onward["stands_in"] |= leads_a_crowd[goes_on]
+    return _Settled(onward, _links(later, sources), aside)
 
 
 def _links(windows: np.ndarray, sources: np.ndarray) -> np.ndarray:
@@ -113,15 +160,16 @@ def _links(windows: np.ndarray, sources: np.ndarray) -> np.ndarray:
     return runs
 
 
-def _parcels(windows: np.ndarray, links: np.ndarray, group: int, mask: int) -> pa.Table:
-    """Send windows to the groups whose masked bits are their hashes'. The links stay in place."""
+def _parcels(settled: _Settled, group: int, mask: int) -> pa.Table:
+    """Send windows to the groups whose masked bits are their hashes'. The rest stays in place."""
+    windows, links, aside = settled
     targets = (windows["hash"] & mask).astype(np.min_scalar_type(mask))
     order = np.argsort(targets, kind="stable")
     starts = run_starts(targets[order])
     addresses = [group & ~mask | target for target in targets[order[starts]].tolist()]
     packed = [_packed(some) for some in np.split(windows.take(order), starts)[1:]]
-    columns = [[group, *addresses], [None, *packed], [_packed(links), *[None] * len(packed)]]
-    return pa.table(columns, schema=_PARCELS)
+    staying = ([_packed(records), *[None] * len(packed)] for records in (links, aside))
+    return pa.table([[group, *addresses], [None, *packed], *staying], schema=_PARCELS)
 
 
 def _packed(records: np.ndarray) -> bytes:

@@ -35,7 +35,7 @@ SHARD_BYTES = 4 << 20
 STRETCH_WINDOWS = 256
 
 _ROW_OVERHEAD_BYTES = 64
-_PASSAGES = pa.schema({"shard": pa.int64(), "source_id": pa.int64(), "passage": pa.binary()})
+_PASSAGES = pa.schema({"asker": pa.int64(), "source_id": pa.int64(), "passage": pa.binary()})
 _RESULTS = (
     "trimmed binary, n_words long, n_removed long, removed array<struct<start long, words long>>"
 )
@@ -114,15 +114,18 @@ def _trim_rows(rows: DataFrame, window_words: int, shard_bits: int) -> DataFrame
     shard = F.pmod(F.xxhash64("row_id"), F.lit(1 << shard_bits))
     doc_id, text = F.col("row.doc_id").cast("long"), text_bytes("row.text")
     texts = rows.select("row_id", doc_id.alias("doc_id"), text.alias("text")).dropna()
-    runs = recurring_runs(texts, window_words, shard_bits).withColumn("shard", shard)
-    passages = saved(_fetch_passages(texts, runs, window_words)).rows
-    return _trim_shards(rows.select("row", shard.alias("shard")), passages)
+    runs, crowds = recurring_runs(texts, window_words, shard_bits)
+    passages = _fetch_passages(texts, runs.withColumn("shard", shard), "shard", window_words)
+    if crowds is not None:
+        singles = _fetch_for_crowds(texts, crowds.withColumn("shard", shard), window_words)
+        passages = passages.unionByName(singles)
+    return _trim_shards(rows.select("row", shard.alias("shard")), saved(passages).rows)
 
 
 def _once_per_repeat(rows: DataFrame, trim: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Trim the first of the rows that share an id and a text, and give the others its results.
 
-    No such row is earlier than another, so all their windows would travel to the same few groups.
+    No such row is earlier than another, so all their windows would be set aside one by one.
     """
     identity = {"doc_id": F.col("row.doc_id"), "digest": F.sha2(text_bytes("row.text"), 256)}
     key, keyed = list(identity), rows.withColumns(identity)
@@ -136,13 +139,28 @@ def _once_per_repeat(rows: DataFrame, trim: Callable[[DataFrame], DataFrame]) ->
     return firsts.union(others.select(*firsts.columns))
 
 
-def _fetch_passages(texts: DataFrame, runs: DataFrame, window_words: int) -> DataFrame:
-    """The words of each run as its source has them, once for each shard that needs them."""
-    wanted = F.collect_set(F.struct("shard", "start", "windows")).alias("wanted")
+def _fetch_passages(texts: DataFrame, runs: DataFrame, asker: str, window_words: int) -> DataFrame:
+    """The words of each run as its source has them, once per value of the column ``asker``."""
+    wanted = F.collect_set(F.expr(f"struct({asker} AS asker, start, windows)")).alias("wanted")
     # Settling bounds the links to any one window, so no source is asked by much of the corpus.
     requests = Lookup.of(runs.groupBy(F.col("source_row").alias("row_id")).agg(wanted))
     cut = partial(_cut_passages, window_words=window_words)
-    return map_batches(texts.join(requests.hinted, "row_id"), cut, _PASSAGES)
+    passages = map_batches(texts.join(requests.hinted, "row_id"), cut, _PASSAGES)
+    return passages.withColumnRenamed("asker", asker)
+
+
+def _fetch_for_crowds(texts: DataFrame, crowds: DataFrame, window_words: int) -> DataFrame:
+    """Each crowded window of an earlier document, as a passage for all shards of its crowds.
+
+    It is fetched once, however many ask, and their automata find all its occurrences.
+    """
+    first = F.min(F.struct("doc_id", "row_id", "position")).alias("first")
+    spans = crowds.groupBy("hash").agg(first, F.max("doc_id").alias("last_id"))
+    runs = spans.where("first.doc_id < last_id").selectExpr(
+        "hash", "first.row_id AS source_row", "first.position AS start", "1L AS windows"
+    )
+    words = Lookup.of(_fetch_passages(texts, runs, "hash", window_words))
+    return words.joined_to(crowds.select("hash", "shard").distinct(), ["hash"]).drop("hash")
 
 
 def _cut_passages(batches: Batches, window_words: int) -> Batches:
@@ -153,7 +171,7 @@ def _cut_passages(batches: Batches, window_words: int) -> Batches:
                 end = run["start"] + run["windows"]
                 for start in range(run["start"], end, STRETCH_WINDOWS):
                     stop = min(start + STRETCH_WINDOWS, end) + window_words - 1
-                    yield run["shard"], source["doc_id"], b" ".join(words[start:stop])
+                    yield run["asker"], source["doc_id"], b" ".join(words[start:stop])
 
     for batch in slices(batches):
         yield from record_batches(stretches(batch), _PASSAGES)

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import recurrences, substrings
@@ -101,6 +102,35 @@ def test_a_row_that_is_repeated_many_times_is_searched_once(spark, monkeypatch,
     assert searched == [5]
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [["spam " * 5000], [f"{number} {'spam ' * 13}" for number in range(500)]],
+    ids=["one text", "many texts"],
+)
+def test_a_crowd_of_equal_windows_under_one_id_sends_a_single_one(texts):
+    rows = [{"row_id": at, "doc_id": 7, "text": text.encode()} for at, text in enumerate(texts)]
+    (parcels,) = recurrences._send_windows([pa.RecordBatch.from_pylist(rows)], 13, 16, 15)
+    sent = recurrences._unpacked(parcels["windows"].drop_null().to_pylist(), recurrences._WINDOW)
+    assert 0 < len(sent) == len(set(sent["hash"]))
+
+
+@pytest.mark.parametrize("bits_per_shuffle, broadcast_bytes", [(12, 64 << 20), (2, 0)])
+def test_crowds_lose_their_words_like_any_other_windows(
+    spark, monkeypatch, uncoalesced, bits_per_shuffle, broadcast_bytes
+):
+    monkeypatch.setattr(substrings, "SHARD_BYTES", 3000)
+    monkeypatch.setattr(recurrences, "BITS_PER_SHUFFLE", bits_per_shuffle)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    docs = [(1, "x a a a y"), (2, "p q r s"), (3, "k l m"), (90, "u v w"), (91, "z z z")]
+    docs += [(doc_id, f"x {'a ' * 200} y {doc_id} {'b c ' * 150}") for doc_id in range(10, 30)]
+    # These crowds form in the first task, in a later one, and with nothing earlier to repeat.
+    for passage, size in [("p q r s", 700), ("k l m", 300), ("u v w", 700)]:
+        docs += [(50, f"{number} {passage} {number}") for number in range(size)]
+    docs += [(60, "z " * 500), (None, "a " * 500)]
+    rows = remove_repeated_passages(documents(spark, docs, partitions=7), 3).collect()
+    assert_trimmed_exactly(rows, docs, 3)
+
+
 def test_only_exact_passages_of_earlier_documents_are_covered():
     automaton = PassageAutomaton([(b"a b c", 9), (b"a b c", 1), (b"x y z", 1), (b"c d e", 5)])
     covered = automaton.covered(b"a b c d e x y zz a b c".split(), doc_id=5)
