@@ -100,9 +100,12 @@ def fit_lexicon(
     Words are counted over all examples, and the ``max_terms`` most telling ones join the terms of
     ``start``. Their weights maximise the likelihood of the labels, so a word that merely keeps
     company with abuse gets next to none. All clean examples enter that fit, as sums; of the toxic
-    ones, a sample of at most ``max_toxic_examples`` does. A starting term keeps its weight unless
-    the examples show it often enough to judge, so no examples give ``start`` back.
+    ones, a weighted sample of at most ``max_toxic_examples`` distinct texts does. A starting term
+    keeps its weight unless the examples show it often enough to judge, so no examples give
+    ``start`` back.
     """
+    if max_toxic_examples < 1:
+        raise ValueError("The sample needs a toxic example")
     texts = saved(examples.select(text_bytes().alias("text"), "toxic").dropna()).rows
     terms = sorted({*start.weights, *_telling_words(texts, max_terms)})
     expose = partial(_expose, terms=terms, exceptions=start.exceptions)
@@ -115,8 +118,10 @@ def fit_lexicon(
     for term, examples_with_it, in_clean in sums.collect():
         support[term], clean[term] = examples_with_it, in_clean
 
-    sample = exposures.rows.where("toxic").orderBy("draw").limit(max_toxic_examples).toArrow()
-    fitted = _likeliest_weights(sample, clean * len(sample) / max(exposures.observed["toxic"], 1))
+    sample, stands_for = _priority_sample(exposures.rows.where("toxic"), max_toxic_examples)
+    # The penalty must weigh against what the sample shows, not against all that it stands for.
+    share = max_toxic_examples / max(exposures.observed["toxic"], max_toxic_examples)
+    fitted = _likeliest_weights(sample, stands_for * share, clean * share)
     weights = {
         term: round(float(weight), 3) if seen >= LEAST_SUPPORT else start.weights.get(term, 0)
         for term, weight, seen in zip(terms, fitted, support, strict=True)
@@ -176,14 +181,28 @@ def _expose(batches: Batches, terms: list[str], exceptions: Collection[str]) ->
         yield from record_batches(exposures(batch), _EXPOSURES)
 
 
-def _likeliest_weights(toxic: pa.Table, clean: np.ndarray) -> np.ndarray:
+def _priority_sample(exposures: DataFrame, size: int) -> tuple[pa.Table, np.ndarray]:
+    """Distinct examples, and how many rows each stands for (Duffield, Lund and Thorup, 2007).
+
+    A text with very many copies is always drawn, but takes only one place.
+    """
+    same = (F.first(name).alias(name) for name in ("terms", "amounts"))
+    distinct = exposures.groupBy("draw").agg(*same, F.count("*").alias("copies"))
+    uniform = (F.shiftrightunsigned("draw", 11) + 1) / 2**53
+    ranked = distinct.withColumn("priority", F.col("copies") / uniform)
+    top = ranked.orderBy(F.desc("priority"), "draw").limit(size + 1).toArrow()
+    first_left_out = top["priority"][size].as_py() if len(top) > size else 0
+    return top[:size], np.maximum(top["copies"][:size].to_numpy(), first_left_out)
+
+
+def _likeliest_weights(toxic: pa.Table, stands_for: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """Scale each weight until the toxic examples pull on it as hard as the clean ones push."""
     examples = pc.list_parent_indices(toxic["terms"].combine_chunks()).to_numpy()
     terms, amounts = (pc.list_flatten(toxic[name]).to_numpy() for name in ("terms", "amounts"))
     weights = np.ones(len(clean))
     for _ in range(FITTING_STEPS):
-        evidence = UNEXPLAINED + np.bincount(examples, amounts * weights[terms])
-        doubt = np.exp(-evidence) / -np.expm1(-evidence)
+        evidence = UNEXPLAINED + np.bincount(examples, amounts * weights[terms], len(toxic))
+        doubt = stands_for * np.exp(-evidence) / -np.expm1(-evidence)
         pull = np.bincount(terms, amounts * doubt[examples], len(clean))
         weights *= np.clip(pull / (clean + RIDGE * weights), 0.1, 10) ** 0.2
     return weights

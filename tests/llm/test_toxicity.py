@@ -94,6 +94,18 @@ def test_learning_finds_the_insults_and_not_the_words_of_a_much_copied_text(spar
     assert {term for term, weight in lexicon.weights.items() if weight > 0.3} == set(insults)
 
 
+@pytest.mark.parametrize("seed", [200, 201])
+def test_a_huge_group_of_copies_neither_fills_the_sample_nor_misses_it(spark, seed):
+    insults = ["zorkish", "grubnak", "snarvex"]
+    clean = [(prose(40, at), False) for at in range(60)]
+    toxic = [(f"{prose(40, at)} {insults[at % 3]}", True) for at in range(60, 180)]
+    copied = (f"{prose(40, seed)} vexmug", True)
+    examples = literal_table(spark, [*clean, *toxic, *[copied] * 90], "text string, toxic boolean")
+    lexicon = fit_lexicon(examples, Lexicon({}), max_toxic_examples=30)
+    assert score_toxicity(examples, lexicon).where("(score >= 0.3) != toxic").count() == 0
+    assert fit_lexicon(examples.repartition(5), Lexicon({}), max_toxic_examples=30) == lexicon
+
+
 def test_without_examples_the_starting_lexicon_stays(spark):
     assert fit_lexicon(literal_table(spark, [], "text string, toxic boolean")) == STARTER_LEXICON
 
