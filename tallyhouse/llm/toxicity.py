@@ -16,11 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.lexicon import TermMatcher, folded, folded_words
-from tallyhouse.llm.tables import boxed, saved, text_bytes, unboxed
-from tallyhouse.llm.tasks import Batches, map_batches, record_batches, slices
+from tallyhouse.llm.tables import saved, text_bytes
+from tallyhouse.llm.tasks import Batches, map_batches, record_batches, ship_package, slices
 from tallyhouse.operators.lookups import Lookup
 
 # Evidence counts in full in a text of up to this many words.
@@ -74,9 +74,16 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataF
     Nothing but the text enters a score. A null or empty text scores 0. Each row is scored by
     itself, whatever its id, and input columns named like the two results are replaced.
     """
-    rows = boxed(docs)
-    schema = pa.schema([*to_arrow_schema(rows.schema), *_SCORES])
-    return unboxed(map_batches(rows, partial(_score, lexicon=lexicon), schema), *_SCORES.names)
+
+    @F.arrow_udf(from_arrow_schema(_SCORES))
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = TermMatcher(lexicon.weights, lexicon.exceptions)
+        return (_scores(texts, matcher, lexicon.weights) for texts in batches)
+
+    ship_package(docs.sparkSession)
+    # As a generator's output, the scores are not computed again by a filter on them.
+    scored = docs.withColumn("score", F.explode_outer(F.array(scores(text_bytes()))))
+    return scored.withColumns({name: F.col("score")[name] for name in _SCORES.names})
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -136,15 +143,11 @@ def _exposure(text: bytes, matcher: TermMatcher) -> dict[str, float]:
     return {term: count / scale for term, count in matcher.count(words).items()}
 
 
-def _score(batches: Batches, lexicon: Lexicon) -> Batches:
-    matcher = TermMatcher(lexicon.weights, lexicon.exceptions)
-    for batch in batches:
-        texts = pc.struct_field(batch["row"], "text").cast(pa.binary())
-        found = [_exposure(text.as_py() or b"", matcher) for text in texts]
-        evidence = [sum(lexicon.weights[term] * n for term, n in own.items()) for own in found]
-        scores = [1 - math.exp(-amount) for amount in evidence]
-        results = pa.record_batch([scores, [sorted(own) for own in found]], schema=_SCORES)
-        yield pa.record_batch([batch["row"], *results.columns], ["row", *_SCORES.names])
+def _scores(texts: pa.Array, matcher: TermMatcher, weights: Mapping[str, float]) -> pa.StructArray:
+    found = [_exposure(text.as_py(), matcher) for text in texts]
+    evidence = [sum(weights[term] * n for term, n in own.items()) for own in found]
+    columns = [[1 - math.exp(-amount) for amount in evidence], [sorted(own) for own in found]]
+    return pa.record_batch(columns, schema=_SCORES).to_struct_array()
 
 
 def _telling_words(texts: DataFrame, max_terms: int) -> list[str]:

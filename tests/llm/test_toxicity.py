@@ -79,6 +79,18 @@ def test_odd_rows_score_zero_and_keep_their_columns(spark, lexicon):
     assert score_toxicity(documents(spark, []), lexicon).collect() == []
 
 
+def test_only_the_text_is_read_for_python_and_it_is_scored_once(spark, tmp_path):
+    docs = documents(spark, [(1, "you idiot"), (2, "you idiot"), (3, "hello")])
+    extras = ["INTERVAL 14 MONTHS AS age", "'old' AS TERMS", "'wide' AS unused"]
+    docs.selectExpr("*", *extras).write.parquet(f"{tmp_path}/docs")
+    scored = score_toxicity(spark.read.parquet(f"{tmp_path}/docs"))
+    flagged = scored.where("score > 0.3 AND doc_id > 1").selectExpr("doc_id", "int(age)", "terms")
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert "GreaterThan(doc_id,1)" in plan and "unused" not in plan
+    assert flagged.collect() == [(2, 14, ["idiot"])]
+
+
 def test_learning_finds_the_insults_and_not_the_words_of_a_much_copied_text(spark):
     insults = ["zorkish", "grubnak", "snarvex"]
     clean = [(at, prose(80, at)) for at in range(60)]
