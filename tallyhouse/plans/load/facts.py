Merge facts in the tasks that write their periods

Symptom: nightly_warehouse_load wrote 379 MB of shuffle and read 405 MB for 0.06 GB of input.
Evidence: Every fact row was shuffled by key for the upsert (111 MB) and then again by period for the write (130 MB).
Fix: Count the periods, cut them into tasks of equal size, and join and write in those tasks. A hot period is spread, and only one row per period is broadcast. Delivered rows are checkpointed so that they can be counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2093 -> 1188 s, shuffle 3.52 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 23 -> 5 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 5274 -> 3193 s, shuffle 22.52 -> 13.32 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.58 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 1400 -> 1138 s, shuffle 3.45 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cells import or_zero
 from tallyhouse.functions.ratios import derived_figures, stored_interest_coverage
 from tallyhouse.operators.checkpoints import checkpoint
+from tallyhouse.operators.dealing import TASK, dealt_by_part
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.merge import KEPT, upsert, with_new_ids
@@ -61,11 +62,11 @@ def stage_fact(
     Figures are derived for the delivered rows alone, so other rows keep what another load gave
     them. A fact that was adopted from elsewhere is rewritten whole once, to add those it lacks.
     """
-    numbered = with_new_ids(incoming, fact.key, "id", warehouse.highest_id("id", [fact]))
+    above = warehouse.highest_id("id", [fact])
+    numbered = checkpoint(with_new_ids(incoming, fact.key, "id", above)).rows
     is_adopted = warehouse.has(fact.name) and warehouse.version(fact.name).adopted
     stored, bystanders, touched = warehouse.table_or_empty(fact), [], None
     if warehouse.is_in_parts(fact) and not is_adopted:
-        numbered = checkpoint(numbered).rows
         keys = Lookup.of(numbered.select(*fact.key))
         touched = warehouse.portion(fact, keys.rows)
         stored = touched.rows
@@ -74,14 +75,20 @@ def stage_fact(
             others = stored.join(keys.hinted, fact.key, "left_anti")
             bystanders = [others.withColumn("load_action", F.lit(KEPT))]
             stored = stored.join(keys.hinted, fact.key, "left_semi")
-    merged = union_all([upsert(stored, numbered, fact.key, update), *bystanders])
+    if bystanders:
+        merged = union_all([upsert(stored, numbered, fact.key, update), *bystanders])
+    else:
+        # Rows are joined in the tasks that write their periods, so they are shuffled only once.
+        stored, numbered = dealt_by_part([stored, numbered], fact.key, fact.part_by)
+        merged = upsert(stored, numbered, [*fact.key, TASK], update).drop(TASK)
 
     is_delivered = F.col("load_action") != KEPT
     derived = {
         name: F.when(is_delivered | F.isnull(name) & is_adopted, figure).otherwise(F.col(name))
         for name, figure in derived_figures(fact, on_zero).items()
     }
-    return stage_merged(warehouse, fact, merged.withColumns(derived), read, touched)
+    complete = merged.withColumns(derived)
+    return stage_merged(warehouse, fact, complete, read, touched, is_dealt=not bystanders)
 
 
 def load_facts(

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ def stage_merged(
     merged: DataFrame,
     read: DataFrame,
     replaced: Portion | None = None,
+    is_dealt: bool = False,
 ) -> StagedLoad:
     """Write an upsert's result in place of a table or a portion, and account for the rows read.
 
@@ -54,8 +56,8 @@ def stage_merged(
         "inserted": F.count_if(action == INSERTED),
         "updated": F.count_if(action == UPDATED),
     }
-    steps = [lambda: warehouse.stage_portion(table, merged, replaced, **metrics), read.count]
-    version, rows_read = run_together(warehouse.spark, steps)
+    write = partial(warehouse.stage_portion, table, merged, replaced, is_dealt, **metrics)
+    version, rows_read = run_together(warehouse.spark, [write, read.count])
     loadable, inserted, updated = (version.observed[name] for name in metrics)
     report = LoadReport(
         table_name=table.name,

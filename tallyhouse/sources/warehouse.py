@@ -149,12 +149,21 @@ class Warehouse(TableStore):
         return super().stage(name, rows, *layout, **options, **highest)
 
     def stage_portion(
-        self, table: Table, rows: DataFrame, replaced: Portion | None = None, **metrics: Column
+        self,
+        table: Table,
+        rows: DataFrame,
+        replaced: Portion | None = None,
+        is_dealt: bool = False,
+        **metrics: Column,
     ) -> Version:
-        """Stage the table with ``rows`` in place of a portion of it, by default of all of it."""
+        """Stage the table with ``rows`` in place of a portion of it, by default of all of it.
+
+        With ``is_dealt``, the rows are already in tasks by part and are written where they are.
+        """
         if not table.part_by:
             return self.stage(table.name, rows, **metrics)
-        by_part = rows.withColumn(PART, F.expr(table.part_by)).hint("rebalance", PART)
+        parted = rows.withColumn(PART, F.expr(table.part_by))
+        by_part = parted if is_dealt else parted.hint("rebalance", PART)
         in_order = by_part.sortWithinPartitions(PART, *table.key)
         written = self.stage(table.name, in_order, partition_by=[PART], **metrics)
 

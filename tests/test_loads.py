@@ -1,8 +1,11 @@
 import json
+import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
+from tallyhouse.operators.frames import literal_table
 from tallyhouse.plans.clean.statements import run_statement_cleaning
 from tallyhouse.plans.load import backcast, dimensions, expected_sql, facts, from_dumps, partial
 from tallyhouse.plans.load.keys import run_key_mapping, with_names
@@ -170,6 +173,45 @@ def test_a_restatement_spares_other_periods_files_and_undelivered_rows(spark, tm
     assert "subquery" not in highest.columns[0].lower()
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_stored_facts_are_shuffled_once_for_both_merge_and_write(
+    spark, awkward_dir, trial, monkeypatch, request, split
+):
+    if split:
+        request.getfixturevalue("tiny_tasks")
+    staged, stage = {}, Warehouse.stage
+
+    def recording(warehouse, name, rows, **options):
+        staged[name] = rows
+        return stage(warehouse, name, rows, **options)
+
+    monkeypatch.setattr(Warehouse, "stage", recording)
+    facts.run_fact_load(spark, awkward_dir, trial.folder, PROFIT_LOSS.name)
+    written = staged[PROFIT_LOSS.name]
+    written.collect()
+    plan = written._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "FullOuter" in plan and len(re.findall(r"\bExchange ", plan)) == 2
+
+
+def test_a_merge_keeps_null_and_repeated_keys(spark, tmp_path, tiny_tasks):
+    keys = [(1, 1), (1, 1), (2, 1), (3, 2), (None, 1), (1, None), (None, None)]
+    earnings = [{"company_id": firm, "year_id": period, "revenue": 1} for firm, period in keys]
+    warehouse = Warehouse(spark, write_tables(tmp_path, fact_profit_loss=earnings))
+    sent = [(*key, 2, 1) for key in [(1, 1), (2, 1), (2, 1), (4, 3), (None, 1), (1, None)]]
+    ddl = "company_id bigint, year_id bigint, revenue decimal(18,2), copies bigint"
+    incoming = literal_table(spark, sent, ddl)
+    load = facts.stage_fact(warehouse, PROFIT_LOSS, incoming, ["revenue"], incoming)
+    warehouse.commit(load.version)
+
+    rows = warehouse.audited(PROFIT_LOSS).select(*FACT_KEY, "revenue", "load_action")
+    assert Counter(map(tuple, rows.collect())) == {
+        (1, 1, 2, "updated"): 2,
+        (2, 1, 2, "updated"): 2,
+        **{(*key, 1, "kept"): 1 for key in [(3, 2), (None, 1), (1, None), (None, None)]},
+        **{(*key, 2, "inserted"): 1 for key in [(4, 3), (None, 1), (1, None)]},
+    }
+
+
 def test_unmapped_rows_are_counted_per_table(spark, awkward_dir):
     sql = f"SELECT source_table, count(*) FROM ({expected_sql.MAPPED_KEYS}) WHERE NOT is_mapped"
     expected = dict(sql_result(awkward_dir, f"{sql} GROUP BY 1")[1])

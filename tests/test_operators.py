@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import lookups
 from tallyhouse.operators.checkpoints import checkpoint
+from tallyhouse.operators.dealing import dealt_by_part
 from tallyhouse.operators.frames import join_null_safe, literal_table
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.merge import first_per_key, last_per_key, upsert, with_new_ids
@@ -181,3 +182,11 @@ def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(half_zero
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     lookup = Lookup.of(half_zeros.distinct().withColumn("twice", F.col("x") * 2))
     assert largest_task(lookup.joined_to(half_zeros, ["x"]), "twice") < 20_000
+
+
+def test_a_hot_part_is_spread_and_small_parts_stay_together(half_zeros):
+    rows = half_zeros.selectExpr("monotonically_increasing_id() AS id", "x DIV 1000 AS period")
+    (dealt,) = dealt_by_part([checkpoint(rows).rows], ["id", "period"], "period")
+    assert dealt.count() == 60_000 and largest_task(dealt, "period") < 2_500
+    files = dealt.select("period", F.spark_partition_id()).distinct().count()
+    assert files < 60 + dealt.rdd.getNumPartitions()
