Shuffle statements with only the typed amounts that a fact needs

Symptom: nightly_warehouse_load still wrote 245 MB of shuffle and read 271 MB for 0.06 GB of input.
Evidence: Choosing the last row per symbol and period shuffled 48 MB, since every amount went along as text, even those that the fact never uses.
Fix: Parse the amounts before that shuffle, and only those that the fact is built from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2093 -> 1188 s, shuffle 3.52 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 23 -> 5 s, peak JVM execution memory of a task 189 -> 189 MB; at 6 GB of input CPU 5274 -> 3193 s, shuffle 22.52 -> 13.32 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.58 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 1400 -> 1138 s, shuffle 3.45 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -1,6 +1,7 @@
 """Give delivered statement rows their symbols, periods, typed amounts and ratios."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,15 +45,18 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.withColumns(identity).drop("company_id", "year")
 
 
-def latest_statements(rows: DataFrame, raw: RawTable) -> DataFrame:
+def latest_statements(rows: DataFrame, raw: RawTable, only: Collection[str] = ()) -> DataFrame:
     """The last row sent for each symbol and period, typed, with the number of ``copies`` sent.
 
-    Choosing before anything else shrinks a hot company to one row per period ahead of all
-    joins, and spares parsing the amounts of superseded rows.
+    Choosing first shrinks a hot company to one row per period ahead of all joins. The amounts,
+    all or ``only`` those named, are typed before that, as numbers shuffle smaller than their text.
     """
-    latest = last_per_key(identified(rows), ["symbol", "period_name"], "row_no")
-    typed = {"fiscal_year": fiscal_year("period_name"), **typed_amounts(raw)}
-    return latest.select("row_no", "copies", "symbol", "period_name", *named(typed))
+    key = ["symbol", "period_name"]
+    amounts = typed_amounts(raw)
+    wanted = {name: amounts[name] for name in only or amounts}
+    latest = last_per_key(identified(rows).select("row_no", *key, *named(wanted)), key, "row_no")
+    year = fiscal_year("period_name").alias("fiscal_year")
+    return latest.select("row_no", "copies", *key, year, *wanted)
 
 
 def cleaned_statement(rows: DataFrame, raw: RawTable) -> DataFrame:

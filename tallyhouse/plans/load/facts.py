@@ -37,6 +37,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 # The statement whose rows each fact is loaded from.
 SOURCE_OF = {raw.fact: raw for raw in RAW_STATEMENTS} | {ANALYSIS: RAW_PROFIT_LOSS}
+COVERAGE_AMOUNTS = ["operating_profit", "interest"]
 ANALYSIS_FIGURES = [
     "interest_coverage",
     *RAW_COMPANIES.amounts.values(),
@@ -142,7 +143,8 @@ def _replaced_figures(fact: Table) -> list[str]:
 def _stage_whole_rows(warehouse: Warehouse, delivery: Delivery, fact: Table) -> StagedLoad:
     raw = SOURCE_OF[fact]
     read = delivery.read(raw)
-    mapped = with_keys(latest_statements(read, raw), warehouse).where("is_mapped")
+    amounts = COVERAGE_AMOUNTS if fact is ANALYSIS else raw.stored_amounts
+    mapped = with_keys(latest_statements(read, raw, amounts), warehouse).where("is_mapped")
     if fact is ANALYSIS:
         mapped = mapped.join(static_figures(delivery), "symbol", "left")
         coverage = stored_interest_coverage().alias("interest_coverage")

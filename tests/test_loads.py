@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.operators.frames import literal_table
-from tallyhouse.plans.clean.statements import run_statement_cleaning
+from tallyhouse.plans.clean.statements import latest_statements, run_statement_cleaning
 from tallyhouse.plans.load import backcast, dimensions, expected_sql, facts, from_dumps, partial
 from tallyhouse.plans.load.keys import run_key_mapping, with_names
 from tallyhouse.plans.load.nightly import run_nightly_load
@@ -212,6 +212,21 @@ def test_a_merge_keeps_null_and_repeated_keys(spark, tmp_path, tiny_tasks):
     }
 
 
+def test_the_last_statement_wins_even_if_unreadable_or_without_a_key(spark):
+    # The damaged cells are made up for the test.
+    sent = [
+        (1, "a", "Mar-24", "5", "5", "5", "5"),
+        (2, " A", "Mar 2024", "1x", None, "", "(1,200)"),
+        (3, None, None, "7", None, None, None),
+        (4, "null", "", "8", None, None, None),
+    ]
+    latest = latest_statements(literal_table(spark, sent, RAW_CASH_FLOW.ddl), RAW_CASH_FLOW)
+    assert sorted(latest.collect()) == [
+        (2, 2, "A", "Mar 2024", 2024, None, None, None, -1200),
+        (4, 2, None, None, None, 8, None, None, None),
+    ]
+
+
 def test_unmapped_rows_are_counted_per_table(spark, awkward_dir):
     sql = f"SELECT source_table, count(*) FROM ({expected_sql.MAPPED_KEYS}) WHERE NOT is_mapped"
     expected = dict(sql_result(awkward_dir, f"{sql} GROUP BY 1")[1])

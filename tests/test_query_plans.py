@@ -60,6 +60,17 @@ def test_resent_rows_are_reduced_before_their_shuffle(large, plan_of, sample_dir
     assert "partial_max_by" in plan_of(latest_statements(sent, RAW_PROFIT_LOSS))
 
 
+def test_statements_are_shuffled_without_the_text_of_their_amounts(large, plan_of, sample_dir):
+    sent = Delivery(large, sample_dir).read(RAW_PROFIT_LOSS)
+
+    def shuffled(*only: str) -> list[str]:
+        plan = plan_of(latest_statements(sent, RAW_PROFIT_LOSS, only))
+        return re.findall(r"(\w+)#", re.search(r"partial_max_by\(struct\((.*?)\)", plan)[1])
+
+    assert shuffled() == ["row_no", *RAW_PROFIT_LOSS.amounts.values()]
+    assert shuffled("revenue") == ["row_no", "revenue"]
+
+
 def test_company_histories_reuse_the_shuffle_of_the_company_join(large, plan_of, sample_dir):
     for report in (scoring_features, company_revenue_forecasts):
         assert shuffle_keys(plan_of(report(large, sample_dir))).count("company_id") == 2
