Stack the facts in shared columns for scoring

Symptom: stamped_score_refresh wrote and read 115 MB of shuffle for 0.05 GB of input.
Evidence: Bringing the facts together took 67 MB, and each row was padded with nulls for every other fact's figures.
Fix: Both scorings now stack the amounts in shared columns and tell them apart after the shuffle. The analysis views keep separate columns, so Spark can still skip the ones they do not use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 738 -> 643 s, shuffle 1.27 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 3567 -> 2325 s, shuffle 11.89 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.14 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 604 -> 437 s, shuffle 0.88 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.34 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 357 -> 357 MB.

@@ -23,7 +23,8 @@ def features(warehouse: Warehouse) -> DataFrame:
             BALANCE_SHEET: ["borrowings", "equity_capital", "reserves"],
             CASH_FLOW: ["operating_cash_flow"],
             ANALYSIS: MARKET_FEATURES,
-        }
+        },
+        narrow=True,
     )
     rows = figures.join(warehouse.periods(), "year_id").join(
         warehouse.companies("symbol", "sector_name"), "company_id"

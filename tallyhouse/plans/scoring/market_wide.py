@@ -111,7 +111,8 @@ def _scaled_features(warehouse: Warehouse) -> DataFrame:
             PROFIT_LOSS: ["revenue", "net_profit"],
             BALANCE_SHEET: ["equity_capital", "reserves", "borrowings", "total_assets"],
             CASH_FLOW: ["operating_cash_flow"],
-        }
+        },
+        narrow=True,
     ).join(warehouse.companies("symbol"), "company_id")
     previous_revenue = F.lag("revenue").over(Window.partitionBy("company_id").orderBy("year_id"))
     ratios = {

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import literal_table, union_all
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.operators.merge import KEPT
-from tallyhouse.schemas import DIM_COMPANY, DIM_YEAR, FACT_KEY, TTM_YEAR, WAREHOUSE_TABLES, Table
+from tallyhouse.schemas import (
+    AMOUNT,
+    DIM_COMPANY,
+    DIM_YEAR,
+    FACT_KEY,
+    TTM_YEAR,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.store import TableStore, Version
 
@@ -83,18 +91,25 @@ class Warehouse(TableStore):
         """The periods of real fiscal years, that is, without trailing twelve months."""
         return self.periods(*columns).where(F.col("fiscal_year") != TTM_YEAR)
 
-    def facts(self, columns: Mapping[Table, Sequence[str]]) -> DataFrame:
+    def facts(self, columns: Mapping[Table, Sequence[str]], narrow: bool = False) -> DataFrame:
         """The given columns for each company and period that is in all the given facts.
 
         A join would partition the rows by company and period. Stacked, they are shuffled by
         company alone, which also serves the join with the companies and any company's history.
         No company is hot, since it has at most one row per fact and period.
+
+        With ``narrow``, the facts' amounts are stacked in shared columns, not padded with nulls for
+        one another. That suits callers who use them all, as Spark cannot then skip a single one.
         """
-        stacked = union_all(
-            self.table(fact).selectExpr(*FACT_KEY, f"{1 << place} AS _fact", *names)
-            for place, (fact, names) in enumerate(columns.items())
-        )
-        figures = (F.expr(f"max({name}) AS {name}") for names in columns.values() for name in names)
+        layers, figures = [], []
+        for place, (fact, names) in enumerate(columns.items()):
+            tag, cells = 1 << place, []
+            for position, name in enumerate(names):
+                slot = f"_amount_{position}" if narrow and fact.columns[name] == AMOUNT else name
+                cells.append(f"{name} AS {slot}")
+                figures.append(F.expr(f"max(IF(_fact = {tag}, {slot}, NULL)) AS {name}"))
+            layers.append(self.table(fact).selectExpr(f"{tag} AS _fact", *FACT_KEY, *cells))
+        stacked = union_all(layers)
         complete = F.expr(f"bit_count(bit_or(_fact)) = {len(columns)} AS _complete")
         aligned = stacked.repartition("company_id").groupBy(*FACT_KEY).agg(complete, *figures)
         return aligned.where("_complete").drop("_complete")

@@ -9,9 +9,9 @@ from tallyhouse.plans.clean.statements import latest_statements
 from tallyhouse.plans.measures.dashboards import measures_in_context
 from tallyhouse.plans.models.forecasts import company_revenue_forecasts, market_trend
 from tallyhouse.plans.reports.companies import company_deep_dive
-from tallyhouse.plans.scoring.features import scoring_features
+from tallyhouse.plans.scoring.features import MARKET_FEATURES, scoring_features
 from tallyhouse.plans.scoring.pillars import sector_pillar_scores
-from tallyhouse.schemas import PROFIT_LOSS, RAW_PROFIT_LOSS
+from tallyhouse.schemas import FACT_KEY, PROFIT_LOSS, RAW_PROFIT_LOSS
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -80,6 +80,12 @@ def test_the_four_facts_are_shuffled_only_once(large, plan_of, sample_dir):
     assert shuffle_keys(plan_of(scoring_features(large, sample_dir))) == ["company_id"] * 2
 
 
+def test_the_four_facts_are_shuffled_no_wider_than_the_widest(large, plan_of, sample_dir):
+    plan = plan_of(scoring_features(large, sample_dir))
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)
+    assert max(map(int, widths)) == len(["_fact", *FACT_KEY, *MARKET_FEATURES])
+
+
 def test_periods_are_broadcast_only_while_their_files_are_small(
     large, plan_of, sample_dir, monkeypatch
 ):
