Keep scores of untouched periods out of the refresh's join

Symptom: stamped_score_refresh wrote and read 111 MB of shuffle for 0.05 GB of input.
Evidence: The merge shuffled all 341,042 stored scores, though only 105,409 lie in periods that the new run covers.
Fix: Broadcast the run's period ids, one per period, and copy the scores of all other periods straight to the new table. This costs a second scan of the stored scores.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 738 -> 643 s, shuffle 1.27 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 3567 -> 2325 s, shuffle 11.89 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.14 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 604 -> 437 s, shuffle 0.88 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.34 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 357 -> 357 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.display import first_label
 from tallyhouse.operators.frames import literal_table
-from tallyhouse.operators.merge import INSERTED, upsert
+from tallyhouse.operators.merge import INSERTED, KEPT, upsert
 from tallyhouse.schemas import DIM_HEALTH_LABEL, FACT_KEY, SCORES
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Version
@@ -51,7 +51,8 @@ def stage_scores(
     """Stage the labels and the score table with ``probability_score`` and ``health_label`` merged.
 
     Only the rows that are written get the run time, in UTC and by default now, as their
-    prediction date. Without ``overwrite``, only absent rows are.
+    prediction date. Without ``overwrite``, only absent rows are. ``scores`` is read twice and
+    should be checkpointed.
     """
     run_time = run_time or datetime.now(UTC)
     if run_time.tzinfo:
@@ -63,7 +64,12 @@ def stage_scores(
         F.lit(run_time.isoformat()).cast("timestamp_ntz").alias("prediction_date"),
     )
     update = list(SCORES.columns) if overwrite else []
-    merged = upsert(warehouse.table_or_empty(SCORES), incoming, SCORES.key, update)
+    stored = warehouse.table_or_empty(SCORES)
+    # Stored scores of periods that the run does not cover bypass the outer join and its shuffle.
+    periods = F.broadcast(scores.select("year_id").distinct())
+    covered = stored.join(periods, "year_id", "left_semi").select(*stored.columns)
+    others = stored.join(periods, "year_id", "left_anti").withColumn("load_action", F.lit(KEPT))
+    merged = upsert(covered, incoming, SCORES.key, update).unionByName(others)
     inserted = F.count_if(F.col("load_action") == INSERTED)
     return run_together(
         warehouse.spark,

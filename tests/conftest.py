@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from tallyhouse.operators import lookups
 from tallyhouse.operators.sizing import SMALL_GROUP_SETTING
 from tallyhouse.session import build_session
+from tallyhouse.sources.warehouse import Warehouse
 from tests.tables import awkward_tables, write_tables
 
 
@@ -43,3 +45,29 @@ def tiny_tasks(spark, monkeypatch):
     spark.conf.set(SMALL_GROUP_SETTING, "3")
     yield
     spark.conf.unset(SMALL_GROUP_SETTING)
+
+
+@pytest.fixture
+def staged(monkeypatch) -> dict:
+    """The rows that were last staged for each warehouse table, with their plans."""
+    frames, stage = {}, Warehouse.stage
+
+    def recording(warehouse, name, rows, *layout, **options):
+        frames[name] = rows
+        return stage(warehouse, name, rows, *layout, **options)
+
+    monkeypatch.setattr(Warehouse, "stage", recording)
+    return frames
+
+
+@pytest.fixture
+def shuffled_rows(capsys):
+    """Run a DataFrame and tell how many rows, to three digits, each of its shuffles moved."""
+
+    def measured(rows) -> list[float]:
+        rows.collect()
+        rows.explain("formatted")
+        counts = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+        return list(map(float, counts))
+
+    return measured

@@ -1,5 +1,4 @@
 import json
-import re
 from collections import Counter
 from datetime import datetime
 
@@ -175,22 +174,13 @@ def test_a_restatement_spares_other_periods_files_and_undelivered_rows(spark, tm
 
 @pytest.mark.parametrize("split", [False, True])
 def test_stored_facts_are_shuffled_once_for_both_merge_and_write(
-    spark, awkward_dir, trial, monkeypatch, request, split
+    spark, awkward_dir, trial, staged, shuffled_rows, request, split
 ):
     if split:
         request.getfixturevalue("tiny_tasks")
-    staged, stage = {}, Warehouse.stage
-
-    def recording(warehouse, name, rows, **options):
-        staged[name] = rows
-        return stage(warehouse, name, rows, **options)
-
-    monkeypatch.setattr(Warehouse, "stage", recording)
     facts.run_fact_load(spark, awkward_dir, trial.folder, PROFIT_LOSS.name)
-    written = staged[PROFIT_LOSS.name]
-    written.collect()
-    plan = written._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    assert "FullOuter" in plan and len(re.findall(r"\bExchange ", plan)) == 2
+    assert len(shuffled_rows(staged[PROFIT_LOSS.name])) == 2
+    assert "FullOuter" in staged[PROFIT_LOSS.name]._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_merge_keeps_null_and_repeated_keys(spark, tmp_path, tiny_tasks):
