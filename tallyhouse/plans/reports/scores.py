@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ratios import ratio
+from tallyhouse.operators.checkpoints import checkpoint
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans.analysis.views import of_latest_year
 from tallyhouse.plans.reports.lookup import for_symbol, where_given
@@ -12,6 +13,9 @@ from tallyhouse.plans.scoring.score_table import label_dimension
 from tallyhouse.schemas import PERIOD_KEY, SCORES
 from tallyhouse.sources.warehouse import Warehouse
 
+# The audit broadcasts fewer companies than this, however many there are.
+AUDIT_COMPANIES = 1000
+
 
 def latest_year_leaders(spark: SparkSession, warehouse_dir: str, count: int = 10) -> DataFrame:
     """The best scores of the latest scored fiscal year."""
@@ -72,10 +76,30 @@ def score_history(
 
 
 def latest_score_audit(spark: SparkSession, warehouse_dir: str, count: int = 10) -> DataFrame:
-    """The most recently stamped stored scores, to confirm that a scoring run arrived."""
+    """The most recently stamped stored scores, to confirm that a scoring run arrived.
+
+    A run stamps all its scores alike and ties go by symbol, so a list is first drawn up from the
+    earliest symbols alone. A score of a later symbol needs a newer stamp to get onto a full list,
+    and only such scores are shuffled to their companies.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    scores = warehouse.table(SCORES).join(warehouse.companies("symbol"), "company_id")
-    return top_rows(scores, [F.desc("prediction_date"), "symbol", "year_id"], count).select(
+    scores, companies = warehouse.table(SCORES), warehouse.companies("symbol")
+    stamp = F.col("prediction_date")
+    order = [stamp.desc(), "symbol", "year_id"]
+
+    (bound,) = companies.orderBy("symbol").limit(AUDIT_COMPANIES).agg(F.max("symbol")).first()
+    # A null symbol sorts before any bound.
+    is_early = F.coalesce(F.col("symbol") < bound, F.lit(bound is not None))
+    early = scores.join(F.broadcast(companies.where(is_early)), "company_id")
+    last_stamp = F.when(F.count(stamp) == count, F.min(stamp).cast("string"))
+    draft = checkpoint(early.orderBy(*order).limit(count), last_stamp=last_stamp)
+
+    listed, rivals = draft.rows, scores
+    if to_beat := draft.observed["last_stamp"]:
+        rivals = scores.where(stamp > F.lit(to_beat).cast("timestamp_ntz"))
+    if not rivals.isEmpty():
+        listed = listed.unionByName(rivals.join(companies.where(~is_early), "company_id"))
+    return top_rows(listed, order, count).select(
         "list_position", "symbol", "year_id", "probability_score", "prediction_date"
     )
 
